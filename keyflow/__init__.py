@@ -17,4 +17,13 @@ The package is a set of ``DataFrame -> DataFrame`` functions that compose with
 * ``plans`` - the named jobs, each a function of ``(spark, data_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (pandas folds and
+# mappers) are shipped with the task by value, so the package need not be
+# installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]

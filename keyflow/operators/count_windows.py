@@ -4,8 +4,9 @@ Both forms start from the arrival rank ``n`` (``rolling.arrival_rank``), so
 every window becomes an ordinary group with a bounded number of rows:
 
 * sliding ``(size, slide)``: reading ``n`` belongs to the windows that fire at
-  ``m = n .. n + size - 1`` with ``m`` a multiple of ``slide``; a window exists
-  only if reading ``m`` exists, and holds ``min(m, size)`` readings;
+  ``m = n .. n + size - 1`` with ``m`` a multiple of ``slide`` (``size / slide``
+  copies per reading, each a group key of at most ``size`` rows); a window
+  exists only if reading ``m`` exists, and holds ``min(m, size)`` readings;
 * tumbling ``size``: block ``(n - 1) div size + 1``, kept only when full.
 
 The mean adds temperatures left to right in arrival order (IEEE arithmetic,
@@ -26,16 +27,17 @@ def _ordered_mean(members: Column) -> Column:
 
 def sliding_count_mean(ranked: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """``id, n, window_rows, mean_temperature`` at every ``slide``-th reading."""
-    offsets = F.array(*[F.lit(k) for k in range(size)])
+    n = F.col("n")
+    first_m = F.ceil(n / F.lit(slide)).cast("bigint") * F.lit(slide)
+    firing = F.sequence(first_m, n + F.lit(size - 1), F.lit(slide).cast("bigint"))
     spread = ranked.select(
         "id",
         "n",
         "temperature",
-        F.explode(offsets).alias("k"),
-    ).withColumn("m", F.col("n") + F.col("k"))
-    spread = spread.where(F.col("m") % slide == 0)
+        F.explode(F.when(first_m <= n + F.lit(size - 1), firing).otherwise(F.array().cast("array<bigint>"))).alias("m"),
+    )
     grouped = spread.groupBy("id", "m").agg(
-        F.max((F.col("k") == 0).cast("int")).alias("has_own"),
+        F.max((F.col("m") == F.col("n")).cast("int")).alias("has_own"),
         F.collect_list(F.struct("n", "temperature")).alias("members"),
     )
     return grouped.where(F.col("has_own") == 1).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import ARRIVAL_COLS, arrival_key, hottest_first_key
-from keyflow.operators.scan import minute_of, running_aggregates
+from keyflow.operators.scan import running_aggregates, time_chunk
 
 DEFAULT_CHUNK_SECONDS = 60
 
@@ -28,7 +28,7 @@ def max_record_so_far(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
         readings,
         ["id"],
         _arrival_order(),
-        minute_of("broker_ts", chunk_seconds),
+        time_chunk("broker_ts", chunk_seconds),
         {"best": ("max", hottest_first_key("ts"))},
     )
     return out.select(
@@ -47,7 +47,7 @@ def max_with_first_fields(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUN
         readings,
         ["id"],
         _arrival_order(),
-        minute_of("broker_ts", chunk_seconds),
+        time_chunk("broker_ts", chunk_seconds),
         {"max_temperature": ("max", F.col("temperature")), "first": ("min", first)},
     )
     return out.select("kafka_partition", "kafka_offset", "id", F.col("first.ts").alias("first_ts"), "max_temperature")
@@ -59,7 +59,7 @@ def reduce_max(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS)
         readings,
         ["id"],
         _arrival_order(),
-        minute_of("broker_ts", chunk_seconds),
+        time_chunk("broker_ts", chunk_seconds),
         {"max_temperature": ("max", F.col("temperature"))},
     )
     return out.select("kafka_partition", "kafka_offset", "id", "ts", "max_temperature")
@@ -71,7 +71,7 @@ def arrival_rank(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
         readings,
         ["id"],
         _arrival_order(),
-        minute_of("broker_ts", chunk_seconds),
+        time_chunk("broker_ts", chunk_seconds),
         {"n": ("count", F.lit(1))},
     )
 

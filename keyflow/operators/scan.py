@@ -1,19 +1,21 @@
-"""Keyed running aggregates that never put a whole key in one task.
+"""Running aggregates in a total order that never put a whole key in one task.
 
 A running aggregate per key (a running count, maximum or minimum in arrival
 order) is a SQL window ``partitionBy(key).orderBy(order)``. That window sends
 every row of a key to one task, and one sensor or word can hold a large share
-of all rows. Here the order is cut into *chunks* - a column that rises with
-the order, such as the minute of arrival or the file of a line - and the
-aggregate is computed in three steps:
-
-1. a running window per ``(key, chunk)``, which spreads a hot key over as many
-   tasks as it has chunks;
-2. one total per ``(key, chunk)`` (a partial-then-final aggregate), and the
-   running total over earlier chunks of the key (a window over the small
-   chunk table, whose rows per key are bounded by the number of chunks);
-3. a join of the two on ``(key, chunk)``, which reuses the hash partitioning
-   of step 1, and a combine.
+of all rows; with no key at all (a global running maximum) it sends the whole
+table to one task. Here the order is cut into *chunks* - a numeric column that
+never decreases along the order, such as the second or minute of arrival - and
+the aggregate is computed in three steps:
+
+1. a running window per ``(key, chunk)``, which spreads a hot key (or the
+   whole table) over as many tasks as it has chunks;
+2. one total per ``(key, chunk)`` (partial-then-final aggregation), and the
+   running total over the earlier chunks of the key. The chunk totals are
+   themselves scanned in two levels - blocks of ``fanout`` chunks, then chunks
+   inside a block - so no task ever orders more than ``fanout`` chunk rows or
+   one row per block;
+3. a join of the two on ``(key, chunk)`` and a combine.
 
 Counts and sums combine by addition, maxima with ``greatest`` and minima with
 ``least``; structs are allowed, so an arg-max is the maximum of a struct whose
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KINDS = ("count", "sum", "max", "min")
+DEFAULT_FANOUT = 1024
 
 
 def _agg(kind: str, expr: Column) -> Column:
@@ -42,19 +45,47 @@ def _agg(kind: str, expr: Column) -> Column:
     raise ValueError(f"unknown aggregate kind {kind!r}; expected one of {_KINDS}")
 
 
-def _carry_agg(kind: str, total: Column) -> Column:
-    """Aggregate of earlier chunks' totals: counts add up, the rest re-aggregate."""
+def _rollup(kind: str, total: Column) -> Column:
+    """Aggregate of partial results: counts add up, the rest re-aggregate."""
     return F.sum(total) if kind in ("count", "sum") else _agg(kind, total)
 
 
-def _combine(kind: str, carry: Column, local: Column) -> Column:
-    if kind == "count":
-        return F.coalesce(carry, F.lit(0)) + local
-    if kind == "sum":
-        return F.coalesce(carry + local, carry, local)
+def _merge(kind: str, a: Column, b: Column) -> Column:
+    """Merge two partial results, either of which may be null (empty)."""
+    if kind in ("count", "sum"):
+        return F.coalesce(a + b, a, b)
     if kind == "max":
-        return F.greatest(carry, local)
-    return F.least(carry, local)
+        return F.greatest(a, b)
+    return F.least(a, b)
+
+
+def _exclusive_chunk_prefix(totals: DataFrame, keys: list[str], kinds: dict[str, str], fanout: int) -> DataFrame:
+    """``keys, _chunk, _carry_<name>``: the aggregate of all earlier chunks of the key."""
+    blocks = totals.withColumn("_block", F.floor(F.col("_chunk") / F.lit(fanout)).cast("bigint"))
+    block_totals = blocks.groupBy(*keys, "_block").agg(
+        *[_rollup(kind, F.col(f"_tot_{name}")).alias(f"_btot_{name}") for name, kind in kinds.items()]
+    )
+    before_block = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_carry = block_totals.select(
+        *keys,
+        "_block",
+        *[_rollup(kind, F.col(f"_btot_{name}")).over(before_block).alias(f"_bcarry_{name}") for name, kind in kinds.items()],
+    )
+    before_chunk = Window.partitionBy(*keys, "_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_carry = blocks.select(
+        *keys,
+        "_block",
+        "_chunk",
+        *[_rollup(kind, F.col(f"_tot_{name}")).over(before_chunk).alias(f"_ccarry_{name}") for name, kind in kinds.items()],
+    )
+    return chunk_carry.join(block_carry, on=[*keys, "_block"], how="inner").select(
+        *keys,
+        "_chunk",
+        *[
+            _merge(kind, F.col(f"_bcarry_{name}"), F.col(f"_ccarry_{name}")).alias(f"_carry_{name}")
+            for name, kind in kinds.items()
+        ],
+    )
 
 
 def running_aggregates(
@@ -64,40 +95,60 @@ def running_aggregates(
     chunk: Column,
     aggs: dict[str, tuple[str, Column]],
     inclusive: bool = True,
+    fanout: int = DEFAULT_FANOUT,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: ``name -> (kind, expression)``.
 
     Each value aggregates the rows of the same key that come before the row in
-    ``order`` - and the row itself when ``inclusive``. ``chunk`` must never
-    decrease along ``order`` within a key, and key columns must not be null.
+    ``order`` - and the row itself when ``inclusive``. ``keys`` may be empty
+    for a running aggregate over the whole table. ``chunk`` must be an integer
+    that never decreases along ``order`` within a key; key columns must not be
+    null. ``order`` must be a total order within a key for the result to be
+    deterministic.
     """
     keys = list(keys)
-    df = df.withColumn("_chunk", chunk)
+    kinds = {name: kind for name, (kind, _) in aggs.items()}
+    df = df.withColumn("_chunk", chunk.cast("bigint"))
     for name, (_, expr) in aggs.items():
         df = df.withColumn(f"_in_{name}", expr)
     end = 0 if inclusive else -1
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = df.select(
         "*",
-        *[_agg(kind, F.col(f"_in_{name}")).over(local_w).alias(f"_local_{name}") for name, (kind, _) in aggs.items()],
+        *[_agg(kind, F.col(f"_in_{name}")).over(local_w).alias(f"_local_{name}") for name, kind in kinds.items()],
     )
     totals = df.groupBy(*keys, "_chunk").agg(
-        *[_agg(kind, F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _) in aggs.items()]
-    )
-    carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys,
-        "_chunk",
-        *[_carry_agg(kind, F.col(f"_tot_{name}")).over(carry_w).alias(f"_carry_{name}") for name, (kind, _) in aggs.items()],
+        *[_agg(kind, F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, kind in kinds.items()]
     )
-    joined = local.join(carry, on=[*keys, "_chunk"], how="inner")
-    out = joined
-    for name, (kind, _) in aggs.items():
-        out = out.withColumn(name, _combine(kind, F.col(f"_carry_{name}"), F.col(f"_local_{name}")))
-    drop = ["_chunk"] + [f"_{p}_{n}" for n in aggs for p in ("in", "local", "carry")]
+    carry = _exclusive_chunk_prefix(totals, keys, kinds, fanout)
+    out = local.join(carry, on=[*keys, "_chunk"], how="inner")
+    for name, kind in kinds.items():
+        carry_col, local_col = F.col(f"_carry_{name}"), F.col(f"_local_{name}")
+        if kind == "count":
+            value = F.coalesce(carry_col, F.lit(0)) + F.coalesce(local_col, F.lit(0))
+        else:
+            value = _merge(kind, carry_col, local_col)
+        out = out.withColumn(name, value)
+    drop = ["_chunk"] + [f"_{p}_{n}" for n in kinds for p in ("in", "local", "carry")]
     return out.drop(*drop)
 
 
-def minute_of(ts_col: str, seconds: int) -> Column:
+def time_chunk(ts_col: str, seconds: int) -> Column:
     """Chunk of a timestamp column: ``seconds``-long buckets since the epoch."""
-    return F.floor(F.unix_micros(ts_col) / (seconds * 1_000_000)).cast("bigint")
+    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
+# Older name kept for callers that bucket by minutes of arrival.
+minute_of = time_chunk
+
+
+def sorted_index(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct values of ``column`` with an integer ``name`` that rises with the value.
+
+    A global sort range-partitions the values; ``monotonically_increasing_id``
+    then numbers them in partition order, so the numbers rise with the sort
+    order without collecting anything in one task (they are not contiguous).
+    """
+    return df.select(column).distinct().orderBy(column).select(
+        column, F.monotonically_increasing_id().alias(name)
+    )

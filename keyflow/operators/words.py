@@ -3,8 +3,9 @@
 Tokens keep case, punctuation and Unicode form; an empty line is the one word
 ``""`` and a line of spaces has no words. Counting is a grouped count, whose
 partial aggregation collapses frequent words before the shuffle. The running
-count per word uses the chunked scan with the file as chunk, so a frequent
-word is spread over as many tasks as files hold it.
+count per word uses the chunked scan with the file as chunk (numbered by a
+global sort of the paths), so a frequent word is spread over as many tasks as
+files hold it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_split
-from keyflow.operators.scan import running_aggregates
+from keyflow.operators.scan import running_aggregates, sorted_index
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -41,11 +42,19 @@ def word_counts_per_file(tokens: DataFrame) -> DataFrame:
 
 def running_word_counts(tokens: DataFrame) -> DataFrame:
     """Per token occurrence, the count of the word so far in ``(file_path, line_no, token_pos)`` order."""
+    files = sorted_index(tokens, "file_path", "_file_idx")
     out = running_aggregates(
-        tokens,
+        tokens.join(files, "file_path"),
         ["word"],
         [F.col("line_no"), F.col("token_pos")],
-        F.col("file_path"),
+        F.col("_file_idx"),
         {"count": ("count", F.lit(1))},
     )
     return out.select("file_path", "line_no", "token_pos", "word", F.col("count").cast("bigint").alias("count"))
+
+
+def word_counts_from_lines(lines: DataFrame) -> DataFrame:
+    """Word counts straight from lines: the token rows never need their positions."""
+    return lines.select(F.explode(java_split("line", " ")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )

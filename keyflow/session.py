@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -30,20 +31,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, stream state and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when
-    the session names none (a local run or a test) is a fresh local folder
-    made and recorded in the session, so later calls agree on it.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    every executor can reach. Only a local session that names none (a test or
+    a laptop run) gets a fresh local folder; a cluster session without the
+    setting is an error, because a machine-local folder would not survive the
+    loss of that machine.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="keyflow-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for checkpoints and job state")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
