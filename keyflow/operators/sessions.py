@@ -80,11 +80,17 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
     )
 
 
-def session_stream_stats(readings: DataFrame, gap_seconds: int = 60, delay_seconds: int = 2) -> DataFrame:
-    """Streaming sessions with Spark's ``session_window``; each is emitted once the watermark closes it."""
+def session_stream_stats(
+    readings: DataFrame, gap_seconds: int = 60, delay_seconds: int = 2, watermarked: bool = False
+) -> DataFrame:
+    """Streaming sessions with Spark's ``session_window``; each is emitted once the watermark closes it.
+
+    Pass ``watermarked=True`` when the input already carries its event-time watermark.
+    """
+    if not watermarked:
+        readings = readings.withWatermark("event_time", f"{delay_seconds} seconds")
     return (
-        readings.withWatermark("event_time", f"{delay_seconds} seconds")
-        .groupBy("id", F.session_window("event_time", f"{gap_seconds} seconds").alias("s"))
+        readings.groupBy("id", F.session_window("event_time", f"{gap_seconds} seconds").alias("s"))
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.min("temperature").alias("min_temperature"),

@@ -39,6 +39,20 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.feed_readings(_feed_stream(spark, data_dir))
 
 
+def stream_readings_by_event_time(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
+    """Valid readings of the topic stream with the event-time watermark as the stream's only watermark.
+
+    A stream carries one watermark, so jobs that need event time cannot also
+    de-duplicate on broker time. Redelivered copies are identical, event time
+    included, so keying the de-duplication on ``(partition, offset,
+    event_time)`` lets its state expire with the event-time watermark.
+    """
+    parsed = parsing.feed_readings(_feed_stream(spark, data_dir), dedup=False)
+    return parsed.withWatermark("event_time", f"{delay_ms} milliseconds").dropDuplicates(
+        ["kafka_partition", "kafka_offset", "event_time"]
+    )
+
+
 def feed_consume_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message of the topic once, unchanged, in a raw table partitioned by arrival date."""
     base = job_folder(spark, "feed_consume_raw")
@@ -163,10 +177,11 @@ def latest_temp_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table/version={last}")
 
 
-def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
+def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 60, delay_ms: int = 2000) -> DataFrame:
     """Event-time sessions of the topic stream, each emitted once the watermark closes it."""
     base = job_folder(spark, "session_window_stream")
-    out = sessions.session_stream_stats(stream_readings(spark, data_dir), gap_seconds)
+    readings = stream_readings_by_event_time(spark, data_dir, delay_ms)
+    out = sessions.session_stream_stats(readings, gap_seconds, watermarked=True)
     drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
@@ -174,9 +189,8 @@ def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int =
 def window_min_stream_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updated window minima as readings arrive, and too-late readings in a separate output."""
     base = job_folder(spark, "window_min_stream_late_output")
-    out = windowed.window_min_with_late_output(
-        stream_readings(spark, data_dir), DEFAULT_SIZE_SECONDS, DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS
-    )
+    readings = parsing.feed_readings(_feed_stream(spark, data_dir), dedup=False)
+    out = windowed.window_min_with_late_output(readings, DEFAULT_SIZE_SECONDS, DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -187,4 +201,5 @@ def window_min_stream_late_output(spark: SparkSession, data_dir: str) -> DataFra
             batch.unpersist()
 
     drain_each_batch(out, handle, f"{base}/checkpoint")
-    return spark.read.option("mergeSchema", "false").parquet(f"{base}/update", f"{base}/late").drop("batch")
+    updates = spark.read.parquet(f"{base}/update").drop("batch")
+    return updates.unionByName(spark.read.parquet(f"{base}/late").drop("batch"))

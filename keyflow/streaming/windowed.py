@@ -7,7 +7,9 @@ minima; the watermark (``withWatermark`` on event time, advanced by Spark
 after every micro-batch) decides for each reading whether its window still
 accepts it (emit the updated minimum, tagged ``update``) or has expired
 (emit the reading, tagged ``late``); windows whose lateness has passed leave
-the state.
+the state. Redelivered copies of a message are skipped while its window is
+open (the state remembers the messages of open windows); a copy of a message
+whose window has expired can reach the late output again.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ OUT_SCHEMA = (
     "id string, window_start_ms long, ts long, temperature double, "
     "kafka_partition int, kafka_offset long, output string"
 )
-STATE_SCHEMA = "windows array<struct<start:long, ts:long, temperature:double, part:int, off:long>>"
+STATE_SCHEMA = (
+    "windows array<struct<start:long, ts:long, temperature:double, part:int, off:long>>, "
+    "seen array<struct<start:long, part:int, off:long>>"
+)
 
 
 def _colder(t: float, best: float) -> bool:
@@ -42,31 +47,39 @@ def _fold(size_ms: int, lateness_ms: int):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = [c for c in chunks if len(c)]
         wm = state.getCurrentWatermarkMs()
-        open_windows = {}
+        open_windows, seen = {}, set()
         if state.exists:
-            for w in state.get[0] or []:
+            stored_windows, stored_seen = state.get
+            for w in stored_windows or []:
                 open_windows[w[0]] = (w[1], w[2], w[3], w[4])
+            seen = {tuple(x) for x in stored_seen or []}
         out = []
         if frames:
             rows = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="stable")
+            rows = rows.drop_duplicates(["kafka_partition", "kafka_offset"])
             for ts, t, part, off in zip(
                 rows["ts"].tolist(), rows["temperature"].tolist(), rows["kafka_partition"].tolist(), rows["kafka_offset"].tolist()
             ):
                 start = (ts * 1000 // size_ms) * size_ms
                 end = start + size_ms
+                if (start, part, off) in seen:
+                    continue
                 if wm > 0 and wm >= end - 1 + lateness_ms:
                     out.append((key[0], start, ts, t, part, off, "late"))
                     continue
                 best = open_windows.get(start)
+                seen.add((start, part, off))
                 if best is None or _colder(t, best[1]):
                     best = (ts, t, part, off)
                     open_windows[start] = best
                 out.append((key[0], start, best[0], best[1], best[2], best[3], "update"))
-        kept = [
-            (s, *v) for s, v in sorted(open_windows.items()) if not (wm > 0 and wm >= s + size_ms - 1 + lateness_ms)
-        ]
+        def expired(start: int) -> bool:
+            return wm > 0 and wm >= start + size_ms - 1 + lateness_ms
+
+        kept = [(s, *v) for s, v in sorted(open_windows.items()) if not expired(s)]
+        kept_seen = sorted(x for x in seen if not expired(x[0]))
         if kept:
-            state.update((kept,))
+            state.update((kept, kept_seen))
         elif state.exists:
             state.remove()
         if out:
