@@ -7,7 +7,7 @@ from keyflow.functions.text import (
     strip_one_cr,
     utf16_length,
 )
-from keyflow.functions.parse import parse_reading_text
+from keyflow.functions.parse import parse_reading_columns
 from keyflow.functions.order import (
     ARRIVAL_COLS,
     arrival_key,
@@ -25,7 +25,7 @@ __all__ = [
     "java_double_text",
     "java_split",
     "label_line",
-    "parse_reading_text",
+    "parse_reading_columns",
     "strip_one_cr",
     "utf16_length",
 ]

@@ -18,7 +18,7 @@ then cast. Everything stays in built-in Column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_split
@@ -42,29 +42,50 @@ JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 REASONS = ("null", "fields", "timestamp", "temperature")
 
 
-def parse_reading_text(text: Column) -> Column:
-    """Parse one text column into ``struct(reason, id, ts, temperature)``.
+def parse_reading_columns(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_text`` and the parse outcome ``reason, id, ts, temperature``.
 
     ``reason`` is null for a valid reading, otherwise the first failed check:
-    ``null``, ``fields``, ``timestamp`` or ``temperature``. The typed fields
+    ``null``, ``fields``, ``timestamp`` or ``temperature``; the typed fields
     are null unless the reading is valid.
+
+    The rule is applied in stages, one projection each. Every stage
+    references the previous one's results several times, and the optimizer
+    keeps a projection separate rather than duplicate a costly expression
+    into its readers, so each split and each pattern match runs once per row.
     """
-    fields = java_split(text, ",")
-    f1 = F.get(fields, 0)
-    f2 = F.get(fields, 1)
-    f3 = F.regexp_replace(F.get(fields, 2), JAVA_TRIM_PATTERN, "")
-    ts = F.when(f2.rlike(JAVA_LONG_PATTERN), f2.try_cast("bigint"))
-    temperature = F.when(f3.rlike(JAVA_DOUBLE_PATTERN), f3.try_cast("double"))
+    staged = df.select(*keep, text.alias("_text"))
+    staged = staged.select("*", java_split(F.col("_text"), ",").alias("_fields"))
+    staged = staged.select(
+        *keep,
+        "_text",
+        F.size("_fields").alias("_n"),
+        F.get("_fields", 0).alias("_f1"),
+        F.get("_fields", 1).alias("_f2"),
+        F.regexp_replace(F.get("_fields", 2), JAVA_TRIM_PATTERN, "").alias("_f3"),
+    )
+    f2, f3 = F.col("_f2"), F.col("_f3")
+    staged = staged.select(
+        *keep,
+        "_text",
+        "_n",
+        "_f1",
+        F.when(f2.rlike(JAVA_LONG_PATTERN), f2.try_cast("bigint")).alias("_ts"),
+        F.when(f3.rlike(JAVA_DOUBLE_PATTERN), f3.try_cast("double")).alias("_temp"),
+    )
     reason = (
-        F.when(text.isNull(), F.lit("null"))
-        .when(F.size(fields) < 3, F.lit("fields"))
-        .when(ts.isNull(), F.lit("timestamp"))
-        .when(temperature.isNull(), F.lit("temperature"))
+        F.when(F.col("_text").isNull(), F.lit("null"))
+        .when(F.col("_n") < 3, F.lit("fields"))
+        .when(F.col("_ts").isNull(), F.lit("timestamp"))
+        .when(F.col("_temp").isNull(), F.lit("temperature"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        F.when(valid, f1).alias("id"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, temperature).alias("temperature"),
+    staged = staged.select(*keep, "_text", "_f1", "_ts", "_temp", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return staged.select(
+        *keep,
+        "_text",
+        "reason",
+        F.when(valid, F.col("_f1")).alias("id"),
+        F.when(valid, F.col("_ts")).alias("ts"),
+        F.when(valid, F.col("_temp")).alias("temperature"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import epoch_day
-from keyflow.functions.parse import parse_reading_text
+from keyflow.functions.parse import parse_reading_columns
 from keyflow.functions.text import strip_one_cr
 from keyflow.sources.feed import feed_messages
 
@@ -24,63 +24,71 @@ def event_time_of(ts: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(ts, F.lit(1_000_000)))
 
 
-def _parsed(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    return df.select(*keep, text.alias("_text"), parse_reading_text(text).alias("_p"))
-
-
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Every message with its parse outcome (``reason`` null when valid)."""
-    p = _parsed(messages, F.col("payload"), ["kafka_partition", "kafka_offset", "broker_ts"])
+    p = parse_reading_columns(messages, F.col("payload"), ["kafka_partition", "kafka_offset", "broker_ts"])
     return p.select(
         "kafka_partition",
         "kafka_offset",
         "broker_ts",
         F.col("_text").alias("payload"),
-        F.col("_p.reason").alias("reason"),
-        F.col("_p.id").alias("id"),
-        F.col("_p.ts").alias("ts"),
-        F.col("_p.temperature").alias("temperature"),
-        event_time_of(F.col("_p.ts")).alias("event_time"),
+        "reason",
+        "id",
+        "ts",
+        "temperature",
+        event_time_of(F.col("ts")).alias("event_time"),
     )
 
 
+PARSE_INPUT = ("kafka_partition", "kafka_offset", "broker_ts", "payload")
+REJECT_COLUMNS = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "reason")
+
+
+def rows_where(df: DataFrame, condition: Column, columns) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as a generator (``inline`` of a zero- or one-element array)
+    rather than a filter: the optimizer pushes a filter below the staged
+    parse projections by substituting their expressions into the condition,
+    which would run the whole parse a second time inside the filter.
+    """
+    row = F.array(F.struct(*[F.col(c) for c in columns]))
+    return df.select(F.inline(F.when(condition, row)))
+
+
 def feed_readings(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Valid readings of the topic, one per message (copies removed)."""
-    messages = feed_messages(feed) if dedup else feed
-    return parse_feed(messages).where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    messages = feed_messages(feed, columns=PARSE_INPUT) if dedup else feed.select(*PARSE_INPUT)
+    return rows_where(parse_feed(messages), F.col("reason").isNull(), READING_COLUMNS)
 
 
 def feed_rejects(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Quarantine of the topic parse: each invalid message with its first failed check."""
-    messages = feed_messages(feed) if dedup else feed
-    return (
-        parse_feed(messages)
-        .where(F.col("reason").isNotNull())
-        .select("kafka_partition", "kafka_offset", "broker_ts", "payload", "reason")
-    )
+    messages = feed_messages(feed, columns=PARSE_INPUT) if dedup else feed.select(*PARSE_INPUT)
+    return rows_where(parse_feed(messages), F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its parse outcome; one trailing CR is removed first."""
-    p = _parsed(lines, strip_one_cr("line"), ["file_path", "line_no"])
+    p = parse_reading_columns(lines, strip_one_cr("line"), ["file_path", "line_no"])
     return p.select(
         "file_path",
         "line_no",
         F.col("_text").alias("line"),
-        F.col("_p.reason").alias("reason"),
-        F.col("_p.id").alias("id"),
-        F.col("_p.ts").alias("ts"),
-        F.col("_p.temperature").alias("temperature"),
-        event_time_of(F.col("_p.ts")).alias("event_time"),
+        "reason",
+        "id",
+        "ts",
+        "temperature",
+        event_time_of(F.col("ts")).alias("event_time"),
     )
 
 
 def line_readings(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).where(F.col("reason").isNull()).select(*FILE_READING_COLUMNS)
+    return rows_where(parse_lines(lines), F.col("reason").isNull(), FILE_READING_COLUMNS)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    return rows_where(parse_lines(lines), F.col("reason").isNotNull(), ("file_path", "line_no", "line", "reason"))
 
 
 def strict_line_readings(lines: DataFrame) -> DataFrame:
@@ -105,9 +113,9 @@ def strict_line_readings(lines: DataFrame) -> DataFrame:
             )
         ),
     )
-    # The guard is a filter, not a projected column, so column pruning can
-    # never remove it: counting the output still checks every line.
-    return p.where(F.coalesce(guard.cast("boolean"), F.lit(True))).select(*FILE_READING_COLUMNS)
+    # The guard is the row selector, not a projected column, so column
+    # pruning can never remove it: counting the output still checks every line.
+    return rows_where(p, F.coalesce(guard.cast("boolean"), F.lit(True)), FILE_READING_COLUMNS)
 
 
 def with_event_date(readings: DataFrame, column: str = "event_date") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import hooks, lateness, sessions, time_windows
 from keyflow.plans import inputs
+from keyflow.session import materialize
 from keyflow.sinks.text import write_table
 
 
@@ -94,8 +95,13 @@ def ascending_watermark_window_min(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def window_firing_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result the late-tolerant window minimum emits, late updates included."""
-    return lateness.firing_log(classified_readings(spark, data_dir))
+    """Every result the late-tolerant window minimum emits, late updates included.
+
+    The classified readings feed three branches (on-time minima, watermark
+    triggers, late updates), so they are computed once and checkpointed.
+    """
+    readings = materialize(inputs.readings(spark, data_dir))
+    return lateness.firing_log(materialize(lateness.classify(readings)))
 
 
 def window_reduce_stub(spark: SparkSession, data_dir: str) -> DataFrame:

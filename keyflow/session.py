@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,14 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    For an intermediate result that several branches of a plan read: it is
+    computed once instead of once per branch, and the lineage is cut, so a
+    lost executor costs a re-read of the checkpoint, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

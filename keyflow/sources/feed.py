@@ -1,9 +1,11 @@
 """The readings topic: one message per ``(kafka_partition, kafka_offset)``.
 
 A consumer can receive a message twice; the copies are identical and share the
-partition, offset and broker time. In batch the copies are removed with one
-hash aggregate on the message key (partial aggregation happens before the
-shuffle). On a stream the same de-duplication keeps its state only for
+partition, offset and broker time. In batch the copies are removed with a
+``distinct`` over the columns a job needs: a code-generated hash aggregate
+with partial aggregation before the shuffle (``dropDuplicates`` on a subset
+would keep ``first`` values of string columns, which plans as a sort-based
+aggregate). On a stream the same de-duplication keeps its state only for
 ``dedup_delay`` of broker time: a copy is either still in state or already
 behind the watermark, and in both cases it is dropped.
 """
@@ -17,11 +19,12 @@ FEED_COLUMNS = ("kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payl
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
 
-def feed_messages(feed: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Each message once; works on batch and streaming frames."""
+def feed_messages(feed: DataFrame, dedup_delay: str = "1 hour", columns=FEED_COLUMNS) -> DataFrame:
+    """Each message once, with ``columns``; works on batch and streaming frames."""
+    feed = feed.select(*columns)
     if feed.isStreaming:
         return feed.withWatermark("broker_ts", dedup_delay).dropDuplicates([*MESSAGE_KEY, "broker_ts"])
-    return feed.dropDuplicates(MESSAGE_KEY)
+    return feed.distinct()
 
 
 def read_kafka_topic(
