@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_split
 
+# Every pattern ends with \z, the absolute end of the text: $ would also
+# match just before a final line terminator.
+
 # Grammar of java.lang.Double.valueOf after trimming: sign, then NaN, Infinity,
 # or a decimal / hexadecimal significand with optional exponent and suffix.
 JAVA_DOUBLE_PATTERN = (
@@ -30,14 +33,14 @@ JAVA_DOUBLE_PATTERN = (
     r"([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?)"
     r"|(\.[0-9]+([eE][+-]?[0-9]+)?)"
     r"|((0[xX][0-9a-fA-F]+\.?|0[xX][0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)"
-    r")[fFdD]?)$"
+    r")[fFdD]?)\z"
 )
 
 # Grammar of java.lang.Long.valueOf: optional sign and ASCII digits.
-JAVA_LONG_PATTERN = r"^[+-]?[0-9]+$"
+JAVA_LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters that java.lang.String.trim removes: U+0000 to U+0020.
-JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 REASONS = ("null", "fields", "timestamp", "temperature")
 

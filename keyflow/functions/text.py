@@ -30,7 +30,7 @@ def java_split(text: Column | str, sep: str) -> Column:
         raise ValueError("java_split takes a single-character separator")
     s = _col(text)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(s, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(s, f"(?:{esc})+\\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -59,7 +59,7 @@ def java_double_text(value: Column | str) -> Column:
 
 def strip_one_cr(text: Column | str) -> Column:
     """Remove one trailing carriage return, if present, and nothing else."""
-    return F.regexp_replace(_col(text), "\r$", "")
+    return F.regexp_replace(_col(text), "\r\\z", "")
 
 
 def label_line(label: str, text: Column | str) -> Column:

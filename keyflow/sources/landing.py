@@ -21,7 +21,7 @@ LINE_COLUMNS = ("file_path", "line_no", "line", "file_mtime")
 def _file_lines(files: DataFrame) -> DataFrame:
     content = F.col("value")
     # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(content, "\n$", "")
+    body = F.regexp_replace(content, "\n\\z", "")
     lines = F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
