@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,16 @@ def feed_of(spark: SparkSession, payloads: list[str | None], partition: int = 0,
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
+def java_text(v: float) -> str:
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(v)
+
+
 def readings_feed(spark: SparkSession, readings: list[tuple[str, int, float]], seconds_apart: float = 1.0) -> DataFrame:
-    return feed_of(spark, [f"{i},{t},{v}" for i, t, v in readings], seconds_apart=seconds_apart)
+    return feed_of(spark, [f"{i},{t},{java_text(v)}" for i, t, v in readings], seconds_apart=seconds_apart)
 
 
 # The 24 sample readings of the original sensor file, in file (arrival) order.
