@@ -1,10 +1,10 @@
 """Streaming jobs, each run to completion over the tables of a data folder.
 
 Every job reads its table as a file stream, keeps its progress and state in a
-checkpoint under the session's checkpoint folder, writes to a sink there, and
-returns the sink's final content. Run against a live source with a kept
-checkpoint, the same functions resume after a stop without losing or
-repeating input.
+checkpoint under ``base`` (a fresh folder under the session's checkpoint
+folder unless given), writes to a sink there, and returns the sink's content.
+Called again with the same ``base`` after new input files arrive, a job
+resumes from its checkpoint without losing or repeating input.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from keyflow.operators.lateness import DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS, DE
 from keyflow.operators.rolling import latest_per_sensor
 from keyflow.operators.words import line_tokens
 from keyflow.plans import inputs
-from keyflow.session import job_folder
+from keyflow.session import exists, job_folder
 from keyflow.sinks.relational import upserted_table
 from keyflow.sources.feed import feed_messages
 from keyflow.sources.landing import landed_lines
@@ -53,9 +53,9 @@ def stream_readings_by_event_time(spark: SparkSession, data_dir: str, delay_ms:
     )
 
 
-def feed_consume_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_consume_raw(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land every message of the topic once, unchanged, in a raw table partitioned by arrival date."""
-    base = job_folder(spark, "feed_consume_raw")
+    base = base or job_folder(spark, "feed_consume_raw")
     raw = feed_messages(_feed_stream(spark, data_dir)).withColumn("arrival_date", F.to_date("broker_ts"))
     drain_to_files(raw, f"{base}/table", f"{base}/checkpoint", partition_by=["arrival_date"])
     return spark.read.parquet(f"{base}/table").select(
@@ -83,17 +83,17 @@ def feed_parse_stream(spark: SparkSession, data_dir: str, base: str) -> None:
     drain_each_batch(parsed, handle, f"{base}/checkpoint")
 
 
-def landing_file_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_stream_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land every line of the landing files once, with file path and line number."""
-    base = job_folder(spark, "landing_file_stream_ingest")
+    base = base or job_folder(spark, "landing_file_stream_ingest")
     lines = landed_lines(table_stream(spark, data_dir, inputs.LANDING))
     drain_to_files(lines, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select("file_path", "line_no", "line", "file_mtime")
 
 
-def word_count_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Total count per word over a stream of lines, the result table replaced after each batch."""
-    base = job_folder(spark, "word_count_stream_totals")
+    base = base or job_folder(spark, "word_count_stream_totals")
     lines = table_stream(spark, data_dir, inputs.PROSE)
     counts = lines.select(F.explode(java_split("line", " ")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
@@ -106,33 +106,33 @@ def word_count_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-def word_running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_running_count_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per token occurrence of a line stream, the running count of its word."""
-    base = job_folder(spark, "word_running_count_stream")
+    base = base or job_folder(spark, "word_running_count_stream")
     tokens = line_tokens(table_stream(spark, data_dir, inputs.PROSE))
     drain_to_files(keyed_state.running_word_count_stream(tokens), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def rolling_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_max_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per reading of the topic stream, the hottest reading of its sensor so far."""
-    base = job_folder(spark, "rolling_max_stream")
+    base = base or job_folder(spark, "rolling_max_stream")
     out = keyed_state.rolling_max_stream(stream_readings(spark, data_dir))
     drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def count_window_mean_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
+def count_window_mean_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2, base: str | None = None) -> DataFrame:
     """Sliding count-window means of the topic stream, from per-sensor state."""
-    base = job_folder(spark, "count_window_mean_stream")
+    base = base or job_folder(spark, "count_window_mean_stream")
     out = keyed_state.count_window_mean_stream(stream_readings(spark, data_dir), size, slide)
     drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float = 30.0, base: str | None = None) -> DataFrame:
     """The main, high and low outputs of the topic stream, each in its own sink folder."""
-    base = job_folder(spark, "high_low_split_stream")
+    base = base or job_folder(spark, "high_low_split_stream")
     readings = stream_readings(spark, data_dir).select(*READING_COLS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -157,38 +157,39 @@ def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float =
     return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])
 
 
-def latest_temp_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_temp_upsert_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge each micro-batch's latest temperature per sensor into the table, one version per batch.
 
     Version ``b`` of the table is version ``b - 1`` with batch ``b`` merged in,
     so replaying a batch rewrites the same version and changes nothing.
     """
-    base = job_folder(spark, "latest_temp_upsert_stream")
-    inputs.sensor_temp(spark, data_dir).write.mode("overwrite").parquet(f"{base}/table/version=-1")
+    base = base or job_folder(spark, "latest_temp_upsert_stream")
+    if not exists(f"{base}/table/version=-1"):
+        inputs.sensor_temp(spark, data_dir).write.parquet(f"{base}/table/version=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = spark.read.parquet(f"{base}/table/version={batch_id - 1}")
         merged = upserted_table(previous, latest_per_sensor(batch))
         merged.write.mode("overwrite").parquet(f"{base}/table/version={batch_id}")
 
-    query = drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")
-    progress = query.lastProgress
-    last = progress["batchId"] if progress else -1
-    return spark.read.parquet(f"{base}/table/version={last}")
+    drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")
+    versions = spark.read.parquet(f"{base}/table")
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == last).drop("version")
 
 
-def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 60, delay_ms: int = 2000) -> DataFrame:
+def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 60, delay_ms: int = 2000, base: str | None = None) -> DataFrame:
     """Event-time sessions of the topic stream, each emitted once the watermark closes it."""
-    base = job_folder(spark, "session_window_stream")
+    base = base or job_folder(spark, "session_window_stream")
     readings = stream_readings_by_event_time(spark, data_dir, delay_ms)
     out = sessions.session_stream_stats(readings, gap_seconds, watermarked=True)
     drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def window_min_stream_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_min_stream_late_output(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Updated window minima as readings arrive, and too-late readings in a separate output."""
-    base = job_folder(spark, "window_min_stream_late_output")
+    base = base or job_folder(spark, "window_min_stream_late_output")
     readings = parsing.feed_readings(_feed_stream(spark, data_dir), dedup=False)
     out = windowed.window_min_with_late_output(readings, DEFAULT_SIZE_SECONDS, DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS)
 
