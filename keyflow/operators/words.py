@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_split
 from keyflow.operators.scan import running_aggregates, sorted_index
+from keyflow.session import materialize
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -42,7 +43,9 @@ def word_counts_per_file(tokens: DataFrame) -> DataFrame:
 
 def running_word_counts(tokens: DataFrame) -> DataFrame:
     """Per token occurrence, the count of the word so far in ``(file_path, line_no, token_pos)`` order."""
-    files = sorted_index(tokens, "file_path", "_file_idx")
+    # The file numbers come from a sort and must not change if a task is
+    # retried, so the small file table is checkpointed once and reused.
+    files = materialize(sorted_index(tokens, "file_path", "_file_idx"))
     out = running_aggregates(
         tokens.join(files, "file_path"),
         ["word"],

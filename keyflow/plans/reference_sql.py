@@ -120,6 +120,16 @@ LANDING_PARSE_READINGS_SQL = LANDING_READINGS_CTE + """
 SELECT file_path, line_no, id, ts, temperature, event_time FROM file_readings
 """
 
+LANDING_PARSE_REJECTS_SQL = (
+    """WITH lines AS (
+    SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
+),"""
+    + _judge("lines", "line", "file_path, line_no, line")
+    + """
+SELECT file_path, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+"""
+)
+
 LANDING_FILE_STREAM_INGEST_SQL = """
 SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line, file_mtime FROM landing_lines
 """
@@ -404,6 +414,7 @@ def reference_sql() -> dict[str, str]:
         "feed_parse_rejects": FEED_PARSE_REJECTS_SQL,
         "landing_file_stream_ingest": LANDING_FILE_STREAM_INGEST_SQL,
         "landing_parse_readings": LANDING_PARSE_READINGS_SQL,
+        "landing_parse_rejects": LANDING_PARSE_REJECTS_SQL,
         "word_count_batch": WORD_COUNT_BATCH_SQL,
         "word_count_stream_totals": WORD_COUNT_BATCH_SQL,
         "word_running_count_stream": WORD_RUNNING_COUNT_SQL,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.order import epoch_day
 from keyflow.functions.text import java_split
 from keyflow.operators import parsing, routing, sessions
 from keyflow.operators.lateness import DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS, DEFAULT_SIZE_SECONDS
@@ -56,7 +57,7 @@ def stream_readings_by_event_time(spark: SparkSession, data_dir: str, delay_ms:
 def feed_consume_raw(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land every message of the topic once, unchanged, in a raw table partitioned by arrival date."""
     base = base or job_folder(spark, "feed_consume_raw")
-    raw = feed_messages(_feed_stream(spark, data_dir)).withColumn("arrival_date", F.to_date("broker_ts"))
+    raw = feed_messages(_feed_stream(spark, data_dir)).withColumn("arrival_date", epoch_day(F.unix_seconds("broker_ts")))
     drain_to_files(raw, f"{base}/table", f"{base}/checkpoint", partition_by=["arrival_date"])
     return spark.read.parquet(f"{base}/table").select(
         "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload", "arrival_date"

@@ -114,3 +114,28 @@ def merge_with_spark_jdbc(latest: DataFrame, url: str, table: str, staging: str,
         raise
     finally:
         conn.close()
+
+
+def upsert_stream(
+    readings: DataFrame,
+    connect: Callable[[], object],
+    table: str,
+    staging: str,
+    checkpoint: str,
+    available_now: bool = False,
+):
+    """Merge each micro-batch's latest temperature per sensor into ``table``, one transaction per batch.
+
+    Within a batch the last arrival per id wins; batches merge in order, so
+    the last arrival wins across batches too. A replayed batch merges the same
+    values again and leaves the table unchanged.
+    """
+    from keyflow.operators.rolling import latest_per_sensor
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(latest_per_sensor(batch), connect, table, staging)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

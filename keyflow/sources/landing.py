@@ -1,4 +1,4 @@
-"""Landed reading files: one row per line with its file path and line number.
+"""Text files in a folder: one row per line with its file path and line number.
 
 ``read_landing_folder`` reads real CSV files. Each file is read whole
 (``wholetext``), split at ``\\n`` and numbered with ``posexplode``, because the
@@ -35,17 +35,34 @@ def _file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*.csv") -> DataFrame:
-    """Lines of every file under ``folder`` (recursively), as landed, with no parsing."""
+def read_text_folder(
+    spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``file_path, line_no, line, file_mtime`` for every line of every file under ``folder``.
+
+    Blank lines are rows too. As a stream, each new file is taken once; the
+    checkpoint of the query that reads it records which files were taken.
+    """
     reader = spark.readStream if streaming else spark.read
-    files = (
-        reader.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .load(folder)
-    )
-    return _file_lines(files)
+    reader = reader.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = reader.option("pathGlobFilter", glob)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _file_lines(reader.load(folder))
+
+
+def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*.csv") -> DataFrame:
+    """Lines of every landed reading file under ``folder`` (recursively), as landed, with no parsing."""
+    return read_text_folder(spark, folder, streaming, glob)
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A newline-delimited text stream from a socket, as ``value`` (for trying jobs by hand).
+
+    The socket source keeps no offsets and cannot replay after a failure; use
+    a landing folder or a topic for jobs that must survive restarts.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
