@@ -23,26 +23,26 @@ JAVA_DOUBLE_REGEX = (
 )
 
 
-def _judge(source: str, text: str, keep: str) -> str:
+def _judge(source: str, text: str, keep: str, prefix: str = "") -> str:
     return f"""
-fields AS (
+{prefix}fields AS (
     SELECT {keep}, {text} AS txt,
         CASE WHEN {text} = '' THEN ['']
              WHEN rtrim({text}, ',') = '' THEN []::VARCHAR[]
              ELSE string_split(rtrim({text}, ','), ',') END AS f
     FROM {source}
-), checked AS (
+), {prefix}checked AS (
     SELECT *, f[1] AS f1, f[2] AS f2,
         regexp_replace(f[3], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS f3
-    FROM fields
-), judged AS (
+    FROM {prefix}fields
+), {prefix}judged AS (
     SELECT *, CASE
         WHEN txt IS NULL THEN 'null'
         WHEN len(f) < 3 THEN 'fields'
         WHEN NOT regexp_full_match(f2, '[+-]?[0-9]+') OR TRY_CAST(f2 AS BIGINT) IS NULL THEN 'timestamp'
         WHEN NOT regexp_full_match(f3, '{JAVA_DOUBLE_REGEX}') THEN 'temperature'
         END AS reason
-    FROM checked
+    FROM {prefix}checked
 )"""
 
 
@@ -61,20 +61,22 @@ FEED_READINGS_CTE = (
 """
 )
 
-LANDING_READINGS_CTE = (
-    """WITH lines AS (
+FILE_READINGS_CTES = (
+    """lines AS (
     SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
 ),"""
-    + _judge("lines", "line", "file_path, line_no, line")
+    + _judge("lines", "line", "file_path, line_no, line", "l_")
     + """, file_readings AS (
     SELECT file_path, line_no, f1 AS id, CAST(f2 AS BIGINT) AS ts,
         CAST(regexp_replace(f3, '[fFdD]$', '') AS DOUBLE) AS temperature,
         to_timestamp(CAST(f2 AS BIGINT)) AS event_time
-    FROM judged WHERE reason IS NULL
+    FROM l_judged WHERE reason IS NULL
 )
 """
 )
 
+LANDING_READINGS_CTE = "WITH " + FILE_READINGS_CTES
+
 # Tokens of prose lines by the single-space split rule.
 PROSE_TOKENS_CTE = """WITH split AS (
     SELECT file_path, line_no,
@@ -134,6 +136,14 @@ LANDING_FILE_STREAM_INGEST_SQL = """
 SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line, file_mtime FROM landing_lines
 """
 
+READINGS_UNION_SOURCES_SQL = FEED_READINGS_CTE + ", " + FILE_READINGS_CTES + """
+SELECT 'feed' AS source, CAST(kafka_partition AS VARCHAR) || ':' || CAST(kafka_offset AS VARCHAR) AS origin,
+    id, ts, temperature, event_time
+FROM readings
+UNION ALL
+SELECT 'file', file_path || ':' || CAST(line_no AS VARCHAR), id, ts, temperature, event_time FROM file_readings
+"""
+
 WORD_COUNT_BATCH_SQL = PROSE_TOKENS_CTE + """
 SELECT word, count(*) AS count FROM tokens GROUP BY word
 """
@@ -415,6 +425,7 @@ def reference_sql() -> dict[str, str]:
         "landing_file_stream_ingest": LANDING_FILE_STREAM_INGEST_SQL,
         "landing_parse_readings": LANDING_PARSE_READINGS_SQL,
         "landing_parse_rejects": LANDING_PARSE_REJECTS_SQL,
+        "readings_union_sources": READINGS_UNION_SOURCES_SQL,
         "word_count_batch": WORD_COUNT_BATCH_SQL,
         "word_count_stream_totals": WORD_COUNT_BATCH_SQL,
         "word_running_count_stream": WORD_RUNNING_COUNT_SQL,
