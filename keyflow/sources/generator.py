@@ -35,11 +35,6 @@ def standard_normal(seed: int, *coords: Column) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def start_ms_of(feed: DataFrame) -> Column:
-    """Earliest broker time of a feed in epoch milliseconds (truncated)."""
-    return feed.agg(F.min(F.unix_millis("broker_ts")).alias("start_ms"))
-
-
 def random_walk(
     spark: SparkSession,
     n_sensors: int = 10,

@@ -91,3 +91,25 @@ def test_window_reduce_and_window_apply(spark):
     applied = {(r["id"], r["window_end_ms"]): r["count"] for r in hooks.window_apply(readings).collect()}
     assert applied[("snesor_1", 1547718210000)] == 6
     assert sum(applied.values()) == 24
+
+
+def test_random_walk_stream_matches_batch(spark):
+    import time
+
+    from keyflow.sources.generator import random_walk_stream
+
+    stream = random_walk_stream(spark, n_sensors=3, seed=5, start_ms=0)
+    query = stream.writeStream.format("memory").queryName("walk_ticks").outputMode("append").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("walk_ticks").count() < 9:
+            time.sleep(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r["id"], r["timestamp"]): r["temperature"] for r in spark.table("walk_ticks").collect()}
+    assert len(got) >= 9
+    ticks = max(ts for _, ts in got) // 1000 + 1
+    batch = {(r["id"], r["timestamp"]): r["temperature"] for r in random_walk(spark, 3, ticks, 5, 0).collect()}
+    for key, value in got.items():
+        assert math.isclose(value, batch[key], abs_tol=1e-9)
