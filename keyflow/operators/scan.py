@@ -138,7 +138,6 @@ def time_chunk(ts_col: str, seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-
 def sorted_index(df: DataFrame, column: str, name: str) -> DataFrame:
     """Distinct values of ``column`` with an integer ``name`` that rises with the value.
 
