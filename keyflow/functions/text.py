@@ -1,6 +1,6 @@
 """Text expressions that reproduce Java string semantics on the JVM side.
 
-The original jobs run on the JVM and use ``String.split``, ``String.length``
+Readings and lines follow JVM text rules: ``String.split``, ``String.length``
 and ``Double.toString``. Spark's built-ins differ in small ways (``split``
 keeps trailing empty strings, ``length`` counts code points), so these helpers
 restate the Java rules with built-in Column functions only, keeping the work

@@ -90,12 +90,14 @@ def window_reduce(
     readings: DataFrame,
     size_seconds: int = 15,
     reducer: Callable[[Column, Column], Column] = keep_max_with_latest_ts,
-    chunk_seconds: int = 60,
+    chunk_seconds: int = 1,
 ) -> DataFrame:
     """``id, window_start, window_end, ts, temperature``: the fold of each window's readings.
 
     Elements are ``struct(a, ts, temperature)`` with ``a`` the arrival order;
-    the reducer must return the same struct shape.
+    the reducer must return the same struct shape. The first level gathers the
+    readings of one sensor, window and second of arrival, so a group is bounded
+    by the sensor's rate per second, not by the window's total.
     """
     elem = F.struct(arrival_key().alias("a"), F.col("ts").alias("ts"), F.col("temperature").alias("temperature"))
     w = F.window("event_time", f"{size_seconds} seconds")

@@ -14,9 +14,10 @@ milliseconds) with watermark ``wm`` and allowed lateness ``L``:
 
 The batch form replays this as if the watermark advanced after every reading.
 The watermark is a running maximum over the whole table in arrival order. It
-is computed with the chunked scan (``keyflow.operators.scan``) on chunks of
-arrival time, so no task orders more than one chunk of readings, and the
-results match a reading-by-reading replay exactly.
+is computed with the chunked scan (``keyflow.operators.scan``) on 10-second
+chunks of arrival time (every sensor's readings share a chunk, so chunks are
+short), so no task orders more than one chunk of readings, and the results
+match a reading-by-reading replay exactly.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ TOO_LATE = "too_late"
 DEFAULT_SIZE_SECONDS = 15
 DEFAULT_DELAY_MS = 2000
 DEFAULT_LATENESS_MS = 60_000
-DEFAULT_CHUNK_SECONDS = 60
+DEFAULT_CHUNK_SECONDS = 10
 
 
 def event_ms(ts: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Each reading gets a value computed over its sensor's readings up to and
 including it. All three rolling maxima and the arrival rank use the chunked
-scan of ``keyflow.operators.scan``, chunked by minutes of arrival, so a hot
-sensor is spread over many tasks. Ties on temperature go to the earliest
+scan of ``keyflow.operators.scan``, chunked by five-minute spans of arrival,
+so a hot sensor is spread over many tasks (a sensor with a tenth of 10^12
+readings over 30 days puts about 12 million rows in one chunk). Ties on temperature go to the earliest
 arrival; NaN sorts above every number.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.order import ARRIVAL_COLS, arrival_key, hottest_first_key
 from keyflow.operators.scan import running_aggregates, time_chunk
 
-DEFAULT_CHUNK_SECONDS = 60
+DEFAULT_CHUNK_SECONDS = 300
 
 
 def _arrival_order():

@@ -60,25 +60,37 @@ def _merge(kind: str, a: Column, b: Column) -> Column:
 
 
 def _exclusive_chunk_prefix(totals: DataFrame, keys: list[str], kinds: dict[str, str], fanout: int) -> DataFrame:
-    """``keys, _chunk, _carry_<name>``: the aggregate of all earlier chunks of the key."""
+    """``keys, _chunk, _carry_<name>``: the aggregate of all earlier chunks of the key.
+
+    One window per ``(key, block)`` gives each chunk both its exclusive and
+    inclusive prefix inside the block; the block totals are read off the
+    inclusive prefix of the same window, so both uses share one exchange of
+    the chunk totals (and the totals are computed once).
+    """
     blocks = totals.withColumn("_block", F.floor(F.col("_chunk") / F.lit(fanout)).cast("bigint"))
-    block_totals = blocks.groupBy(*keys, "_block").agg(
-        *[_rollup(kind, F.col(f"_tot_{name}")).alias(f"_btot_{name}") for name, kind in kinds.items()]
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_chunk")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    within = blocks.select(
+        *keys,
+        "_block",
+        "_chunk",
+        *[_rollup(kind, F.col(f"_tot_{name}")).over(before).alias(f"_ccarry_{name}") for name, kind in kinds.items()],
+        *[_rollup(kind, F.col(f"_tot_{name}")).over(upto).alias(f"_cincl_{name}") for name, kind in kinds.items()],
     )
+
+    def block_total(name: str, kind: str) -> Column:
+        incl = F.col(f"_cincl_{name}")
+        return (F.max_by(incl, F.col("_chunk")) if kind in ("count", "sum") else _agg(kind, incl)).alias(f"_btot_{name}")
+
+    block_totals = within.groupBy(*keys, "_block").agg(*[block_total(name, kind) for name, kind in kinds.items()])
     before_block = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_carry = block_totals.select(
         *keys,
         "_block",
         *[_rollup(kind, F.col(f"_btot_{name}")).over(before_block).alias(f"_bcarry_{name}") for name, kind in kinds.items()],
     )
-    before_chunk = Window.partitionBy(*keys, "_block").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_carry = blocks.select(
-        *keys,
-        "_block",
-        "_chunk",
-        *[_rollup(kind, F.col(f"_tot_{name}")).over(before_chunk).alias(f"_ccarry_{name}") for name, kind in kinds.items()],
-    )
-    return chunk_carry.join(block_carry, on=[*keys, "_block"], how="inner").select(
+    return within.join(block_carry, on=[*keys, "_block"], how="inner").select(
         *keys,
         "_chunk",
         *[

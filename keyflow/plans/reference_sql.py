@@ -23,7 +23,7 @@ JAVA_DOUBLE_REGEX = (
 )
 
 
-def _judge(source: str, text: str, keep: str, prefix: str = "") -> str:
+def _assess(source: str, text: str, keep: str, prefix: str = "") -> str:
     return f"""
 {prefix}fields AS (
     SELECT {keep}, {text} AS txt,
@@ -35,7 +35,7 @@ def _judge(source: str, text: str, keep: str, prefix: str = "") -> str:
     SELECT *, f[1] AS f1, f[2] AS f2,
         regexp_replace(f[3], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS f3
     FROM {prefix}fields
-), {prefix}judged AS (
+), {prefix}assessed AS (
     SELECT *, CASE
         WHEN txt IS NULL THEN 'null'
         WHEN len(f) < 3 THEN 'fields'
@@ -50,13 +50,13 @@ FEED_READINGS_CTE = (
     """WITH msgs AS (
     SELECT DISTINCT kafka_partition, kafka_offset, broker_ts, msg_key, payload FROM sensor_feed
 ),"""
-    + _judge("msgs", "payload", "kafka_partition, kafka_offset, broker_ts, payload")
+    + _assess("msgs", "payload", "kafka_partition, kafka_offset, broker_ts, payload")
     + """, readings AS (
     SELECT kafka_partition, kafka_offset, broker_ts, f1 AS id, CAST(f2 AS BIGINT) AS ts,
         CAST(regexp_replace(f3, '[fFdD]$', '') AS DOUBLE) AS temperature,
         to_timestamp(CAST(f2 AS BIGINT)) AS event_time,
         epoch_us(broker_ts) AS a_us
-    FROM judged WHERE reason IS NULL
+    FROM assessed WHERE reason IS NULL
 )
 """
 )
@@ -65,12 +65,12 @@ FILE_READINGS_CTES = (
     """lines AS (
     SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
 ),"""
-    + _judge("lines", "line", "file_path, line_no, line", "l_")
+    + _assess("lines", "line", "file_path, line_no, line", "l_")
     + """, file_readings AS (
     SELECT file_path, line_no, f1 AS id, CAST(f2 AS BIGINT) AS ts,
         CAST(regexp_replace(f3, '[fFdD]$', '') AS DOUBLE) AS temperature,
         to_timestamp(CAST(f2 AS BIGINT)) AS event_time
-    FROM l_judged WHERE reason IS NULL
+    FROM l_assessed WHERE reason IS NULL
 )
 """
 )
@@ -106,9 +106,9 @@ FEED_PARSE_REJECTS_SQL = (
     """WITH msgs AS (
     SELECT DISTINCT kafka_partition, kafka_offset, broker_ts, msg_key, payload FROM sensor_feed
 ),"""
-    + _judge("msgs", "payload", "kafka_partition, kafka_offset, broker_ts, payload")
+    + _assess("msgs", "payload", "kafka_partition, kafka_offset, broker_ts, payload")
     + """
-SELECT kafka_partition, kafka_offset, broker_ts, payload, reason FROM judged WHERE reason IS NOT NULL
+SELECT kafka_partition, kafka_offset, broker_ts, payload, reason FROM assessed WHERE reason IS NOT NULL
 """
 )
 
@@ -126,9 +126,9 @@ LANDING_PARSE_REJECTS_SQL = (
     """WITH lines AS (
     SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS line FROM landing_lines
 ),"""
-    + _judge("lines", "line", "file_path, line_no, line")
+    + _assess("lines", "line", "file_path, line_no, line")
     + """
-SELECT file_path, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_path, line_no, line, reason FROM assessed WHERE reason IS NOT NULL
 """
 )
 

@@ -8,9 +8,9 @@ batch jobs as long as each key's rows arrive in order across batches.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,13 +25,28 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def _hotter(t: float, best: float) -> bool:
-    """Strictly hotter, with NaN above every number (so a later NaN never beats an earlier one)."""
-    if math.isnan(best):
-        return False
-    if math.isnan(t):
-        return True
-    return t > best
+def running_hottest(temps: np.ndarray, prior: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the index of the hottest row so far (-1 for the prior best) and whether one exists.
+
+    Hotter means strictly greater, with NaN above every number, so ties and
+    later NaNs keep the earlier row.
+    """
+    n = len(temps)
+    idx = np.arange(n)
+    if prior is not None and np.isnan(prior):
+        return np.full(n, -1), np.ones(n, dtype=bool)
+    nan_at = np.flatnonzero(np.isnan(temps))
+    first_nan = nan_at[0] if len(nan_at) else n
+    head = temps[:first_nan]
+    start = -np.inf if prior is None else prior
+    before = np.maximum.accumulate(np.concatenate(([start], head)))[:-1]
+    is_new = head > before
+    if prior is None and len(head):
+        is_new[0] = True
+    best = np.maximum.accumulate(np.where(is_new, idx[:first_nan], -1)) if len(head) else np.array([], dtype=int)
+    best = np.concatenate((best, np.full(n - first_nan, first_nan)))
+    exists = (best >= 0) | (prior is not None)
+    return best, exists
 
 
 ROLLING_MAX_OUT = "kafka_partition int, kafka_offset bigint, id string, max_ts long, max_temperature double"
@@ -42,14 +57,13 @@ def _rolling_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     rows = _rows(chunks, ARRIVAL)
     if rows.empty:
         return
-    best_ts, best_t = state.get if state.exists else (None, None)
-    out_ts, out_t = [], []
-    for ts, t in zip(rows["ts"].tolist(), rows["temperature"].tolist()):
-        if best_t is None or _hotter(t, best_t):
-            best_ts, best_t = ts, t
-        out_ts.append(best_ts)
-        out_t.append(best_t)
-    state.update((int(best_ts), float(best_t)))
+    prior_ts, prior_t = state.get if state.exists else (None, None)
+    ts = rows["ts"].to_numpy(dtype="int64")
+    temps = rows["temperature"].to_numpy(dtype="float64")
+    best, _ = running_hottest(temps, prior_t)
+    out_ts = np.where(best >= 0, ts[np.maximum(best, 0)], prior_ts if prior_ts is not None else 0)
+    out_t = np.where(best >= 0, temps[np.maximum(best, 0)], prior_t if prior_t is not None else 0.0)
+    state.update((int(out_ts[-1]), float(out_t[-1])))
     yield pd.DataFrame(
         {
             "kafka_partition": rows["kafka_partition"].astype("int32"),
@@ -78,23 +92,22 @@ def count_window_fold(size: int, slide: int):
         rows = _rows(chunks, ARRIVAL)
         if rows.empty:
             return
-        n, last = state.get if state.exists else (0, [])
-        last = list(last or [])
-        out_n, out_rows, out_mean = [], [], []
-        for t in rows["temperature"].tolist():
-            n += 1
-            last.append(float(t))
-            if len(last) > size:
-                last.pop(0)
-            if n % slide == 0:
-                total = 0.0
-                for v in last:
-                    total += v
-                out_n.append(n)
-                out_rows.append(len(last))
-                out_mean.append(total / len(last))
-        state.update((int(n), last))
-        if out_n:
+        n_before, last = state.get if state.exists else (0, [])
+        prior = np.asarray(list(last or []), dtype="float64")
+        values = np.concatenate((prior, rows["temperature"].to_numpy(dtype="float64")))
+        n = n_before + np.arange(1, len(rows) + 1)
+        fire = np.flatnonzero(n % slide == 0)
+        out_n = n[fire]
+        out_rows = np.minimum(out_n, size)
+        end = len(prior) + fire
+        total = np.zeros(len(fire))
+        # Add each window's values left to right, as an incremental sum does.
+        for k in range(size):
+            pos = end - out_rows + 1 + k
+            total = np.where(k < out_rows, total + values[np.clip(pos, 0, len(values) - 1)], total)
+        out_mean = total / np.maximum(out_rows, 1)
+        state.update((int(n[-1]), values[-size:].tolist()))
+        if len(out_n):
             yield pd.DataFrame(
                 {
                     "id": key[0],

@@ -1,4 +1,4 @@
-"""The 24 sample readings of the original sensor file, with the results the original jobs give."""
+"""A 24-line sample sensor file, with the results each job must give on it."""
 
 import pytest
 from pyspark.sql import functions as F
