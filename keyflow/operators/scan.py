@@ -160,3 +160,34 @@ def sorted_index(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.select(column).distinct().orderBy(column).select(
         column, F.monotonically_increasing_id().alias(name)
     )
+
+
+def chunk_seconds_for(
+    times: DataFrame,
+    time_col: str,
+    target_rows: int = 1_000_000,
+    key_share: float = 1.0,
+    min_chunks: int = 32,
+    max_seconds: int = 86_400,
+) -> int:
+    """A chunk width in seconds that puts about ``target_rows`` rows in a chunk.
+
+    One aggregate (row count and time span of ``time_col``) gives the data's
+    density. ``key_share`` is the largest share of rows one key may hold: a
+    per-key scan sized for a key with a third of all rows passes 1/3, so even
+    that key's chunks stay near the target. The width is at most
+    ``span / min_chunks`` (enough chunks to keep every core busy) and at most
+    ``max_seconds``, and at least one second.
+    """
+    row = times.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_seconds(F.col(time_col))).alias("lo"),
+        F.max(F.unix_seconds(F.col(time_col))).alias("hi"),
+    ).first()
+    n, lo, hi = row["n"], row["lo"], row["hi"]
+    if not n or lo is None:
+        return 1
+    span = max(1, hi - lo + 1)
+    width = span * target_rows / (n * max(key_share, 1e-9))
+    width = min(width, span / min_chunks, max_seconds)
+    return max(1, int(width))

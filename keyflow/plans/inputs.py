@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators.parsing import feed_readings
+from keyflow.operators.scan import chunk_seconds_for
 from keyflow.sources.tables import read_table
 
 FEED = "sensor_feed"
@@ -33,3 +34,13 @@ def prose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SENSOR_TEMP)
+
+
+# One sensor may hold up to this share of all readings; per-sensor scans size
+# their chunks so that even such a sensor's chunks stay near the target size.
+HOT_KEY_SHARE = 1 / 3
+
+
+def arrival_chunk_seconds(spark: SparkSession, data_dir: str, per_key: bool) -> int:
+    """Arrival-time chunk width for scans over the topic, from its row count and time span."""
+    return chunk_seconds_for(feed(spark, data_dir), "broker_ts", key_share=HOT_KEY_SHARE if per_key else 1.0)

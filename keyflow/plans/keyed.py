@@ -12,17 +12,20 @@ from keyflow.sinks.text import write_one_file, write_table
 
 def rolling_max_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the whole hottest reading of its sensor so far (earliest arrival on ties)."""
-    return rolling.max_record_so_far(inputs.readings(spark, data_dir))
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
+    return rolling.max_record_so_far(inputs.readings(spark, data_dir), chunk)
 
 
 def rolling_max_first_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the sensor's highest temperature so far with its first reading's timestamp."""
-    return rolling.max_with_first_fields(inputs.readings(spark, data_dir))
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
+    return rolling.max_with_first_fields(inputs.readings(spark, data_dir), chunk)
 
 
 def rolling_reduce_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, its own timestamp with the sensor's highest temperature so far."""
-    return rolling.reduce_max(inputs.readings(spark, data_dir))
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
+    return rolling.reduce_max(inputs.readings(spark, data_dir), chunk)
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +35,15 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window_sliding_mean(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
-    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir))
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
+    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir), chunk)
     return count_windows.sliding_count_mean(ranked, size, slide)
 
 
 def count_window_tumbling_mean(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Mean of each complete block of ``size`` consecutive readings per sensor."""
-    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir))
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
+    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir), chunk)
     return count_windows.tumbling_count_mean(ranked, size)
 
 

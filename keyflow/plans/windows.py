@@ -32,7 +32,8 @@ def sliding_window_stats(spark: SparkSession, data_dir: str, size_seconds: int =
 
 def session_window_stats(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Sessions of readings at most ``gap`` apart per sensor, with count and range."""
-    return sessions.session_stats(inputs.readings(spark, data_dir), gap_seconds)
+    bucket = max(gap_seconds, inputs.arrival_chunk_seconds(spark, data_dir, per_key=True))
+    return sessions.session_stats(inputs.readings(spark, data_dir), gap_seconds, bucket)
 
 
 def window_sum_first_fields(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:
@@ -66,7 +67,9 @@ def processing_time_late_output(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def classified_readings(spark: SparkSession, data_dir: str, delay_ms: int = lateness.DEFAULT_DELAY_MS) -> DataFrame:
-    return lateness.classify(inputs.readings(spark, data_dir), delay_ms=delay_ms)
+    """Readings with their watermark and lateness class; the global scan's chunks are sized from the data."""
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=False)
+    return lateness.classify(inputs.readings(spark, data_dir), delay_ms=delay_ms, chunk_seconds=chunk)
 
 
 def lateness_class_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +103,10 @@ def window_firing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The classified readings feed three branches (on-time minima, watermark
     triggers, late updates), so they are computed once and checkpointed.
     """
+    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=False)
     readings = materialize(inputs.readings(spark, data_dir))
-    return lateness.firing_log(materialize(lateness.classify(readings)))
+    classified = materialize(lateness.classify(readings, chunk_seconds=chunk))
+    return lateness.firing_log(classified, chunk_seconds=inputs.arrival_chunk_seconds(spark, data_dir, per_key=True))
 
 
 def window_reduce_stub(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "keyflow") -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE on, UI off."""
+    """A session with the settings the jobs assume: UTC clock, AQE on, UI off.
+
+    Stream state lives in RocksDB, which keeps large keyed state (per-sensor
+    folds, de-duplication keys) on local disk instead of the executor heap.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -24,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
