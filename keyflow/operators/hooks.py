@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,34 +123,72 @@ def window_reduce(
 WINDOW_COUNT_SCHEMA = "id string, window_end_ms bigint, count bigint"
 
 
-def count_window_rows(key: tuple, start_ms: int, end_ms: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """The default whole-window function: ``(id, window end in ms, number of rows)``."""
-    return pd.DataFrame({"id": [key[0]], "window_end_ms": [end_ms], "count": [len(rows)]})
+def count_window_rows(key: tuple, start_ms: int, end_ms: int, rows: pd.DataFrame) -> list[tuple]:
+    """The default whole-window function: one row ``(id, window end in ms, number of rows)``."""
+    return [(key[0], end_ms, len(rows))]
 
 
 def window_apply(
     readings: DataFrame,
-    fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame] = count_window_rows,
+    fn: Callable[[tuple, int, int, pd.DataFrame], list[tuple]] = count_window_rows,
     schema: StructType | str = WINDOW_COUNT_SCHEMA,
     size_seconds: int = 15,
     columns: tuple[str, ...] = ("kafka_partition", "kafka_offset", "broker_ts", "ts", "temperature"),
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Apply ``fn(key, start_ms, end_ms, rows)`` to every sensor's event-time window.
 
-    Each group is one sensor's readings in one window, so its size is bounded
-    by the sensor's reading rate over ``size_seconds``; rows are given in
-    arrival order.
+    ``fn`` gets the window's rows as a pandas frame in arrival order and
+    returns the output rows as tuples in ``schema`` order, any number of them.
+
+    Rows are hash-partitioned by ``(sensor, window)`` and sorted within each
+    partition by window and arrival, so every window's rows are contiguous;
+    one pandas pass per task cuts the sorted batches at window boundaries and
+    calls ``fn`` once per window, with no per-window round trip to the JVM. A
+    group is one sensor's readings in one window, bounded by its reading rate
+    over ``size_seconds``; a hot sensor's windows spread over all partitions.
+    The partition count is explicit (the session's shuffle partitions by
+    default) so that the Python work is never folded into a few tasks.
     """
+    spark = readings.sparkSession
+    out_schema = spark.createDataFrame([], schema).schema
+    names = out_schema.names
     size_ms = size_seconds * 1000
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = readings.select(
         "id",
         (F.floor(F.col("ts") * F.lit(1000) / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)).alias("window_start_ms"),
         *columns,
     )
+    order = ["id", "window_start_ms", "broker_ts", "kafka_partition", "kafka_offset"]
+    ordered = keyed.repartition(n, "id", "window_start_ms").sortWithinPartitions(*order)
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor, start_ms = key
-        pdf = pdf.sort_values(["broker_ts", "kafka_partition", "kafka_offset"], kind="stable")
-        return fn((sensor,), int(start_ms), int(start_ms) + size_ms, pdf.reset_index(drop=True))
+    def windows_of(batch: pd.DataFrame, bounds: np.ndarray, out: list) -> None:
+        ids, starts = batch["id"].to_numpy(), batch["window_start_ms"].to_numpy()
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            start_ms = int(starts[lo])
+            out.extend(fn((ids[lo],), start_ms, start_ms + size_ms, batch.iloc[lo:hi]))
 
-    return keyed.groupBy("id", "window_start_ms").applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for batch in batches:
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            ids, starts = batch["id"].to_numpy(), batch["window_start_ms"].to_numpy()
+            new = np.ones(len(batch), dtype=bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1])
+            bounds = np.append(np.flatnonzero(new), len(batch))
+            out: list = []
+            # The last window may continue in the next batch, so it waits.
+            windows_of(batch, bounds[:-1], out)
+            pending = batch.iloc[bounds[-2]:].reset_index(drop=True)
+            if out:
+                yield pd.DataFrame.from_records(out, columns=names)
+        if pending is not None and len(pending):
+            out = []
+            windows_of(pending, np.array([0, len(pending)]), out)
+            yield pd.DataFrame.from_records(out, columns=names)
+
+    return ordered.mapInPandas(run, out_schema)

@@ -334,6 +334,15 @@ SELECT id, to_timestamp((ts // 15) * 15) AS window_start,
 FROM readings GROUP BY id, (ts // 15) * 15
 """
 
+# The default pairwise window fold keeps the highest temperature (NaN wins) with
+# the timestamp of the window's last-arriving reading.
+WINDOW_REDUCE_SQL = FEED_READINGS_CTE + """
+SELECT id, to_timestamp((ts // 15) * 15) AS window_start, to_timestamp((ts // 15) * 15 + 15) AS window_end,
+    arg_max(ts, struct_pack(a := a_us, p := kafka_partition, o := kafka_offset)) AS ts,
+    max(temperature) AS temperature
+FROM readings GROUP BY id, ts // 15
+"""
+
 COLDEST_FIRST = "struct_pack(t := temperature, a := a_us, p := kafka_partition, o := kafka_offset)"
 
 COLDEST_READING_PER_WINDOW_SQL = FEED_READINGS_CTE + f"""
@@ -411,6 +420,39 @@ FROM labelled WHERE class <> 'too_late' GROUP BY id, ws
 WINDOW_MIN_READING_SQL = _window_min(2000)
 ASCENDING_WATERMARK_WINDOW_MIN_SQL = _window_min(1)
 
+# Firing log: each window with on-time readings fires when the watermark first
+# reaches end - 1, i.e. at the first reading whose running maximum of event time
+# reaches end - 1 + delay (an as-of match against the points where the maximum
+# rises); windows never reached fire at the end of input; every late_update
+# reading fires its window again with the running minimum so far.
+WINDOW_FIRING_LOG_SQL = FEED_READINGS_CTE + _classified(2000) + f""", rises AS (
+    SELECT kafka_partition AS tp, kafka_offset AS toff,
+        max(e) OVER (ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS top, wm
+    FROM labelled
+), advance AS (
+    SELECT tp, toff, top FROM rises WHERE wm IS NULL OR top > wm + 2000
+), on_time_windows AS (
+    SELECT id, ws, arg_min(ts, {COLDEST_FIRST}) AS min_ts, min(temperature) AS min_temperature
+    FROM labelled WHERE class = 'on_time' GROUP BY id, ws
+), fired AS (
+    SELECT w.id, w.ws, CASE WHEN a.toff IS NULL THEN 'end' ELSE 'watermark' END AS kind,
+        a.tp AS trigger_partition, a.toff AS trigger_offset, w.min_ts, w.min_temperature
+    FROM on_time_windows w ASOF LEFT JOIN advance a ON w.ws + 15000 - 1 + 2000 <= a.top
+), running AS (
+    SELECT id, ws, class, kafka_partition, kafka_offset,
+        arg_min(ts, {COLDEST_FIRST}) OVER (PARTITION BY id, ws ORDER BY {ARRIVAL}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_ts,
+        min(temperature) OVER (PARTITION BY id, ws ORDER BY {ARRIVAL}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+    FROM labelled WHERE class <> 'too_late'
+)
+SELECT id, make_timestamp(ws * 1000) AS window_start, kind, trigger_partition, trigger_offset, min_ts, min_temperature
+FROM fired
+UNION ALL
+SELECT id, make_timestamp(ws * 1000), 'late', kafka_partition, kafka_offset, min_ts, min_temperature
+FROM running WHERE class = 'late_update'
+"""
+
 PROCESSING_TIME_LATE_OUTPUT_SQL = FEED_READINGS_CTE + """
 SELECT id, ts, temperature FROM readings WHERE false
 """
@@ -460,6 +502,8 @@ def reference_sql() -> dict[str, str]:
         "processing_time_window_count": PROCESSING_TIME_WINDOW_COUNT_SQL,
         "event_window_count": EVENT_WINDOW_COUNT_SQL,
         "event_window_count_end_millis": EVENT_WINDOW_COUNT_END_MILLIS_SQL,
+        "window_user_function": EVENT_WINDOW_COUNT_END_MILLIS_SQL,
+        "window_reduce_stub": WINDOW_REDUCE_SQL,
         "event_window_mean": EVENT_WINDOW_MEAN_SQL,
         "sliding_window_stats": SLIDING_WINDOW_STATS_SQL,
         "window_sum_first_fields": WINDOW_SUM_FIRST_FIELDS_SQL,
@@ -470,6 +514,7 @@ def reference_sql() -> dict[str, str]:
         "late_readings_side_output": LATE_READINGS_SIDE_OUTPUT_SQL,
         "late_data_audit_per_sensor": LATE_DATA_AUDIT_PER_SENSOR_SQL,
         "window_min_reading": WINDOW_MIN_READING_SQL,
+        "window_firing_log": WINDOW_FIRING_LOG_SQL,
         "ascending_watermark_window_min": ASCENDING_WATERMARK_WINDOW_MIN_SQL,
         "processing_time_late_output": PROCESSING_TIME_LATE_OUTPUT_SQL,
     }
