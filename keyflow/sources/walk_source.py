@@ -1,0 +1,111 @@
+"""A user-defined data source: seeded random-walk readings as ``spark.read.format("random_walk")``.
+
+This is the partitioned Python data source form of the generator, for
+pipelines that read stand-in sensors like any other input. Every input
+partition covers a block of sensors and a block of ticks and draws its values
+with numpy, independently of all other partitions:
+
+* a sensor's start value and the total of its steps in each tick block are
+  drawn from generators seeded by ``(seed, sensor)`` and ``(seed, sensor,
+  block)``, so a partition finds its block's starting value by adding the
+  totals of the earlier blocks (one number per block, never the steps);
+* the steps inside a block are standard normals conditioned on their total:
+  ``z - mean(z) + total / m`` has exactly the conditional distribution of
+  ``m`` independent standard normals given their sum.
+
+The rows are the same for any number of executors and any grouping of
+sensors into partitions. The tick block size is part of the draw, so keep
+``ticks_per_partition`` fixed for reproducible output. The rows follow the same
+law as ``random_walk`` but are a different draw.
+
+Options: ``n_sensors`` (default 10), ``n_ticks`` (default 1000), ``seed``
+(default 42), ``start_ms`` (default 0), ``sensors_per_partition`` (default
+100) and ``ticks_per_partition`` (default 100000).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "id string, timestamp long, temperature double"
+
+
+class WalkBlock(InputPartition):
+    def __init__(self, first_sensor: int, last_sensor: int, first_tick: int, last_tick: int):
+        super().__init__((first_sensor, last_sensor, first_tick, last_tick))
+        self.first_sensor, self.last_sensor = first_sensor, last_sensor
+        self.first_tick, self.last_tick = first_tick, last_tick
+
+
+class RandomWalkReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.n_sensors = int(options.get("n_sensors", 10))
+        self.n_ticks = int(options.get("n_ticks", 1000))
+        self.seed = int(options.get("seed", 42))
+        self.start_ms = int(options.get("start_ms", 0))
+        self.sensors_per_partition = int(options.get("sensors_per_partition", 100))
+        self.ticks_per_partition = int(options.get("ticks_per_partition", 100_000))
+
+    def partitions(self) -> list[InputPartition]:
+        blocks = []
+        for s in range(1, self.n_sensors + 1, self.sensors_per_partition):
+            for t in range(0, self.n_ticks, self.ticks_per_partition):
+                blocks.append(
+                    WalkBlock(
+                        s,
+                        min(s + self.sensors_per_partition, self.n_sensors + 1),
+                        t,
+                        min(t + self.ticks_per_partition, self.n_ticks),
+                    )
+                )
+        return blocks
+
+    def read(self, partition: WalkBlock) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        block_len = self.ticks_per_partition
+        block = partition.first_tick // block_len
+        m = partition.last_tick - partition.first_tick
+        ticks = np.arange(partition.first_tick, partition.last_tick, dtype=np.int64)
+        timestamps = self.start_ms + 1000 * ticks
+        for k in range(partition.first_sensor, partition.last_sensor):
+            start = 60.0 + 20.0 * np.random.default_rng([self.seed, k]).standard_normal()
+            earlier = sum(
+                np.random.default_rng([self.seed, k, b, 0]).standard_normal() * np.sqrt(self._block_size(b))
+                for b in range(block)
+            )
+            total = np.random.default_rng([self.seed, k, block, 0]).standard_normal() * np.sqrt(m)
+            z = np.random.default_rng([self.seed, k, block, 1]).standard_normal(m)
+            steps = z - z.mean() + total / m
+            values = start + earlier + np.cumsum(steps)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f"sensor_{k}"] * m), pa.array(timestamps), pa.array(values)],
+                names=["id", "timestamp", "temperature"],
+            )
+
+    def _block_size(self, block: int) -> int:
+        first = block * self.ticks_per_partition
+        return min(first + self.ticks_per_partition, self.n_ticks) - first
+
+
+class RandomWalkSource(DataSource):
+    """``spark.read.format("random_walk").option("n_sensors", ...).load()``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "random_walk"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return RandomWalkReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``format("random_walk")`` available in this session."""
+    spark.dataSource.register(RandomWalkSource)
