@@ -471,6 +471,7 @@ def reference_sql() -> dict[str, str]:
         "word_count_batch": WORD_COUNT_BATCH_SQL,
         "word_count_stream_totals": WORD_COUNT_BATCH_SQL,
         "word_running_count_stream": WORD_RUNNING_COUNT_SQL,
+        "word_running_count": WORD_RUNNING_COUNT_SQL,
         "line_tokens": LINE_TOKENS_SQL,
         "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
         "line_length_map": LINE_LENGTH_MAP_SQL,

@@ -63,8 +63,10 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
 def _key_value(v):
     if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
         return ""
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        v = int(v)
     if isinstance(v, float):
-        return f"f{v:.6g}"
+        return f"f{v:.9g}"
     if isinstance(v, int):
         return f"i{v:+021d}"
     return f"s{v}"
