@@ -101,3 +101,21 @@ def test_landing_folder_reads_real_files(spark, tmp_path):
     ]
     readings = parsing.line_readings(lines)
     assert readings.count() == 3
+
+
+def test_parse_stream_resumes_into_readings_and_quarantine(spark, tmp_path):
+    feed, folder, second = _feed_in_two_parts(spark, tmp_path)
+    bad = spark.createDataFrame(
+        [(1, 1, feed.first()["broker_ts"], None, "s,x,1")], feed.schema
+    )
+    _write_feed(bad, f"{folder}/sensor_feed_bad.parquet")
+    base = str(tmp_path / "parse")
+    streams.feed_parse_stream(spark, folder, base)
+    _write_feed(second, f"{folder}/sensor_feed_2.parquet")
+    streams.feed_parse_stream(spark, folder, base)
+    readings = spark.read.parquet(f"{base}/readings")
+    rejects = spark.read.parquet(f"{base}/rejects")
+    assert readings.select("kafka_partition", "kafka_offset").distinct().count() == 25
+    assert readings.count() == 25
+    assert [r["reason"] for r in rejects.collect()] == ["timestamp"]
+    assert readings.where(F.col("event_date") != F.to_date("event_time")).count() == 0
