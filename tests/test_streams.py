@@ -119,3 +119,18 @@ def test_parse_stream_resumes_into_readings_and_quarantine(spark, tmp_path):
     assert readings.count() == 25
     assert [r["reason"] for r in rejects.collect()] == ["timestamp"]
     assert readings.where(F.col("event_date") != F.to_date("event_time")).count() == 0
+
+
+def test_labelled_text_stream_resumes(spark, tmp_path):
+    from keyflow.sinks.text import write_text_stream
+    from keyflow.sources.landing import read_text_folder
+
+    texts = tmp_path / "texts"
+    texts.mkdir()
+    (texts / "a.txt").write_text("hello world\n\nbye\n")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    write_text_stream(read_text_folder(spark, str(texts), streaming=True), out, ckpt).awaitTermination()
+    (texts / "b.txt").write_text("again\n")
+    write_text_stream(read_text_folder(spark, str(texts), streaming=True), out, ckpt).awaitTermination()
+    got = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert got == ["out> ", "out> again", "out> bye", "out> hello world"]
