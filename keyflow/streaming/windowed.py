@@ -111,3 +111,33 @@ def window_min_with_late_output(
         "kafka_offset",
         "output",
     )
+
+
+def window_min_native(
+    readings: DataFrame, size_seconds: int = 15, delay_ms: int = 2000, lateness_ms: int = 60_000
+) -> DataFrame:
+    """The window minimum as Spark's own windowed streaming aggregation, for update-mode sinks.
+
+    The watermark trails the largest event time by the delay plus the allowed
+    lateness, so a window keeps updating until its lateness has passed, and
+    state for older windows is dropped. Readings behind the watermark are
+    dropped rather than routed to a side output; use
+    ``window_min_with_late_output`` when late readings must be kept.
+    """
+    from keyflow.functions.order import coldest_first_key
+
+    coldest = F.min(coldest_first_key("ts", "kafka_partition", "kafka_offset")).alias("m")
+    return (
+        readings.withWatermark("event_time", f"{delay_ms + lateness_ms} milliseconds")
+        .groupBy("id", F.window("event_time", f"{size_seconds} seconds").alias("w"))
+        .agg(coldest)
+        .select(
+            "id",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            F.col("m.ts").alias("ts"),
+            F.col("m.k_temp").alias("temperature"),
+            F.col("m.kafka_partition").alias("kafka_partition"),
+            F.col("m.kafka_offset").alias("kafka_offset"),
+        )
+    )

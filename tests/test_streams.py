@@ -134,3 +134,30 @@ def test_labelled_text_stream_resumes(spark, tmp_path):
     write_text_stream(read_text_folder(spark, str(texts), streaming=True), out, ckpt).awaitTermination()
     got = sorted(r["value"] for r in spark.read.text(out).collect())
     assert got == ["out> ", "out> again", "out> bye", "out> hello world"]
+
+
+def test_native_window_minimum_stream_in_update_mode(spark, tmp_path):
+    from keyflow.operators import lateness
+    from keyflow.streaming.windowed import window_min_native
+
+    feed, folder, second = _feed_in_two_parts(spark, tmp_path)
+    _write_feed(second, f"{folder}/sensor_feed_2.parquet")
+    readings = parsing.feed_readings(streams._feed_stream(spark, folder), dedup=False)
+    seen = {}
+
+    def keep_latest(batch, batch_id):
+        for r in batch.collect():
+            seen[(r["id"], r["window_start"])] = r["kafka_offset"]
+
+    query = (
+        window_min_native(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", str(tmp_path / "native"))
+        .foreachBatch(keep_latest)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    batch = lateness.window_minimum(lateness.classify(parsing.feed_readings(feed), lateness_ms=10**12))
+    expected = {(r["id"], r["window_start"]): r["kafka_offset"] for r in batch.collect()}
+    assert seen == expected
