@@ -1,8 +1,8 @@
 """Parsing messages and landed lines into typed readings, with a quarantine.
 
-One projection parses every row; valid rows and rejects are two filters of
-it, so the two outputs partition the input exactly (no row in both, none in
-neither). ``event_time`` is ``ts`` seconds after the epoch; a ``ts`` too large
+One projection parses every row; valid rows and rejects are the rows of it
+whose ``reason`` is null or not (selected by ``rows_where``), so the two
+outputs partition the input exactly (no row in both, none in neither). ``event_time`` is ``ts`` seconds after the epoch; a ``ts`` too large
 for a timestamp gives a null ``event_time`` rather than failing the job.
 """
 
