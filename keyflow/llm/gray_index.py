@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-FANOUT = 8
+FANOUT = 4
 #: Pairs of a query and a node held at once, which bounds the memory of a search.
 FRONTIER = 1 << 21
 

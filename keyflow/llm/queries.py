@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import exact_dedup, quality_rules, sharding
+from keyflow.llm import exact_dedup, near_dedup, quality_rules, sharding
 from keyflow.session import materialize
 from keyflow.sources.tables import read_table
 
@@ -22,6 +22,13 @@ def label_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.label_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    labels = near_dedup.label_near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, distance=2)
+    code = F.lpad(F.lower(F.hex("code")), 16, "0")
+    return labels.select("doc_id", code.alias("fingerprint"), "component_id")
+
+
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and place, with near-equal bytes per shard."""
     records = materialize(sharding.slotted_records(read_table(spark, data_dir, "documents")))
