@@ -13,9 +13,8 @@
 4. *Decoding.* Ids come with the byte offset of each token in the text, which
    says where the token's bytes go.
 
-The slices are those of this pattern, in which ``s`` is white space::
-
-    's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
+The slices are those of ``SPLIT_PATTERN``, which other encoders for the same
+vocabulary take; the tests compare with one.
 
 Defined cases: a null or empty text has no ids; null ids and repeated rows pass
 through.
@@ -25,17 +24,22 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import DataFrame
+
+from keyflow.llm.texts import id_and_text
+
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Character classes, then the classes that depend on what follows.
 LETTER, NUMBER, OTHER, APOSTROPHE, SPACE, WHITE, END = range(7)
 SHORT_CONTRACTION, LONG_CONTRACTION, INNER_WHITE = range(7, 10)
 N_CLASSES = 10
-WHITE_SPACE = "\t\n\v\f\r\x20\x85\xa0                　"
 END_POINT = 0x110000
 
 #: States: what the slice that holds the last character can still take.
@@ -45,6 +49,8 @@ N_STATES = 8
 #: Code points worked on at once, which bounds the memory beside the texts.
 BLOCK_CHARS = 1 << 20
 SCAN_ROWS = 4096
+#: Documents in one batch of results.
+ROWS_OUT = 1000
 #: Longer slices merge with a heap, which takes n log n steps instead of n * n.
 LONG_SLICE = 256
 MAX_CACHED = 600_000
@@ -96,12 +102,25 @@ def build_automaton() -> Automaton:
 
 
 def class_table() -> np.ndarray:
-    """The class of every code point, and of the end mark behind each text."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(END_POINT)), np.uint8, END_POINT)
-    table[[ord(c) for c in WHITE_SPACE]] = WHITE
-    table[ord(" ")], table[ord("'")] = SPACE, APOSTROPHE
-    return np.append(table, np.uint8(END))
+    """The class of every code point, and of the end mark behind each text.
+
+    The Unicode data is that of the installed tiktoken, so that new characters
+    fall into the same classes there and here.
+    """
+    every = "".join(chr(c) for c in range(END_POINT) if not 0xD800 <= c < 0xE000)
+    bytes_only = {bytes([b]): b for b in range(256)}
+    table = np.full(END_POINT + 1, OTHER, np.uint8)
+    for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        found = tiktoken.Encoding("members", pat_str=members, mergeable_ranks=bytes_only, special_tokens={})
+        table[[ord(c) for c in found.decode(found.encode_ordinary(every))]] = kind
+    table[[ord(" "), ord("'"), END_POINT]] = SPACE, APOSTROPHE, END
+    return table
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Reads a rank file: a token in base 64 and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class Encoded(NamedTuple):
@@ -125,15 +144,10 @@ class ByteBpe:
         }
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
+        self.whole = {t: np.uint32(r).tobytes() for t, r in ranks.items()}
         self.classes = class_table()
         self.automaton = build_automaton()
-        self.cache: dict[bytes, bytes] = {}
-
-    @classmethod
-    def from_file(cls, path: str) -> ByteBpe:
-        """Reads a rank file: a token in base 64 and its rank on each line."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        self.cache = dict(self.whole)
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[Encoded]:
         """Ids and offsets of each UTF-8 text, in order."""
@@ -152,7 +166,7 @@ class ByteBpe:
     def _encode_block(self, texts: Sequence[bytes]) -> Iterator[Encoded]:
         slices, ends = self._slices(texts)
         if len(self.cache) > MAX_CACHED:
-            self.cache.clear()
+            self.cache = dict(self.whole)
         self._merge_new(set(slices).difference(self.cache))
         ids_of = self.cache.__getitem__
         begin = 0
@@ -293,3 +307,19 @@ class ByteBpe:
         pair = left << 32 | right
         at = min(int(np.searchsorted(self.pairs, pair)), len(self.pairs) - 1)
         return int(self.merged[at]) if self.pairs[at] == pair else NO_MERGE
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, ids, decoded``: the ids as little-endian 32-bit integers, and the text decoded from them."""
+    bpe = ByteBpe(ranks)
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(at, ROWS_OUT)
+                results = list(bpe.encode(part.column("text").cast(pa.binary()).to_pylist()))
+                ids = pa.array([x.ids.astype("<u4").tobytes() for x in results], pa.binary())
+                decoded = pa.array([bpe.decode(x) for x in results], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+
+    return id_and_text(docs, id_col, text_col).mapInArrow(encoded, "doc_id long, ids binary, decoded binary")

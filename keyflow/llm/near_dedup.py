@@ -40,8 +40,10 @@ from keyflow.session import materialize
 
 SEED = 42
 #: Fingerprints in one range of the index, about, until there are ``MAX_RANGES``.
-RANGE_SIZE = 1 << 16
+RANGE_SIZE = 1 << 18
 MAX_RANGES = 4096
+#: Groups that share the queries of a range, at least, so that few ranges still use many cores.
+MIN_GROUPS = 4
 TO_LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 #: Shingle hashes whose bits are counted at once.
 BLOCK = 1 << 16
@@ -118,7 +120,7 @@ def near_links(codes: DataFrame, distance: int) -> DataFrame:
     low, high = (top[c].to_numpy(np.int64).view(np.uint64) for c in ("low", "high"))
     ranges, mask = top["range"].to_numpy(np.int64), ~(low ^ high)
     reached = 1 + sum(math.comb(math.ceil(math.log2(max(2, n_ranges))), k) for k in range(1, distance + 1))
-    n_groups = min(reached, n_ranges)  # so a group has about as many queries as index entries
+    n_groups = max(MIN_GROUPS, min(reached, n_ranges))  # so a group has no more queries than index entries, about
     step = max(1, (1 << 20) // max(1, len(ranges)))
 
     def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import exact_dedup, near_dedup, quality_rules, sharding
+from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, quality_rules, sharding
 from keyflow.session import materialize
 from keyflow.sources.tables import read_table
 
 N_SHARDS = 40
+SEQUENCE_LENGTH = 2048
+
+
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """The ranks of the byte-level vocabulary in ``folder``, by default that named by TOKENIZER_DIR."""
+    return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +25,22 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
 
 
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    return byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary()).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in sequences of at most 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary(), SEQUENCE_LENGTH)
+    return packing.pack(pieces, SEQUENCE_LENGTH)
+
+
 def label_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document of the same text stays."""
     return exact_dedup.label_duplicates(read_table(spark, data_dir, "documents"))
