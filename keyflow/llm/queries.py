@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, quality_rules, sharding
+from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
+from keyflow.llm.texts import id_and_text
 from keyflow.session import materialize
 from keyflow.sources.tables import read_table
 
 N_SHARDS = 40
 SEQUENCE_LENGTH = 2048
+#: The score from which a document counts as good.
+GOOD = 0.3
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:
@@ -41,6 +44,34 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_LENGTH)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_spans(read_table(spark, data_dir, "documents"))
+
+    def count_of(kind: str) -> Column:
+        number = personal_data.KINDS.index(kind)
+        return F.size(F.filter("seeds", lambda s: s["kind_no"] == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, personal_data.KINDS),
+        F.sha2(personal_data.span_list(F.col("seeds")), 256).alias("base_sha256"),
+        personal_data.span_list(F.array_sort(F.concat("seeds", "learned"))).alias("spans"),
+        F.size("learned").cast("long").alias("n_learned"),
+    )
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.train(id_and_text(documents), labels)
+    return quality_classifier.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
 def label_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document of the same text stays."""
     return exact_dedup.label_duplicates(read_table(spark, data_dir, "documents"))
