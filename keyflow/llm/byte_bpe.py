@@ -123,6 +123,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def tiktoken_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """A ready-made encoder that gives the same ids, for jobs that need nothing else."""
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoded(NamedTuple):
     ids: np.ndarray
     offsets: np.ndarray  # where each token begins in the UTF-8 text, and the text's length

@@ -199,3 +199,16 @@ def label_near_duplicates(
     rooted = by_code.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return coded.join(rooted.select("code", "root").join(named, "root"), "code").select("doc_id", "code", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one document of each component: that with the smallest id.
+
+    Only the ids that go are joined, and they are few beside the texts. Rows
+    with null ids stay, since nothing tells them apart.
+    """
+    labels = label_near_duplicates(docs, shingle, distance, id_col, text_col)
+    gone = materialize(labels.filter("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct())
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)

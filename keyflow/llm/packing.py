@@ -27,11 +27,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.byte_bpe import SPLIT_PATTERN
+from keyflow.llm.byte_bpe import tiktoken_encoding
 from keyflow.llm.texts import id_and_text
 from keyflow.session import materialize
 
@@ -52,7 +51,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = tiktoken_encoding(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -1,7 +1,8 @@
 """A quality classifier on supervised subword embeddings.
 
-A text is the average of learned vectors, one for each of its words and of the
-character n-grams inside them, all hashed into ``BUCKETS`` buckets. A softmax
+A text is the average of learned vectors, one for each of its words, its pairs
+of words and the character n-grams inside words, all hashed into ``BUCKETS``
+buckets. A softmax
 over the average gives the class probabilities. Vectors and output weights are
 trained together by stochastic gradient descent.
 
@@ -45,7 +46,7 @@ PLACES = np.random.default_rng(7).integers(0, 1 << 31, 64).astype(np.uint32) * n
 def feature_blocks(texts: list[bytes]) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
     """The buckets of all words and n-grams, in blocks of texts.
 
-    A block is its number of texts and, for words and each n-gram length, the
+    A block is its number of texts and, for each sort of feature, the
     buckets and the text of the block that each belongs to.
     """
     start, size = 0, 0
@@ -71,7 +72,10 @@ def _features(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     if len(begins):
         place = np.arange(len(data)) - np.repeat(np.append(0, begins), np.diff(np.concatenate([[0], begins, [len(data)]])))
         weighted = np.where(white, np.uint32(0), values * PLACES[place % len(PLACES)])
-        add(np.add.reduceat(weighted, begins), begins, 1)
+        words = np.add.reduceat(weighted, begins, dtype=np.uint32)
+        add(words, begins, 1)
+        follows = np.flatnonzero(owner[begins[1:]] == owner[begins[:-1]]) + 1
+        add(words[follows] - words[follows - 1], begins[follows], 2)  # a word said again always has the same hash
     whites = np.cumsum(np.append(0, white))
     for n in NGRAMS:
         if len(data) < n:
