@@ -49,23 +49,21 @@ def slot_sizes(records: DataFrame, n_slots: int = N_SLOTS) -> list[tuple[int, in
 def edit_map(shard_of: list[int | None], slot_bytes: list[int], n_shards: int) -> list[int]:
     """A slot-to-shard map with near-equal bytes that moves few slots of the given one.
 
-    Every shard keeps its largest slots up to the even share and gives the
+    Every shard keeps slots, in slot order, up to the even share and gives the
     rest away; slots without a shard are given away too. What was given away
     goes, largest first, to the emptiest shard.
     """
     share = sum(slot_bytes) / n_shards
     load, new = [0] * n_shards, list(shard_of)
-    by_size = sorted(range(len(new)), key=lambda s: (-slot_bytes[s], s))
     moving = []
-    for slot in by_size:
-        shard = new[slot]
+    for slot, shard in enumerate(shard_of):
         if shard is not None and shard < n_shards and load[shard] + slot_bytes[slot] <= share:
             load[shard] += slot_bytes[slot]
         else:
             moving.append(slot)
     emptiest = [(size, shard) for shard, size in enumerate(load)]
     heapq.heapify(emptiest)
-    for slot in moving:
+    for slot in sorted(moving, key=lambda s: (-slot_bytes[s], s)):
         size, shard = heapq.heappop(emptiest)
         new[slot] = shard
         heapq.heappush(emptiest, (size + slot_bytes[slot], shard))
