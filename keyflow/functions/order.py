@@ -45,6 +45,21 @@ def coldest_first_key(*payload: str) -> Column:
     )
 
 
+#: The largest number of seconds from 1970 that a timestamp can hold, either way.
+MAX_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def epoch_day(seconds: Column) -> Column:
-    """UTC calendar date of an epoch-seconds value, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    """UTC calendar date of an epoch-seconds value, whatever the session zone; null beyond the range of timestamps."""
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), day)
+
+
+def time_of_seconds(seconds: Column) -> Column:
+    """Timestamp of an epoch-seconds value; null beyond the range of timestamps."""
+    return F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), F.timestamp_seconds(seconds))
+
+
+def time_of_millis(millis: Column) -> Column:
+    """Timestamp of an epoch-milliseconds value; null beyond the range of timestamps."""
+    return F.when(millis.between(-1000 * MAX_SECONDS, 1000 * MAX_SECONDS), F.timestamp_millis(millis))

@@ -157,10 +157,11 @@ def window_apply(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = readings.select(
         "id",
-        (F.floor(F.col("ts") * F.lit(1000) / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)).alias("window_start_ms"),
+        (F.floor(F.try_multiply(F.col("ts"), F.lit(1000)) / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)).alias("window_start_ms"),
         *columns,
     )
     order = ["id", "window_start_ms", "broker_ts", "kafka_partition", "kafka_offset"]
+    keyed = keyed.where("window_start_ms IS NOT NULL")  # null: the time in milliseconds is no 64-bit number
     ordered = keyed.repartition(n, "id", "window_start_ms").sortWithinPartitions(*order)
 
     def windows_of(batch: pd.DataFrame, bounds: np.ndarray, out: list) -> None:

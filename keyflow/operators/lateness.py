@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.order import ARRIVAL_COLS, arrival_key, coldest_first_key
+from keyflow.functions.order import ARRIVAL_COLS, arrival_key, coldest_first_key, time_of_millis
 from keyflow.operators.scan import running_aggregates, time_chunk
 
 ON_TIME = "on_time"
@@ -99,7 +99,7 @@ def lateness_classes(classified: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "id",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
+        time_of_millis(F.col("window_start_ms")).alias("window_start"),
         "watermark_ms",
         "class",
     )
@@ -134,8 +134,8 @@ def window_minimum(classified: DataFrame, size_seconds: int = DEFAULT_SIZE_SECON
         .agg(F.min(coldest_first_key("ts", "kafka_partition", "kafka_offset")).alias("m"))
         .select(
             "id",
-            F.timestamp_millis("window_start_ms").alias("window_start"),
-            F.timestamp_millis(F.col("window_start_ms") + F.lit(size_seconds * 1000)).alias("window_end"),
+            time_of_millis(F.col("window_start_ms")).alias("window_start"),
+            time_of_millis(F.col("window_start_ms") + F.lit(size_seconds * 1000)).alias("window_end"),
             *_coldest(),
         )
     )
@@ -234,7 +234,7 @@ def firing_log(
     )
     return fired.unionByName(late).select(
         "id",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
+        time_of_millis(F.col("window_start_ms")).alias("window_start"),
         "kind",
         "trigger_partition",
         "trigger_offset",

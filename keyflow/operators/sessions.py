@@ -18,12 +18,19 @@ and maximum temperature (NaN above every number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.order import time_of_seconds
+
 DEFAULT_BUCKET_SECONDS = 300
 
 
+def _far_apart(earlier: Column, later: Column, gap_seconds: int) -> Column:
+    """Whether a session ends between two times; so it does where there is no earlier one or the gap overflows."""
+    return F.coalesce(F.try_subtract(later, earlier) > F.lit(gap_seconds), F.lit(True))
+
+
 def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """``id, session_start, session_end, count, min_temperature, max_temperature``."""
     r = readings.select("id", "ts", "temperature").withColumn(
@@ -31,9 +38,7 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
     )
     in_bucket = Window.partitionBy("id", "_bucket").orderBy("ts")
     prev_ts = F.lag("ts").over(in_bucket)
-    starts = r.withColumn(
-        "_new", F.when(prev_ts.isNull() | (F.col("ts") - prev_ts > F.lit(gap_seconds)), 1).otherwise(0)
-    )
+    starts = r.withColumn("_new", _far_apart(prev_ts, F.col("ts"), gap_seconds).cast("int"))
     local_id = F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     local = (
         starts.withColumn("_local", local_id)
@@ -54,9 +59,7 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
     edges = local.where(F.col("_edge"))
     per_id = Window.partitionBy("id").orderBy("first_ts", "_bucket", "_local")
     prev_last = F.lag("last_ts").over(per_id)
-    merged_id = F.sum(
-        F.when(prev_last.isNull() | (F.col("first_ts") - prev_last > F.lit(gap_seconds)), 1).otherwise(0)
-    ).over(per_id.rowsBetween(Window.unboundedPreceding, 0))
+    merged_id = F.sum(_far_apart(prev_last, F.col("first_ts"), gap_seconds).cast("int")).over(per_id.rowsBetween(Window.unboundedPreceding, 0))
     merged = (
         edges.withColumn("_merged", merged_id)
         .groupBy("id", "_merged")
@@ -72,8 +75,8 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
     sessions = interior.unionByName(merged)
     return sessions.select(
         "id",
-        F.timestamp_seconds("first_ts").alias("session_start"),
-        F.timestamp_seconds(F.col("last_ts") + F.lit(gap_seconds)).alias("session_end"),
+        time_of_seconds(F.col("first_ts")).alias("session_start"),
+        time_of_seconds(F.try_add("last_ts", F.lit(gap_seconds))).alias("session_end"),
         F.col("count").cast("bigint").alias("count"),
         "min_temperature",
         "max_temperature",

@@ -4,10 +4,8 @@ from keyflow.sources.feed import feed_messages, read_kafka_topic
 from keyflow.sources.generator import random_walk, random_walk_stream
 from keyflow.sources.landing import landed_lines, read_landing_folder, read_socket_lines, read_text_folder
 from keyflow.sources.tables import read_table, table_path, table_stream
-from keyflow.sources.walk_source import RandomWalkSource
 
 __all__ = [
-    "RandomWalkSource",
     "feed_messages",
     "landed_lines",
     "random_walk",

@@ -5,9 +5,10 @@ partition, offset and broker time. In batch the copies are removed with a
 ``distinct`` over the columns a job needs: a code-generated hash aggregate
 with partial aggregation before the shuffle (``dropDuplicates`` on a subset
 would keep ``first`` values of string columns, which plans as a sort-based
-aggregate). On a stream the same de-duplication keeps its state only for
-``dedup_delay`` of broker time: a copy is either still in state or already
-behind the watermark, and in both cases it is dropped.
+aggregate). A stream remembers the partition and offset of every message, with
+no time limit: a partition may lag by any time, and a limit could not tell its
+messages from late copies. That is two numbers per message in the state store;
+a source that never redelivers needs no de-duplication.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ FEED_COLUMNS = ("kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payl
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
 
-def feed_messages(feed: DataFrame, dedup_delay: str = "1 hour", columns=FEED_COLUMNS) -> DataFrame:
+def feed_messages(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     """Each message once, with ``columns``; works on batch and streaming frames."""
     feed = feed.select(*columns)
     if feed.isStreaming:
-        return feed.withWatermark("broker_ts", dedup_delay).dropDuplicates([*MESSAGE_KEY, "broker_ts"])
+        return feed.dropDuplicates(MESSAGE_KEY)
     return feed.distinct()
 
 

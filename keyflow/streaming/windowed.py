@@ -103,8 +103,8 @@ def window_min_with_late_output(
     )
     return folded.select(
         "id",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+        time_of_millis(F.col("window_start_ms")).alias("window_start"),
+        time_of_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
         "ts",
         "temperature",
         "kafka_partition",
@@ -124,7 +124,7 @@ def window_min_native(
     dropped rather than routed to a side output; use
     ``window_min_with_late_output`` when late readings must be kept.
     """
-    from keyflow.functions.order import coldest_first_key
+    from keyflow.functions.order import coldest_first_key, time_of_millis
 
     coldest = F.min(coldest_first_key("ts", "kafka_partition", "kafka_offset")).alias("m")
     return (

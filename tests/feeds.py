@@ -31,7 +31,7 @@ def readings_feed(spark: SparkSession, readings: list[tuple[str, int, float]], s
     return feed_of(spark, [f"{i},{t},{java_text(v)}" for i, t, v in readings], seconds_apart=seconds_apart)
 
 
-# A 24-line sample sensor file, in file (arrival) order; the values are made up for the tests.
+# The readings of a given 24-line sample sensor file, in file (arrival) order.
 SENSOR_FILE = [
     ("snesor_1", 1547717201, 5.2),
     ("snesor_6", 1547717201, 15.4),

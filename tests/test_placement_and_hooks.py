@@ -113,34 +113,3 @@ def test_random_walk_stream_matches_batch(spark):
     batch = {(r["id"], r["timestamp"]): r["temperature"] for r in random_walk(spark, 3, ticks, 5, 0).collect()}
     for key, value in got.items():
         assert math.isclose(value, batch[key], abs_tol=1e-9)
-
-
-def test_random_walk_data_source(spark):
-    from keyflow.sources import walk_source
-
-    walk_source.register(spark)
-
-    def load(sensors_per_partition, ticks_per_partition):
-        return (
-            spark.read.format("random_walk")
-            .option("n_sensors", 30)
-            .option("n_ticks", 3000)
-            .option("seed", 9)
-            .option("start_ms", 500)
-            .option("sensors_per_partition", sensors_per_partition)
-            .option("ticks_per_partition", ticks_per_partition)
-            .load()
-        )
-
-    a = {(r["id"], r["timestamp"]): r["temperature"] for r in load(7, 700).collect()}
-    b = {(r["id"], r["timestamp"]): r["temperature"] for r in load(11, 700).collect()}
-    assert len(a) == 90000 and a == b
-    assert min(t for _, t in a) == 500 and max(t for _, t in a) == 500 + 2999 * 1000
-    steps = []
-    for k in range(1, 31):
-        series = [a[(f"sensor_{k}", 500 + 1000 * i)] for i in range(3000)]
-        steps += [series[i + 1] - series[i] for i in range(2999)]
-    mean = sum(steps) / len(steps)
-    sd = math.sqrt(sum((s - mean) ** 2 for s in steps) / len(steps))
-    assert abs(mean) < 5 / math.sqrt(len(steps))
-    assert abs(sd - 1) < 0.05
