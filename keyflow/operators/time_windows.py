@@ -13,6 +13,9 @@ so ties go to the earliest arrival and NaN sorts above every number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,3 +148,34 @@ def processing_time_late_output(
     window_end_us = (F.floor(clock_us / F.lit(size_us)) + 1) * F.lit(size_us)
     late = clock_us >= window_end_us + F.lit(lateness_seconds * 1_000_000)
     return readings.where(late).select("id", "ts", "temperature")
+
+
+class Aggregate(NamedTuple):
+    """A user's own aggregate in column functions that can be merged in any order.
+
+    ``add`` takes an accumulator and a reading, ``merge`` two accumulators; both
+    return an accumulator of the type of ``empty``.
+    """
+
+    empty: Column
+    add: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+    result: Callable[[Column], Column]
+
+
+def window_aggregates(readings: DataFrame, aggregate: Aggregate, name: str, size_seconds: int = 15) -> DataFrame:
+    """``id, window_start, <name>``: the aggregate of every sensor's readings in each tumbling window.
+
+    Readings are added up per second of arrival and offset bucket first, so a
+    busy window never meets in one task whole; only its accumulators do.
+    """
+    part = F.struct(F.unix_seconds("broker_ts"), F.pmod("kafka_offset", F.lit(64)))
+    reading = F.struct("ts", "temperature", "broker_ts", "kafka_partition", "kafka_offset")
+    parts = (
+        readings.groupBy("id", _window("event_time", size_seconds).alias("w"), part.alias("part"))
+        .agg(F.collect_list(reading).alias("readings"))
+        .select("id", "w", F.aggregate("readings", aggregate.empty, aggregate.add).alias("sum"))
+    )
+    merged = parts.groupBy("id", "w").agg(F.collect_list("sum").alias("sums"))
+    total = F.aggregate("sums", aggregate.empty, aggregate.merge, aggregate.result)
+    return merged.select("id", F.col("w.start").alias("window_start"), total.alias(name))

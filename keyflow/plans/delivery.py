@@ -77,3 +77,9 @@ def generator_jdbc_upsert(
     walk = random_walk_readings(spark, data_dir, n_sensors, n_ticks, seed, start_ms)
     last = walk.groupBy("id").agg(F.max_by("temperature", "timestamp").alias("temperature"))
     return relational.upserted_table(inputs.sensor_temp(spark, data_dir), last)
+
+
+def sensor_temp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the relational table holds each sensor's latest temperature."""
+    latest = latest_per_sensor(inputs.readings(spark, data_dir))
+    return relational.audit_table(inputs.sensor_temp(spark, data_dir), latest)

@@ -458,6 +458,28 @@ SELECT id, ts, temperature FROM readings WHERE false
 """
 
 
+SENSOR_TEMP_AUDIT_SQL = (
+    FEED_READINGS_CTE
+    + """, latest AS (
+    SELECT id, arg_max(temperature, (a_us, kafka_partition, kafka_offset)) AS t FROM readings GROUP BY id
+), ids AS (SELECT id FROM latest UNION SELECT id FROM sensor_temp)
+SELECT ids.id, count(s.id) AS table_rows, any_value(l.t) AS latest_temperature,
+    CASE WHEN count(s.id) = 0 THEN 'missing'
+         WHEN count(l.id) = 0 THEN 'unreported'
+         WHEN bool_and(coalesce(s.temp = l.t, false)) THEN 'current'
+         ELSE 'stale' END AS status
+FROM ids LEFT JOIN sensor_temp s ON s.id = ids.id LEFT JOIN latest l ON l.id = ids.id
+GROUP BY ids.id"""
+)
+
+WINDOW_HIGH_SHARE_SQL = (
+    FEED_READINGS_CTE
+    + """SELECT id, to_timestamp((ts // 15) * 15) AS window_start,
+    count(*) FILTER (temperature > 30 AND NOT isnan(temperature)) / count(*) AS high_share
+FROM readings GROUP BY id, ts // 15"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL computing the job's result."""
     return {
@@ -505,6 +527,8 @@ def reference_sql() -> dict[str, str]:
         "event_window_count_end_millis": EVENT_WINDOW_COUNT_END_MILLIS_SQL,
         "window_user_function": EVENT_WINDOW_COUNT_END_MILLIS_SQL,
         "window_reduce_stub": WINDOW_REDUCE_SQL,
+        "sensor_temp_audit": SENSOR_TEMP_AUDIT_SQL,
+        "window_user_aggregate": WINDOW_HIGH_SHARE_SQL,
         "event_window_mean": EVENT_WINDOW_MEAN_SQL,
         "sliding_window_stats": SLIDING_WINDOW_STATS_SQL,
         "window_sum_first_fields": WINDOW_SUM_FIRST_FIELDS_SQL,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.operators import hooks, lateness, sessions, time_windows
 from keyflow.plans import inputs
@@ -25,6 +26,30 @@ def event_window_mean(spark: SparkSession, data_dir: str, size_seconds: int = 15
     return time_windows.window_means(inputs.readings(spark, data_dir), size_seconds)
 
 
+def _share_of_high() -> time_windows.Aggregate:
+    def counts(high: Column, n: Column) -> Column:
+        return F.struct(high.cast("long").alias("high"), n.cast("long").alias("n"))
+
+    def is_high(reading: Column) -> Column:
+        return (reading["temperature"] > 30) & ~F.isnan(reading["temperature"])
+
+    return time_windows.Aggregate(
+        empty=counts(F.lit(0), F.lit(0)),
+        add=lambda a, reading: counts(a["high"] + is_high(reading).cast("int"), a["n"] + 1),
+        merge=lambda a, b: counts(a["high"] + b["high"], a["n"] + b["n"]),
+        result=lambda a: a["high"] / a["n"],
+    )
+
+
+def window_user_aggregate(
+    spark: SparkSession, data_dir: str, aggregate: time_windows.Aggregate | None = None, name: str = "high_share"
+) -> DataFrame:
+    """The caller's own aggregate per sensor and 15 s window; by default the share of readings above 30 degrees."""
+    return time_windows.window_aggregates(inputs.readings(spark, data_dir), aggregate or _share_of_high(), name).where(
+        "window_start IS NOT NULL"
+    )
+
+
 def sliding_window_stats(spark: SparkSession, data_dir: str, size_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
     """Count and mean per sensor in overlapping event-time windows."""
     return time_windows.sliding_window_stats(inputs.readings(spark, data_dir), size_seconds, slide_seconds)

@@ -32,6 +32,31 @@ def upserted_table(existing: DataFrame, latest: DataFrame, key: str = "id", valu
     return updated.unionByName(inserted)
 
 
+def audit_table(existing: DataFrame, latest: DataFrame) -> DataFrame:
+    """How the stored temperatures of each id (``id, temp``) compare with its latest reading (``id, temperature``).
+
+    An id is ``missing`` from the table, ``unreported`` by any reading,
+    ``current`` if all its rows hold the latest temperature, or ``stale``.
+    """
+    stored = existing.groupBy("id").agg(
+        F.count(F.lit(1)).alias("table_rows"),
+        (F.count("temp") == F.count(F.lit(1))).alias("filled"),
+        F.min("temp").alias("lowest"),
+        F.max("temp").alias("highest"),
+    )
+    reported = latest.select("id", F.col("temperature").alias("latest_temperature"), F.lit(True).alias("reported"))
+    latest_everywhere = F.col("filled") & (F.col("lowest") == F.col("latest_temperature")) & (F.col("highest") == F.col("latest_temperature"))
+    status = (
+        F.when(F.col("table_rows").isNull(), "missing")
+        .when(F.col("reported").isNull(), "unreported")
+        .when(latest_everywhere, "current")
+        .otherwise("stale")
+    )
+    return stored.join(reported, "id", "full").select(
+        "id", F.coalesce("table_rows", F.lit(0)).alias("table_rows"), "latest_temperature", status.alias("status")
+    )
+
+
 def merge_statements(table: str, staging: str, key: str = "id", value: str = "temp") -> list[str]:
     """Update-then-insert from a staging table, as two statements of one transaction."""
     return [
