@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
 from keyflow.llm.texts import id_and_text
-from keyflow.session import materialize
+from keyflow.session import job_folder, materialize
 from keyflow.sources.tables import read_table
 
 N_SHARDS = 40
@@ -85,10 +85,13 @@ def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and place, with near-equal bytes per shard."""
+    """Every document's shard and place, with near-equal bytes per shard, by the first version of a stored map."""
     records = materialize(sharding.slotted_records(read_table(spark, data_dir, "documents")))
     sizes = sharding.slot_sizes(records)
-    shard_of = sharding.edit_map([None] * len(sizes), [size for size, _ in sizes], N_SHARDS)
+    folder = job_folder(spark, "shard_map")
+    new_map = sharding.edit_map([None] * len(sizes), [size for size, _ in sizes], N_SHARDS)
+    sharding.save_map(spark, new_map, folder, version=1)
+    shard_of = sharding.load_map(spark, folder, version=1)
     return sharding.place_records(records, shard_of, sizes).select(
         "doc_id",
         "size",
