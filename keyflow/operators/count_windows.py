@@ -1,12 +1,11 @@
 """Count windows per sensor: windows of the last N readings instead of N seconds.
 
-Both forms start from the arrival rank ``n`` (``rolling.arrival_rank``), so
-every window becomes an ordinary group with a bounded number of rows:
+Both forms start from the arrival rank ``n`` (``rolling.arrival_rank``), so no
+task needs a whole sensor:
 
-* sliding ``(size, slide)``: reading ``n`` belongs to the windows that fire at
-  ``m = n .. n + size - 1`` with ``m`` a multiple of ``slide`` (``size / slide``
-  copies per reading, each a group key of at most ``size`` rows); a window
-  exists only if reading ``m`` exists, and holds ``min(m, size)`` readings;
+* sliding ``(size, slide)``: ranks are cut into blocks, and only the last
+  ``size - 1`` readings of a block are repeated in the next one. A row frame
+  then holds the last ``size`` readings at every reading;
 * tumbling ``size``: block ``(n - 1) div size + 1``, kept only when full.
 
 The mean adds temperatures left to right in arrival order (IEEE arithmetic,
@@ -15,36 +14,29 @@ so NaN and infinities propagate), as an incremental sum-and-count does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Readings of a sensor that one task orders at a time.
+BLOCK = 1 << 16
 
-def _ordered_mean(members: Column) -> Column:
-    ordered = F.array_sort(members)
-    total = F.aggregate(ordered, F.lit(0.0).cast("double"), lambda acc, x: acc + x["temperature"])
-    return total / F.size(ordered)
+
+def _mean(temperatures: Column) -> Column:
+    return F.aggregate(temperatures, F.lit(0.0), lambda total, x: total + x) / F.size(temperatures)
 
 
 def sliding_count_mean(ranked: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """``id, n, window_rows, mean_temperature`` at every ``slide``-th reading."""
-    n = F.col("n")
-    first_m = F.ceil(n / F.lit(slide)).cast("bigint") * F.lit(slide)
-    firing = F.sequence(first_m, n + F.lit(size - 1), F.lit(slide).cast("bigint"))
-    spread = ranked.select(
-        "id",
-        "n",
-        "temperature",
-        F.explode(F.when(first_m <= n + F.lit(size - 1), firing).otherwise(F.array().cast("array<bigint>"))).alias("m"),
-    )
-    grouped = spread.groupBy("id", "m").agg(
-        F.max((F.col("m") == F.col("n")).cast("int")).alias("has_own"),
-        F.collect_list(F.struct("n", "temperature")).alias("members"),
-    )
-    return grouped.where(F.col("has_own") == 1).select(
-        "id",
-        F.col("m").cast("bigint").alias("n"),
-        F.size("members").cast("int").alias("window_rows"),
-        _ordered_mean(F.col("members")).alias("mean_temperature"),
+    width = max(BLOCK, size)
+    own = F.floor((F.col("n") - 1) / width)
+    also_next = (F.col("n") - 1) % width > width - size
+    blocks = F.when(also_next, F.array(own, own + 1)).otherwise(F.array(own))
+    last = Window.partitionBy("id", "block").orderBy("n").rowsBetween(1 - size, 0)
+    return (
+        ranked.select("id", "n", "temperature", F.explode(blocks).alias("block"))
+        .withColumn("last", F.collect_list("temperature").over(last))
+        .where((F.col("block") == own) & (F.col("n") % slide == 0))
+        .select("id", "n", F.size("last").alias("window_rows"), _mean(F.col("last")).alias("mean_temperature"))
     )
 
 
@@ -52,6 +44,5 @@ def tumbling_count_mean(ranked: DataFrame, size: int = 5) -> DataFrame:
     """``id, block, mean_temperature`` for every complete block of ``size`` readings."""
     blocks = ranked.withColumn("block", ((F.col("n") - 1) / size).cast("bigint") + 1)
     grouped = blocks.groupBy("id", "block").agg(F.collect_list(F.struct("n", "temperature")).alias("members"))
-    return grouped.where(F.size("members") == size).select(
-        "id", "block", _ordered_mean(F.col("members")).alias("mean_temperature")
-    )
+    in_order = F.array_sort("members")["temperature"]
+    return grouped.where(F.size("members") == size).select("id", "block", _mean(in_order).alias("mean_temperature"))

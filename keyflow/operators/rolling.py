@@ -23,16 +23,24 @@ def _arrival_order():
     return [F.col(c) for c in ARRIVAL_COLS]
 
 
-def max_record_so_far(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """The whole hottest reading so far per sensor, earliest arrival on ties."""
-    out = running_aggregates(
+def with_hottest(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``best``: the hottest reading so far of the sensor, as its ``hottest_first_key``."""
+    return running_aggregates(
         readings,
         ["id"],
         _arrival_order(),
         time_chunk("broker_ts", chunk_seconds),
         {"best": ("max", hottest_first_key("ts"))},
     )
-    return out.select(
+
+
+def max_record_so_far(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """The whole hottest reading so far per sensor, earliest arrival on ties."""
+    return hottest_columns(with_hottest(readings, chunk_seconds))
+
+
+def hottest_columns(with_best: DataFrame) -> DataFrame:
+    return with_best.select(
         "kafka_partition",
         "kafka_offset",
         "id",
@@ -77,13 +85,16 @@ def arrival_rank(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
     )
 
 
-def latest_per_sensor(readings: DataFrame) -> DataFrame:
-    """The last-arriving reading of each sensor, whatever its timestamp.
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The last-arriving reading of each sensor, whatever its timestamp, with its place in arrival order.
 
-    A maximum of ``struct(arrival, payload)`` per id: a partial aggregate runs
-    before the shuffle, so a hot sensor costs one row per map task.
+    A maximum of a struct that begins with the arrival columns: a partial
+    aggregate runs before the shuffle, so a hot sensor costs one row per map task.
     """
-    last = F.max(F.struct(arrival_key().alias("a"), "ts", "temperature", "broker_ts")).alias("last")
-    return readings.groupBy("id").agg(last).select(
-        "id", F.col("last.ts").alias("ts"), F.col("last.temperature").alias("temperature"), F.col("last.broker_ts").alias("broker_ts")
-    )
+    last = F.max(F.struct(*ARRIVAL_COLS, "ts", "temperature")).alias("last")
+    return readings.groupBy("id").agg(last).select("id", "last.*")
+
+
+def latest_per_sensor(readings: DataFrame) -> DataFrame:
+    """``id, ts, temperature, broker_ts`` of the last-arriving reading of each sensor."""
+    return latest_readings(readings).select("id", "ts", "temperature", "broker_ts")

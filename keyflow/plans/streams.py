@@ -16,16 +16,14 @@ from keyflow.functions.order import epoch_day
 from keyflow.functions.text import java_split
 from keyflow.operators import parsing, routing, sessions
 from keyflow.operators.lateness import DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS, DEFAULT_SIZE_SECONDS
-from keyflow.operators.rolling import latest_per_sensor
 from keyflow.operators.words import line_tokens
 from keyflow.plans import inputs
-from keyflow.session import exists, job_folder
+from keyflow.session import job_folder
 from keyflow.sinks.relational import upserted_table
 from keyflow.sources.feed import feed_messages
 from keyflow.sources.landing import landed_lines
 from keyflow.sources.tables import table_stream
-from keyflow.streaming import state as keyed_state
-from keyflow.streaming import windowed
+from keyflow.streaming import carried, windowed
 from keyflow.streaming.runner import drain_each_batch, drain_to_files
 
 READING_COLS = ["kafka_partition", "kafka_offset", "id", "ts", "temperature"]
@@ -111,24 +109,20 @@ def word_running_count_stream(spark: SparkSession, data_dir: str, base: str | No
     """Per token occurrence of a line stream, the running count of its word."""
     base = base or job_folder(spark, "word_running_count_stream")
     tokens = line_tokens(table_stream(spark, data_dir, inputs.PROSE))
-    drain_to_files(keyed_state.running_word_count_stream(tokens), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return carried.drain_word_counts(tokens, base)
 
 
 def rolling_max_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per reading of the topic stream, the hottest reading of its sensor so far."""
     base = base or job_folder(spark, "rolling_max_stream")
-    out = keyed_state.rolling_max_stream(stream_readings(spark, data_dir))
-    drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return carried.drain_readings(stream_readings(spark, data_dir), carried.hottest_step, carried.HOTTEST, base)
 
 
 def count_window_mean_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2, base: str | None = None) -> DataFrame:
-    """Sliding count-window means of the topic stream, from per-sensor state."""
+    """Sliding count-window means of the topic stream, from each sensor's count and last readings."""
     base = base or job_folder(spark, "count_window_mean_stream")
-    out = keyed_state.count_window_mean_stream(stream_readings(spark, data_dir), size, slide)
-    drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    step = carried.count_window_step(size, slide)
+    return carried.drain_readings(stream_readings(spark, data_dir), step, carried.LAST_READINGS, base)
 
 
 def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float = 30.0, base: str | None = None) -> DataFrame:
@@ -161,16 +155,14 @@ def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float =
 def latest_temp_upsert_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge each micro-batch's latest temperature per sensor into the table, one version per batch.
 
-    Version ``b`` of the table is version ``b - 1`` with batch ``b`` merged in,
-    so replaying a batch rewrites the same version and changes nothing.
+    A version is the first table with the last arrival of every sensor so far
+    merged in, so replaying a batch rewrites the same version and changes nothing.
     """
     base = base or job_folder(spark, "latest_temp_upsert_stream")
-    if not exists(f"{base}/table/version=-1"):
-        inputs.sensor_temp(spark, data_dir).write.parquet(f"{base}/table/version=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(f"{base}/table/version={batch_id - 1}")
-        merged = upserted_table(previous, latest_per_sensor(batch))
+        latest = carried.merge_latest(batch, batch_id, f"{base}/latest")
+        merged = upserted_table(inputs.sensor_temp(spark, data_dir), latest)
         merged.write.mode("overwrite").parquet(f"{base}/table/version={batch_id}")
 
     drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")

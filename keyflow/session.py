@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,19 +66,6 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed by the OS."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 

@@ -19,17 +19,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.streaming.carried import merge_latest
+
 
 def upserted_table(existing: DataFrame, latest: DataFrame, key: str = "id", value: str = "temp") -> DataFrame:
     """The table after upserting ``latest`` (``id, temperature``) into ``existing`` (``id, temp``)."""
-    new = latest.select(F.col(key).alias("_k"), F.col("temperature").alias("_t"))
-    updated = existing.join(new, existing[key] == new["_k"], "left").select(
-        existing[key].alias(key),
-        F.when(F.col("_k").isNotNull(), F.col("_t")).otherwise(existing[value]).cast("double").alias(value),
-    )
-    present = existing.select(F.col(key).alias("_k")).distinct()
-    inserted = new.join(present, "_k", "left_anti").select(F.col("_k").alias(key), F.col("_t").cast("double").alias(value))
-    return updated.unionByName(inserted)
+    new = latest.select(key, F.struct("temperature").alias("_new"))
+    temperature = F.when(F.col("_new").isNotNull(), F.col("_new.temperature")).otherwise(F.col(value))
+    return existing.join(new, key, "full").select(key, temperature.cast("double").alias(value))
 
 
 def audit_table(existing: DataFrame, latest: DataFrame) -> DataFrame:
@@ -58,12 +55,16 @@ def audit_table(existing: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def merge_statements(table: str, staging: str, key: str = "id", value: str = "temp") -> list[str]:
-    """Update-then-insert from a staging table, as two statements of one transaction."""
+    """Update-then-insert from a staging table, as two statements of one transaction.
+
+    A task that is repeated after its commit stages its rows twice, so both
+    statements take one value per key.
+    """
     return [
-        f"UPDATE {table} SET {value} = (SELECT s.{value} FROM {staging} s WHERE s.{key} = {table}.{key}) "
+        f"UPDATE {table} SET {value} = (SELECT MAX(s.{value}) FROM {staging} s WHERE s.{key} = {table}.{key}) "
         f"WHERE {key} IN (SELECT {key} FROM {staging})",
-        f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, s.{value} FROM {staging} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})",
+        f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, MAX(s.{value}) FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key}) GROUP BY s.{key}",
     ]
 
 
@@ -146,21 +147,20 @@ def upsert_stream(
     connect: Callable[[], object],
     table: str,
     staging: str,
-    checkpoint: str,
+    base: str,
     available_now: bool = False,
 ):
-    """Merge each micro-batch's latest temperature per sensor into ``table``, one transaction per batch.
+    """Merge the latest temperature of every sensor into ``table`` after each micro-batch, in one transaction.
 
-    Within a batch the last arrival per id wins; batches merge in order, so
-    the last arrival wins across batches too. A replayed batch merges the same
-    values again and leaves the table unchanged.
+    The last arrival per id wins, within a batch and across batches. A replayed
+    batch merges the same values again and leaves the table unchanged. Progress
+    and the latest readings are kept under ``base``.
     """
-    from keyflow.operators.rolling import latest_per_sensor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(latest_per_sensor(batch), connect, table, staging)
+        merge_batch(merge_latest(batch, batch_id, f"{base}/latest"), connect, table, staging)
 
-    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = readings.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,8 +1,8 @@
 """Structured Streaming forms of the jobs.
 
-SQL window functions are not available on streams, so per-reading outputs
-(running maxima, count windows, running word counts, the random walk) are
-keyed state folds (``applyInPandasWithState``): each key's state holds what
-the fold needs and survives restarts in the checkpoint. Windowed aggregates
-use Spark's own windowed streaming aggregation with a watermark.
+Per-reading outputs (running maxima, count windows, running word counts) run
+the batch operators on every micro-batch and carry a few rows per key from one
+to the next (``carried``). The random walk and the window minimum with a late
+output are keyed state folds. Other windowed aggregates use Spark's own
+streaming aggregation with a watermark.
 """

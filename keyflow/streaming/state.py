@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,139 +24,6 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def running_hottest(temps: np.ndarray, prior: float | None) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the index of the hottest row so far (-1 for the prior best) and whether one exists.
-
-    Hotter means strictly greater, with NaN above every number, so ties and
-    later NaNs keep the earlier row.
-    """
-    n = len(temps)
-    idx = np.arange(n)
-    if prior is not None and np.isnan(prior):
-        return np.full(n, -1), np.ones(n, dtype=bool)
-    nan_at = np.flatnonzero(np.isnan(temps))
-    first_nan = nan_at[0] if len(nan_at) else n
-    head = temps[:first_nan]
-    start = -np.inf if prior is None else prior
-    before = np.maximum.accumulate(np.concatenate(([start], head)))[:-1]
-    is_new = head > before
-    if prior is None and len(head):
-        is_new[0] = True
-    best = np.maximum.accumulate(np.where(is_new, idx[:first_nan], -1)) if len(head) else np.array([], dtype=int)
-    best = np.concatenate((best, np.full(n - first_nan, first_nan)))
-    exists = (best >= 0) | (prior is not None)
-    return best, exists
-
-
-ROLLING_MAX_OUT = "kafka_partition int, kafka_offset bigint, id string, max_ts long, max_temperature double"
-ROLLING_MAX_STATE = "max_ts long, max_temperature double"
-
-
-def _rolling_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _rows(chunks, ARRIVAL)
-    if rows.empty:
-        return
-    prior_ts, prior_t = state.get if state.exists else (None, None)
-    ts = rows["ts"].to_numpy(dtype="int64")
-    temps = rows["temperature"].to_numpy(dtype="float64")
-    best, _ = running_hottest(temps, prior_t)
-    out_ts = np.where(best >= 0, ts[np.maximum(best, 0)], prior_ts if prior_ts is not None else 0)
-    out_t = np.where(best >= 0, temps[np.maximum(best, 0)], prior_t if prior_t is not None else 0.0)
-    state.update((int(out_ts[-1]), float(out_t[-1])))
-    yield pd.DataFrame(
-        {
-            "kafka_partition": rows["kafka_partition"].astype("int32"),
-            "kafka_offset": rows["kafka_offset"].astype("int64"),
-            "id": key[0],
-            "max_ts": pd.Series(out_ts, dtype="int64"),
-            "max_temperature": pd.Series(out_t, dtype="float64"),
-        }
-    )
-
-
-def rolling_max_stream(readings: DataFrame) -> DataFrame:
-    """Per reading, the hottest reading of its sensor so far (earliest arrival on ties)."""
-    cols = readings.select(*ARRIVAL, "id", "ts", "temperature")
-    return cols.groupBy("id").applyInPandasWithState(
-        _rolling_max, ROLLING_MAX_OUT, ROLLING_MAX_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-COUNT_WINDOW_OUT = "id string, n long, window_rows int, mean_temperature double"
-COUNT_WINDOW_STATE = "n long, last array<double>"
-
-
-def count_window_fold(size: int, slide: int):
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(chunks, ARRIVAL)
-        if rows.empty:
-            return
-        n_before, last = state.get if state.exists else (0, [])
-        prior = np.asarray(list(last or []), dtype="float64")
-        values = np.concatenate((prior, rows["temperature"].to_numpy(dtype="float64")))
-        n = n_before + np.arange(1, len(rows) + 1)
-        fire = np.flatnonzero(n % slide == 0)
-        out_n = n[fire]
-        out_rows = np.minimum(out_n, size)
-        end = len(prior) + fire
-        total = np.zeros(len(fire))
-        # Add each window's values left to right, as an incremental sum does.
-        for k in range(size):
-            pos = end - out_rows + 1 + k
-            total = np.where(k < out_rows, total + values[np.clip(pos, 0, len(values) - 1)], total)
-        out_mean = total / np.maximum(out_rows, 1)
-        state.update((int(n[-1]), values[-size:].tolist()))
-        if len(out_n):
-            yield pd.DataFrame(
-                {
-                    "id": key[0],
-                    "n": pd.Series(out_n, dtype="int64"),
-                    "window_rows": pd.Series(out_rows, dtype="int32"),
-                    "mean_temperature": pd.Series(out_mean, dtype="float64"),
-                }
-            )
-
-    return fold
-
-
-def count_window_mean_stream(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
-    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
-    cols = readings.select(*ARRIVAL, "id", "temperature")
-    return cols.groupBy("id").applyInPandasWithState(
-        count_window_fold(size, slide), COUNT_WINDOW_OUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-RUNNING_COUNT_OUT = "file_path string, line_no long, token_pos int, word string, count long"
-RUNNING_COUNT_STATE = "count long"
-
-
-def _running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _rows(chunks, ["file_path", "line_no", "token_pos"])
-    if rows.empty:
-        return
-    (seen,) = state.get if state.exists else (0,)
-    counts = pd.Series(range(seen + 1, seen + len(rows) + 1), dtype="int64")
-    state.update((int(seen + len(rows)),))
-    yield pd.DataFrame(
-        {
-            "file_path": rows["file_path"],
-            "line_no": rows["line_no"].astype("int64"),
-            "token_pos": rows["token_pos"].astype("int32"),
-            "word": key[0],
-            "count": counts,
-        }
-    )
-
-
-def running_word_count_stream(tokens: DataFrame) -> DataFrame:
-    """Per token occurrence, the count of its word so far in (file, line, position) order."""
-    cols = tokens.select("file_path", "line_no", "token_pos", "word")
-    return cols.groupBy("word").applyInPandasWithState(
-        _running_count, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 WALK_OUT = "k long, tick long, start double, walk long"
 WALK_STATE = "walk long"
 

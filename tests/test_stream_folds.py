@@ -1,90 +1,95 @@
-"""The keyed-state folds, fed in several batches, against plain per-row loops."""
+"""Streams of several micro-batches, with a partition that lags, against plain loops over all readings in arrival order."""
 
+import datetime as dt
 import math
 import random
 
-import numpy as np
-import pandas as pd
+import pytest
 
-from keyflow.streaming.state import _rolling_max, count_window_fold, running_hottest
+from keyflow.plans import streams
+from tests.feeds import BASE, FEED_SCHEMA, java_text
+from tests.test_time_limits import _add_file
 
 
-class FakeState:
-    """Stands in for a group's state between batches."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def _hottest_loop(temps, prior):
-    out, best, bv = [], (None if prior is None else -1), prior
-    for i, t in enumerate(temps):
-        if bv is None or (not math.isnan(bv) and (math.isnan(t) or t > bv)):
-            best, bv = i, t
-        out.append(best)
-    return out
-
-
-def test_running_hottest_matches_a_loop():
-    rng = random.Random(1)
-    for _ in range(3000):
-        temps = [rng.choice([1.0, 2.0, 2.0, 3.0, math.nan, math.inf, -1.0, -math.inf]) for _ in range(rng.randint(1, 12))]
-        prior = rng.choice([None, None, 2.0, math.nan, math.inf, -math.inf])
-        best, _ = running_hottest(np.array(temps), prior)
-        assert list(best) == _hottest_loop(temps, prior)
-
-
-def _batches(rows, rng):
-    cuts = sorted(rng.sample(range(1, len(rows)), 2))
-    return [rows[: cuts[0]], rows[cuts[0] : cuts[1]], rows[cuts[1] :]]
-
-
-def test_folds_over_batches_match_loops():
+@pytest.fixture(scope="module")
+def messages():
+    """``(partition, offset, seconds, sensor, temperature)`` in arrival order."""
     rng = random.Random(5)
-    temps = [rng.choice([1.5, 2.25, 2.25, -3.0, math.nan, 40.0]) for _ in range(57)]
-    frame = pd.DataFrame(
-        {
-            "broker_ts": pd.date_range("2024-03-01", periods=57, freq="s"),
-            "kafka_partition": 0,
-            "kafka_offset": range(57),
-            "id": "s",
-            "ts": range(100, 157),
-            "temperature": temps,
-        }
+    temperatures = [1.5, 2.25, 2.25, -3.0, 40.0, 41.0, math.inf, math.nan]
+    weights = [9, 9, 9, 9, 2, 1, 0.2, 0.2]
+    return [
+        (k % 3, k // 3, k // 2, rng.choice("aab"), rng.choices(temperatures, weights)[0]) for k in range(240)
+    ]
+
+
+def _run_in_parts(spark, tmp_path, messages, job):
+    """The job's result after each of three files; partition 2 lags, and the last file repeats a message."""
+    first = [m for m in messages if m[2] < (20 if m[0] == 2 else 60)]
+    second = [m for m in messages if m not in first and m[2] < (70 if m[0] == 2 else 80)]
+    third = [m for m in messages if m not in first and m not in second] + first[:1]
+    data, base, results = str(tmp_path / "data"), str(tmp_path / "job"), []
+    for k, part in enumerate([first, second, third]):
+        rows = [
+            (p, o, BASE + dt.timedelta(seconds=s), None, f"{i},{1000 + 3 * s + p},{java_text(t)}") for p, o, s, i, t in part
+        ]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{data}/part{k}")
+        _add_file(tmp_path, data, f"part{k}", "sensor_feed.parquet" if k == 0 else f"sensor_feed-{k}.parquet")
+        results.append(job(spark, data, base=base).collect())
+    return [first, sorted(first + second, key=lambda m: (m[2], m[0], m[1])), messages], results
+
+
+def _hotter(new, old):
+    return old is None or not math.isnan(old) and (math.isnan(new) or new > old)
+
+
+def test_rolling_maximum_follows_arrival_order(spark, tmp_path, messages):
+    parts, results = _run_in_parts(spark, tmp_path, messages, streams.rolling_max_stream)
+    for part, result in zip(parts, results):
+        best, expected = {}, {}
+        for p, o, s, sensor, t in sorted(part, key=lambda m: (m[2], m[0], m[1])):
+            if _hotter(t, best.get(sensor, (None, None))[1]):
+                best[sensor] = (1000 + 3 * s + p, t)
+            expected[p, o] = (sensor, best[sensor][0], java_text(best[sensor][1]))
+        assert len(result) == len(part)
+        assert {(r[0], r[1]): (r[2], r[3], java_text(r[4])) for r in result} == expected
+
+
+def test_count_windows_follow_arrival_order(spark, tmp_path, messages):
+    parts, results = _run_in_parts(spark, tmp_path, messages, streams.count_window_mean_stream)
+    for part, result in zip(parts, results):
+        seen, expected = {}, {}
+        for _, _, _, sensor, t in sorted(part, key=lambda m: (m[2], m[0], m[1])):
+            seen.setdefault(sensor, []).append(t)
+            if len(seen[sensor]) % 2 == 0:
+                last, total = seen[sensor][-10:], 0.0
+                for value in last:
+                    total += value
+                expected[sensor, len(seen[sensor])] = (len(last), java_text(total / len(last)))
+        assert len(result) == len(expected)
+        assert {(r[0], r[1]): (r[2], java_text(r[3])) for r in result} == expected
+
+
+def test_upserts_keep_the_last_arrival(spark, tmp_path, messages):
+    (tmp_path / "data").mkdir()
+    spark.createDataFrame([("a", 0.5), ("c", None)], "id string, temp double").coalesce(1).write.parquet(
+        str(tmp_path / "data" / "temp")
     )
-    state, max_rows = FakeState(), []
-    cw_state, cw_rows = FakeState(), []
-    fold = count_window_fold(10, 2)
-    for part in _batches(list(range(57)), rng):
-        chunk = frame.iloc[part]
-        halves = [chunk.iloc[::2], chunk.iloc[1::2]]
-        max_rows += list(_rolling_max(("s",), iter(halves), state))
-        cw_rows += list(fold(("s",), iter(halves), cw_state))
-    got = pd.concat(max_rows).sort_values("kafka_offset")
-    best = _hottest_loop(temps, None)
-    assert got["max_ts"].tolist() == [100 + b for b in best]
-
-    means = pd.concat(cw_rows)
-    expected = []
-    for n in range(2, 58, 2):
-        window = temps[max(0, n - 10) : n]
-        total = 0.0
-        for v in window:
-            total += v
-        expected.append((n, len(window), total / len(window)))
-    got_means = list(zip(means["n"], means["window_rows"], means["mean_temperature"]))
-    assert len(got_means) == len(expected)
-    for (n, w, m), (en, ew, em) in zip(got_means, expected):
-        assert (n, w) == (en, ew)
-        assert (math.isnan(m) and math.isnan(em)) or m == em
+    _add_file(tmp_path, "", "temp", "sensor_temp.parquet")
+    parts, results = _run_in_parts(spark, tmp_path, messages, streams.latest_temp_upsert_stream)
+    for part, result in zip(parts, results):
+        expected = {"c": None}
+        for _, _, _, sensor, t in sorted(part, key=lambda m: (m[2], m[0], m[1])):
+            expected[sensor] = java_text(t)
+        assert len(result) == 3
+        assert {r["id"]: r["temp"] if r["temp"] is None else java_text(r["temp"]) for r in result} == expected
+
+
+def test_running_word_counts_continue_after_a_restart(spark, tmp_path):
+    data, base = str(tmp_path / "data"), str(tmp_path / "job")
+    for k, name in enumerate(["prose_lines.parquet", "prose_lines-2.parquet"]):
+        lines = [(f"{k}.txt", 1, "so it is so"), (f"{k}.txt", 2, "so")]
+        spark.createDataFrame(lines, "file_path string, line_no long, line string").coalesce(1).write.parquet(f"{data}/p{k}")
+        _add_file(tmp_path, data, f"p{k}", name)
+        counts = streams.word_running_count_stream(spark, data, base=base).where("word = 'so'")
+        ordered = counts.orderBy("file_path", "line_no", "token_pos")
+        assert [r["count"] for r in ordered.collect()] == list(range(1, 3 * k + 4))
