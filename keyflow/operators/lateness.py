@@ -22,7 +22,7 @@ match a reading-by-reading replay exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import ARRIVAL_COLS, arrival_key, coldest_first_key, time_of_millis
@@ -184,7 +184,6 @@ def firing_log(
     classified: DataFrame,
     size_seconds: int = DEFAULT_SIZE_SECONDS,
     delay_ms: int = DEFAULT_DELAY_MS,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Every result the late-tolerant window minimum emits.
 
@@ -215,13 +214,13 @@ def firing_log(
         F.col("m.k_temp").alias("min_temperature"),
     )
 
-    accepted = classified.where(F.col("class") != TOO_LATE).withColumn("_key", key)
-    running = running_aggregates(
-        accepted,
-        ["id", "window_start_ms"],
-        _arrival_order(),
-        time_chunk("broker_ts", chunk_seconds),
-        {"m": ("min", F.col("_key"))},
+    # Few windows have late updates, and each holds one sensor's readings of some seconds.
+    updated = classified.where(F.col("class") == LATE_UPDATE).select("id", "window_start_ms").distinct()
+    so_far = Window.partitionBy("id", "window_start_ms").orderBy(*_arrival_order()).rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        classified.where(F.col("class") != TOO_LATE)
+        .join(updated, ["id", "window_start_ms"], "left_semi")
+        .withColumn("m", F.min(key).over(so_far))
     )
     late = running.where(F.col("class") == LATE_UPDATE).select(
         "id",

@@ -57,7 +57,7 @@ def rows_where(df: DataFrame, condition: Column, columns) -> DataFrame:
 
 
 def feed_readings(feed: DataFrame, dedup: bool = True) -> DataFrame:
-    """Valid readings of the topic, one per message (copies removed)."""
+    """Valid readings of the topic, one per message unless ``dedup`` is off."""
     messages = feed_messages(feed, columns=PARSE_INPUT) if dedup else feed.select(*PARSE_INPUT)
     return rows_where(parse_feed(messages), F.col("reason").isNull(), READING_COLUMNS)
 

@@ -10,13 +10,19 @@ arrival; NaN sorts above every number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import ARRIVAL_COLS, arrival_key, hottest_first_key
 from keyflow.operators.scan import running_aggregates, time_chunk
+from keyflow.operators.time_windows import Aggregate
+from keyflow.session import materialize
 
 DEFAULT_CHUNK_SECONDS = 300
+#: Accumulators of a user's own fold that are merged at a time.
+FOLD_BLOCK = 64
 
 
 def _arrival_order():
@@ -85,6 +91,45 @@ def arrival_rank(readings: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
     )
 
 
+def rolling_fold(
+    readings: DataFrame, fold: Aggregate, name: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Per reading, the user's own fold of its sensor's readings so far, as column ``name``.
+
+    ``fold.merge`` must be associative. Then the readings of a busy sensor fold
+    in blocks, the blocks' totals in blocks again, and so on.
+    """
+    reading = F.struct("ts", "temperature", "broker_ts", "kafka_partition", "kafka_offset")
+    ranked = materialize(
+        arrival_rank(readings, chunk_seconds).select(
+            "kafka_partition", "kafka_offset", "id", "n", fold.add(fold.empty, reading).alias("sum")
+        )
+    )
+    longest = ranked.agg(F.max("n")).first()[0] or 0
+    return _prefixes(ranked, fold.merge, longest).select(
+        "kafka_partition", "kafka_offset", "id", fold.result(F.col("sum")).alias(name)
+    )
+
+
+def _prefixes(items: DataFrame, merge: Callable[[Column, Column], Column], longest: int) -> DataFrame:
+    """``items`` with each ``sum`` merged with those of the id's lower ``n``, which counts from 1 without gaps."""
+    in_block = Window.partitionBy("id", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.aggregate(F.slice("sums", 2, FOLD_BLOCK), F.col("sums")[0], merge)
+    local = (
+        items.withColumn("block", F.floor((F.col("n") - 1) / FOLD_BLOCK))
+        .withColumn("sums", F.collect_list("sum").over(in_block))
+        .withColumn("sum", merged)
+        .drop("sums")
+    )
+    if longest <= FOLD_BLOCK:
+        return local.drop("block")
+    local = materialize(local)
+    totals = local.where(F.col("n") % FOLD_BLOCK == 0).select("id", (F.col("block") + 1).alias("n"), "sum")
+    before = _prefixes(totals, merge, longest // FOLD_BLOCK).select("id", F.col("n").alias("block"), F.col("sum").alias("before"))
+    total = F.when(F.col("before").isNull(), F.col("sum")).otherwise(merge(F.col("before"), F.col("sum")))
+    return local.join(before, ["id", "block"], "left").withColumn("sum", total).drop("block", "before")
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The last-arriving reading of each sensor, whatever its timestamp, with its place in arrival order.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from keyflow.operators.rolling import latest_per_sensor
 from keyflow.plans import inputs
 from keyflow.sinks import keyvalue, relational, search, topic
 from keyflow.sources import generator
+from keyflow.streaming.runner import drain_each_batch
 
 
 def reading_text_to_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +24,31 @@ def high_temp_warnings_to_kafka(spark: SparkSession, data_dir: str, threshold: f
     return topic.status_messages(inputs.readings(spark, data_dir), threshold)
 
 
+def publish_reading_text(readings: DataFrame, publish: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Publish the record text of every reading of a stream that its checkpoint does not yet count as sent.
+
+    ``publish`` sends one batch of messages, as ``topic.publish_batch`` does
+    for a given topic. A batch that fails midway is sent again whole.
+    """
+    drain_each_batch(topic.reading_messages(readings), lambda batch, _: publish(batch), checkpoint)
+
+
+def publish_warnings(
+    readings: DataFrame, publish: Callable[[DataFrame], None], checkpoint: str, threshold: float = 30.0
+) -> None:
+    """As ``publish_reading_text``, with every reading's status, warning or normal."""
+    drain_each_batch(topic.status_messages(readings, threshold), lambda batch, _: publish(batch), checkpoint)
+
+
+def index_readings(readings: DataFrame, send: Callable[[str], None], checkpoint: str) -> None:
+    """Index every reading of a stream in bulk requests; documents sent again overwrite themselves."""
+    documents = search.with_document_id(search.search_documents(readings))
+    drain_each_batch(documents, lambda batch, _: search.write_bulk(batch, send), checkpoint)
+
+
 def latest_temp_hash_sink(spark: SparkSession, data_dir: str, hash_name: str = "senor_temp") -> DataFrame:
     """The hash fields left after writing every reading in arrival order."""
-    return keyvalue.hash_fields(inputs.readings(spark, data_dir), hash_name)
+    return keyvalue.hash_fields(inputs.readings_with_copies(spark, data_dir), hash_name)
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +58,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_upsert_latest_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational table after upserting each sensor's last-arriving temperature."""
-    latest = latest_per_sensor(inputs.readings(spark, data_dir))
+    latest = latest_per_sensor(inputs.readings_with_copies(spark, data_dir))
     return relational.upserted_table(inputs.sensor_temp(spark, data_dir), latest)
 
 
@@ -81,5 +106,5 @@ def generator_jdbc_upsert(
 
 def sensor_temp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the relational table holds each sensor's latest temperature."""
-    latest = latest_per_sensor(inputs.readings(spark, data_dir))
+    latest = latest_per_sensor(inputs.readings_with_copies(spark, data_dir))
     return relational.audit_table(inputs.sensor_temp(spark, data_dir), latest)

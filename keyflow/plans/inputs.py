@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators.parsing import feed_readings
 from keyflow.operators.scan import chunk_seconds_for
+from keyflow.session import stored
 from keyflow.sources.tables import read_table
 
 FEED = "sensor_feed"
@@ -24,6 +25,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_readings(feed(spark, data_dir))
 
 
+def readings_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings of the topic, redelivered copies included: enough for minima, maxima and last arrivals."""
+    return feed_readings(feed(spark, data_dir), dedup=False)
+
+
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING)
 
@@ -41,6 +47,15 @@ def sensor_temp(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_KEY_SHARE = 1 / 3
 
 
+def ordered_readings(spark: SparkSession, data_dir: str, per_key: bool = True) -> tuple[DataFrame, int]:
+    """Readings for a scan in arrival order, and the width of its chunks in seconds of arrival time.
+
+    A scan reads its input several times, so the parsed readings are stored first.
+    """
+    rows = stored(readings(spark, data_dir), "readings")
+    return rows, chunk_seconds_for(rows, "broker_ts", key_share=HOT_KEY_SHARE if per_key else 1.0)
+
+
 def arrival_chunk_seconds(spark: SparkSession, data_dir: str, per_key: bool) -> int:
     """Arrival-time chunk width for scans over the topic, from its row count and time span."""
     return chunk_seconds_for(feed(spark, data_dir), "broker_ts", key_share=HOT_KEY_SHARE if per_key else 1.0)

@@ -6,44 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.functions.text import utf16_length
 from keyflow.operators import count_windows, hooks, partitioning, rolling, routing
+from keyflow.operators.time_windows import Aggregate
 from keyflow.plans import inputs
+from keyflow.plans.windows import share_of_high
 from keyflow.sinks.text import write_one_file, write_table
 
 
 def rolling_max_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the whole hottest reading of its sensor so far (earliest arrival on ties)."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
-    return rolling.max_record_so_far(inputs.readings(spark, data_dir), chunk)
+    return rolling.max_record_so_far(*inputs.ordered_readings(spark, data_dir))
 
 
 def rolling_max_first_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the sensor's highest temperature so far with its first reading's timestamp."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
-    return rolling.max_with_first_fields(inputs.readings(spark, data_dir), chunk)
+    return rolling.max_with_first_fields(*inputs.ordered_readings(spark, data_dir))
 
 
 def rolling_reduce_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, its own timestamp with the sensor's highest temperature so far."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
-    return rolling.reduce_max(inputs.readings(spark, data_dir), chunk)
+    return rolling.reduce_max(*inputs.ordered_readings(spark, data_dir))
+
+
+def rolling_user_fold(
+    spark: SparkSession, data_dir: str, fold: Aggregate | None = None, name: str = "high_share"
+) -> DataFrame:
+    """Per reading, the caller's own fold of its sensor's readings so far; by default the share above 30 degrees."""
+    readings, chunk = inputs.ordered_readings(spark, data_dir)
+    return rolling.rolling_fold(readings, fold or share_of_high(), name, chunk)
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arriving reading of each sensor, whatever its timestamp."""
-    return rolling.latest_per_sensor(inputs.readings(spark, data_dir))
+    return rolling.latest_per_sensor(inputs.readings_with_copies(spark, data_dir))
 
 
 def count_window_sliding_mean(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
-    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir), chunk)
+    ranked = rolling.arrival_rank(*inputs.ordered_readings(spark, data_dir))
     return count_windows.sliding_count_mean(ranked, size, slide)
 
 
 def count_window_tumbling_mean(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Mean of each complete block of ``size`` consecutive readings per sensor."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=True)
-    ranked = rolling.arrival_rank(inputs.readings(spark, data_dir), chunk)
+    ranked = rolling.arrival_rank(*inputs.ordered_readings(spark, data_dir))
     return count_windows.tumbling_count_mean(ranked, size)
 
 

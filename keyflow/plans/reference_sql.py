@@ -208,6 +208,12 @@ SELECT kafka_partition, kafka_offset, id, ts, max(temperature) OVER ({RUNNING})
 FROM readings
 """
 
+ROLLING_HIGH_SHARE_SQL = FEED_READINGS_CTE + f"""
+SELECT kafka_partition, kafka_offset, id,
+    avg(CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 1.0 ELSE 0.0 END) OVER ({RUNNING}) AS high_share
+FROM readings
+"""
+
 LATEST_READING_PER_SENSOR_SQL = FEED_READINGS_CTE + """
 SELECT id, arg_max(ts, struct_pack(a := a_us, p := kafka_partition, o := kafka_offset)) AS ts,
     arg_max(temperature, struct_pack(a := a_us, p := kafka_partition, o := kafka_offset)) AS temperature,
@@ -504,6 +510,7 @@ def reference_sql() -> dict[str, str]:
         "rolling_max_stream": ROLLING_MAX_BY_RECORD_SQL,
         "rolling_max_first_fields": ROLLING_MAX_FIRST_FIELDS_SQL,
         "rolling_reduce_max": ROLLING_REDUCE_MAX_SQL,
+        "rolling_user_fold": ROLLING_HIGH_SHARE_SQL,
         "latest_reading_per_sensor": LATEST_READING_PER_SENSOR_SQL,
         "count_window_sliding_mean": COUNT_WINDOW_SLIDING_MEAN_SQL,
         "count_window_mean_stream": COUNT_WINDOW_SLIDING_MEAN_SQL,

@@ -26,7 +26,9 @@ def event_window_mean(spark: SparkSession, data_dir: str, size_seconds: int = 15
     return time_windows.window_means(inputs.readings(spark, data_dir), size_seconds)
 
 
-def _share_of_high() -> time_windows.Aggregate:
+def share_of_high() -> time_windows.Aggregate:
+    """The share of readings above 30 degrees, as an example of a user's own aggregate."""
+
     def counts(high: Column, n: Column) -> Column:
         return F.struct(high.cast("long").alias("high"), n.cast("long").alias("n"))
 
@@ -45,7 +47,7 @@ def window_user_aggregate(
     spark: SparkSession, data_dir: str, aggregate: time_windows.Aggregate | None = None, name: str = "high_share"
 ) -> DataFrame:
     """The caller's own aggregate per sensor and 15 s window; by default the share of readings above 30 degrees."""
-    return time_windows.window_aggregates(inputs.readings(spark, data_dir), aggregate or _share_of_high(), name).where(
+    return time_windows.window_aggregates(inputs.readings(spark, data_dir), aggregate or share_of_high(), name).where(
         "window_start IS NOT NULL"
     )
 
@@ -68,7 +70,7 @@ def window_sum_first_fields(spark: SparkSession, data_dir: str, size_seconds: in
 
 def coldest_reading_per_window(spark: SparkSession, data_dir: str, size_seconds: int = 86400) -> DataFrame:
     """Coldest reading per sensor and tumbling window over the whole history."""
-    return time_windows.coldest_per_window(inputs.readings(spark, data_dir), size_seconds)
+    return time_windows.coldest_per_window(inputs.readings_with_copies(spark, data_dir), size_seconds)
 
 
 def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +95,8 @@ def processing_time_late_output(spark: SparkSession, data_dir: str) -> DataFrame
 
 def classified_readings(spark: SparkSession, data_dir: str, delay_ms: int = lateness.DEFAULT_DELAY_MS) -> DataFrame:
     """Readings with their watermark and lateness class; the global scan's chunks are sized from the data."""
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=False)
-    return lateness.classify(inputs.readings(spark, data_dir), delay_ms=delay_ms, chunk_seconds=chunk)
+    readings, chunk = inputs.ordered_readings(spark, data_dir, per_key=False)
+    return lateness.classify(readings, delay_ms=delay_ms, chunk_seconds=chunk)
 
 
 def lateness_class_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +130,7 @@ def window_firing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The classified readings feed three branches (on-time minima, watermark
     triggers, late updates), so they are computed once and checkpointed.
     """
-    chunk = inputs.arrival_chunk_seconds(spark, data_dir, per_key=False)
-    readings = materialize(inputs.readings(spark, data_dir))
-    classified = materialize(lateness.classify(readings, chunk_seconds=chunk))
-    return lateness.firing_log(classified, chunk_seconds=inputs.arrival_chunk_seconds(spark, data_dir, per_key=True))
+    return lateness.firing_log(materialize(classified_readings(spark, data_dir)))
 
 
 def window_reduce_stub(spark: SparkSession, data_dir: str) -> DataFrame:

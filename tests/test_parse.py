@@ -89,3 +89,9 @@ def test_strict_parse_fails_naming_the_line(spark):
         parsing.strict_line_readings(lines).count()
     ok = lines.where(F.col("file_path") == "a.csv")
     assert parsing.strict_line_readings(ok).count() == 1
+
+
+def test_negative_zero_survives_removal_of_copies(spark):
+    feed = feed_of(spark, ["a,1,-0.0"])
+    (row,) = parsing.feed_readings(feed.unionAll(feed)).collect()
+    assert str(row["temperature"]) == "-0.0"

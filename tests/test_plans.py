@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from keyflow.plans import ingest, text, windows
+from keyflow.plans import ingest, keyed, text, windows
 
 
 def _plan(df) -> str:
@@ -39,3 +39,8 @@ def test_window_minimum_has_no_unkeyed_window_over_readings(spark, small_dir):
     # The only single-partition exchange feeds the carry over chunk blocks, a table of one row per block.
     assert plan.count("SinglePartition") == 1
     assert "_bcarry_" in plan
+
+
+def test_ordered_scans_read_parsed_readings(spark, small_dir):
+    assert "RLIKE" not in _plan(keyed.rolling_max_by_record(spark, small_dir))
+    assert "RLIKE" not in _plan(windows.window_min_reading(spark, small_dir))

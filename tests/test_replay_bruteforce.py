@@ -101,7 +101,7 @@ def test_watermark_jobs_match_replay(spark, seed):
     got_log = sorted(
         (
             (r["id"], r["s"] * 1000, r["kind"], r["trigger_offset"], r["min_ts"])
-            for r in lateness.firing_log(classified, chunk_seconds=7)
+            for r in lateness.firing_log(classified)
             .select("id", F.unix_seconds("window_start").alias("s"), "kind", "trigger_offset", "min_ts")
             .collect()
         ),

@@ -98,7 +98,7 @@ def test_window_minimum_with_lateness(spark):
 
 
 def test_firing_log(readings):
-    log = lateness.firing_log(lateness.classify(readings, chunk_seconds=3), chunk_seconds=3)
+    log = lateness.firing_log(lateness.classify(readings, chunk_seconds=3))
     rows = sorted(
         (r["id"], r["s"], r["kind"], r["trigger_offset"], r["min_ts"])
         for r in log.select("id", F.unix_seconds("window_start").alias("s"), "kind", "trigger_offset", "min_ts").collect()

@@ -1,13 +1,15 @@
 """Streaming jobs stopped and restarted on a growing folder give the batch result, nothing lost or repeated."""
 
+import json
 import os
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from keyflow.operators import parsing, rolling
-from keyflow.plans import streams
+from keyflow.plans import delivery, streams
 from keyflow.sinks.relational import upserted_table
 from keyflow.sources.landing import landed_lines, read_landing_folder
 
@@ -161,3 +163,27 @@ def test_native_window_minimum_stream_in_update_mode(spark, tmp_path):
     batch = lateness.window_minimum(lateness.classify(parsing.feed_readings(feed), lateness_ms=10**12))
     expected = {(r["id"], r["window_start"]): r["kafka_offset"] for r in batch.collect()}
     assert seen == expected
+
+
+def test_delivery_streams_resume(spark, tmp_path):
+    _, folder, second = _feed_in_two_parts(spark, tmp_path)
+    texts, states, bulk = (str(tmp_path / name) for name in ("texts", "states", "bulk"))
+    os.makedirs(bulk)
+
+    def send(body, bulk=bulk):
+        with open(f"{bulk}/{uuid.uuid4().hex}", "w") as f:
+            f.write(body)
+
+    def run():
+        readings = streams.stream_readings(spark, folder)
+        delivery.publish_reading_text(readings, lambda b: b.write.mode("append").parquet(texts), f"{texts}-progress")
+        delivery.publish_warnings(readings, lambda b: b.write.mode("append").parquet(states), f"{states}-progress")
+        delivery.index_readings(readings, send, f"{bulk}-progress")
+        lines = [line for name in os.listdir(bulk) for line in open(f"{bulk}/{name}")]
+        ids = {json.loads(line)["index"]["_id"] for line in lines[::2]}
+        return spark.read.parquet(texts).count(), spark.read.parquet(states).count(), len(lines) // 2, len(ids)
+
+    assert run() == (12, 12, 12, 12)
+    _write_feed(second, f"{folder}/sensor_feed_2.parquet")
+    assert run() == (25, 25, 25, 25)
+    assert "(snesor_10,38.4,high temp warning)" in {r["value"] for r in spark.read.parquet(states).collect()}
