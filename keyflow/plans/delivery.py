@@ -98,9 +98,10 @@ def generator_jdbc_upsert(
     seed: int = 42,
     start_ms: int | None = None,
 ) -> DataFrame:
-    """The relational table after upserting each generated sensor's last value."""
-    walk = random_walk_readings(spark, data_dir, n_sensors, n_ticks, seed, start_ms)
-    last = walk.groupBy("id").agg(F.max_by("temperature", "timestamp").alias("temperature"))
+    """The relational table after upserting each generated sensor's last value, which ``start_ms`` does not change."""
+    if n_ticks is None:
+        n_ticks = feed_tick_count(spark, data_dir, n_sensors)
+    last = generator.last_temperatures(spark, n_sensors, n_ticks, seed)
     return relational.upserted_table(inputs.sensor_temp(spark, data_dir), last)
 
 

@@ -9,7 +9,8 @@ on partitioning).
 The walk is a running sum per sensor. The steps are stored as fixed-point
 integers (nanounits), which makes the sum exact and associative: the total of
 earlier tick blocks is a plain grouped sum and the walk within a block a
-running window, so no sensor's whole history is ever ordered in one task.
+running window. A block has at least as many ticks as a sensor has blocks, so
+no task orders more than about the square root of a long history.
 """
 
 from __future__ import annotations
@@ -35,24 +36,40 @@ def standard_normal(seed: int, *coords: Column) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
+def _steps(spark: SparkSession, n_sensors: int, n_ticks: int, seed: int, num_partitions: int | None = None) -> DataFrame:
+    """``k, tick, step`` for every sensor and tick."""
+    parts = num_partitions or n_sensors * n_ticks // 200_000 + 1
+    return spark.range(0, n_sensors * n_ticks, numPartitions=parts).select(
+        (F.col("id") % n_sensors + 1).alias("k"), F.floor(F.col("id") / n_sensors).alias("tick")
+    ).withColumn("step", F.round(standard_normal(seed, F.col("k"), F.col("tick")) * STEP_SCALE).cast("bigint"))
+
+
+def _temperature(seed: int, walk: Column) -> Column:
+    return 60.0 + 20.0 * standard_normal(seed, F.col("k"), F.lit(-1)) + walk / float(STEP_SCALE)
+
+
+def _sensor_id() -> Column:
+    return F.concat(F.lit("sensor_"), F.col("k").cast("string")).alias("id")
+
+
+def last_temperatures(spark: SparkSession, n_sensors: int = 10, n_ticks: int = 1000, seed: int = 42) -> DataFrame:
+    """``id, temperature`` at the end of ``random_walk``, from the sum of each sensor's steps."""
+    walk = _steps(spark, n_sensors, n_ticks, seed).groupBy("k").agg(F.sum("step").alias("walk"))
+    return walk.select(_sensor_id(), _temperature(seed, F.col("walk")).alias("temperature"))
+
+
 def random_walk(
     spark: SparkSession,
     n_sensors: int = 10,
     n_ticks: int = 1000,
     seed: int = 42,
     start_ms: int = 0,
-    block_ticks: int = 4096,
+    block_ticks: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """``id, timestamp (epoch ms), temperature``: ``n_sensors * n_ticks`` rows."""
-    parts = num_partitions or max(1, min(4096, (n_sensors * n_ticks) // 200_000 + 1))
-    grid = spark.range(0, n_sensors * n_ticks, numPartitions=parts).select(
-        (F.col("id") % n_sensors + 1).alias("k"),
-        (F.col("id") / n_sensors).cast("bigint").alias("tick"),
-    )
-    grid = grid.withColumn("block", (F.col("tick") / block_ticks).cast("bigint")).withColumn(
-        "step", F.round(standard_normal(seed, F.col("k"), F.col("tick")) * STEP_SCALE).cast("bigint")
-    )
+    block_ticks = block_ticks or max(4096, math.isqrt(n_ticks))
+    grid = _steps(spark, n_sensors, n_ticks, seed, num_partitions).withColumn("block", F.floor(F.col("tick") / block_ticks))
     within = grid.withColumn(
         "walk_in_block",
         F.sum("step").over(
@@ -70,11 +87,10 @@ def random_walk(
             F.lit(0),
         ).alias("carry"),
     )
-    start = 60.0 + 20.0 * standard_normal(seed, F.col("k"), F.lit(-1))
     return within.join(carry, ["k", "block"]).select(
-        F.concat(F.lit("sensor_"), F.col("k").cast("string")).alias("id"),
+        _sensor_id(),
         (F.lit(start_ms) + 1000 * F.col("tick")).cast("bigint").alias("timestamp"),
-        (start + (F.col("carry") + F.col("walk_in_block")) / float(STEP_SCALE)).alias("temperature"),
+        _temperature(seed, F.col("carry") + F.col("walk_in_block")).alias("temperature"),
     )
 
 

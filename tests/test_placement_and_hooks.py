@@ -45,6 +45,16 @@ def test_random_walk_laws(spark):
     assert min(k[1] for k in a) == 1000
 
 
+def test_upserted_generator_values_end_the_walk(spark, small_dir):
+    from keyflow.plans.delivery import generator_jdbc_upsert, random_walk_readings
+
+    walk = random_walk_readings(spark, small_dir, n_sensors=4, n_ticks=5000, seed=9)
+    ends = {r["id"]: r["t"] for r in walk.groupBy("id").agg(F.max_by("temperature", "timestamp").alias("t")).collect()}
+    table = generator_jdbc_upsert(spark, small_dir, n_sensors=4, n_ticks=5000, seed=9).collect()
+    assert len(ends) == 4
+    assert {(r["id"], r["temp"]) for r in table if r["id"] in ends} == set(ends.items())
+
+
 def test_random_walk_first_values(spark):
     walk = random_walk(spark, n_sensors=2000, n_ticks=1, seed=3)
     firsts = [r["temperature"] for r in walk.collect()]
