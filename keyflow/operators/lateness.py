@@ -52,12 +52,16 @@ def _arrival_order() -> list[Column]:
 
 
 def with_watermark_before(
-    readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+    readings: DataFrame,
+    delay_ms: int = DEFAULT_DELAY_MS,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    newest_ms: int | None = None,
 ) -> DataFrame:
     """Add ``e_ms`` and ``watermark_ms``: the largest ``e_ms`` of all earlier readings minus the delay.
 
-    ``watermark_ms`` is null for the first reading. Arrival order
-    ``(broker_ts, kafka_partition, kafka_offset)`` must be total.
+    ``newest_ms`` is the largest event time before these readings, if there
+    were any. Without it ``watermark_ms`` is null for the first reading. Arrival
+    order ``(broker_ts, kafka_partition, kafka_offset)`` must be total.
     """
     with_e = readings.withColumn("e_ms", event_ms(F.col("ts")))
     scanned = running_aggregates(
@@ -68,7 +72,8 @@ def with_watermark_before(
         {"_prev_max_e": ("max", F.col("e_ms"))},
         inclusive=False,
     )
-    return scanned.withColumn("watermark_ms", F.col("_prev_max_e") - F.lit(delay_ms)).drop("_prev_max_e")
+    newest = F.greatest("_prev_max_e", F.lit(newest_ms).cast("bigint"))
+    return scanned.withColumn("watermark_ms", newest - F.lit(delay_ms)).drop("_prev_max_e")
 
 
 def classify(
@@ -77,10 +82,14 @@ def classify(
     delay_ms: int = DEFAULT_DELAY_MS,
     lateness_ms: int = DEFAULT_LATENESS_MS,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    newest_ms: int | None = None,
 ) -> DataFrame:
-    """Every reading with ``e_ms, window_start_ms, window_end_ms, watermark_ms, class``."""
+    """Every reading with ``e_ms, window_start_ms, window_end_ms, watermark_ms, class``.
+
+    ``newest_ms``: the largest event time of readings that came before these.
+    """
     size_ms = size_seconds * 1000
-    w = with_watermark_before(readings, delay_ms, chunk_seconds)
+    w = with_watermark_before(readings, delay_ms, chunk_seconds, newest_ms)
     w = w.withColumn("window_start_ms", window_start_ms(F.col("e_ms"), size_ms)).withColumn(
         "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)
     )

@@ -33,6 +33,17 @@ def _far_apart(earlier: Column, later: Column, gap_seconds: int) -> Column:
 
 def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """``id, session_start, session_end, count, min_temperature, max_temperature``."""
+    local = session_parts(readings, gap_seconds, bucket_seconds, edges=True)
+    merged = merge_sessions(local.where("edge").drop("edge"), gap_seconds)
+    return with_times(local.where("NOT edge").drop("edge").unionByName(merged), gap_seconds)
+
+
+def session_parts(readings: DataFrame, gap_seconds: int, bucket_seconds: int, edges: bool = False) -> DataFrame:
+    """Sessions inside each bucket: ``id, first_ts, last_ts, count, min_temperature, max_temperature``.
+
+    With ``edges``, also ``edge``: whether it is the first or last of its
+    bucket, and so may go on in the next one.
+    """
     r = readings.select("id", "ts", "temperature").withColumn(
         "_bucket", F.floor(F.col("ts") / F.lit(bucket_seconds)).cast("bigint")
     )
@@ -51,17 +62,20 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
             F.max("temperature").alias("max_temperature"),
         )
     )
-    n_local = F.max("_local").over(Window.partitionBy("id", "_bucket"))
-    local = local.withColumn("_edge", (F.col("_local") == 1) | (F.col("_local") == n_local))
+    if edges:
+        n_local = F.max("_local").over(Window.partitionBy("id", "_bucket"))
+        local = local.withColumn("edge", (F.col("_local") == 1) | (F.col("_local") == n_local))
+    return local.drop("_bucket", "_local")
 
-    interior = local.where(~F.col("_edge")).drop("_bucket", "_local", "_edge")
 
-    edges = local.where(F.col("_edge"))
-    per_id = Window.partitionBy("id").orderBy("first_ts", "_bucket", "_local")
-    prev_last = F.lag("last_ts").over(per_id)
-    merged_id = F.sum(_far_apart(prev_last, F.col("first_ts"), gap_seconds).cast("int")).over(per_id.rowsBetween(Window.unboundedPreceding, 0))
-    merged = (
-        edges.withColumn("_merged", merged_id)
+def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Parts of sessions that overlap or lie at most the gap apart, joined per sensor."""
+    per_id = Window.partitionBy("id").orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(per_id.rowsBetween(Window.unboundedPreceding, -1))
+    merged_id = F.sum("_new").over(per_id.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        parts.withColumn("_new", _far_apart(reached, F.col("first_ts"), gap_seconds).cast("int"))
+        .withColumn("_merged", merged_id)
         .groupBy("id", "_merged")
         .agg(
             F.min("first_ts").alias("first_ts"),
@@ -72,7 +86,23 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
         )
         .drop("_merged")
     )
-    sessions = interior.unionByName(merged)
+
+
+def single_sessions(readings: DataFrame) -> DataFrame:
+    """Every reading as a session of its own."""
+    temperature = F.col("temperature")
+    return readings.select(
+        "id",
+        F.col("ts").alias("first_ts"),
+        F.col("ts").alias("last_ts"),
+        F.lit(1).cast("bigint").alias("count"),
+        temperature.alias("min_temperature"),
+        temperature.alias("max_temperature"),
+    )
+
+
+def with_times(sessions: DataFrame, gap_seconds: int, *also: str) -> DataFrame:
+    """Sessions as results: from the first reading to the gap after the last one."""
     return sessions.select(
         "id",
         time_of_seconds(F.col("first_ts")).alias("session_start"),
@@ -80,31 +110,5 @@ def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: in
         F.col("count").cast("bigint").alias("count"),
         "min_temperature",
         "max_temperature",
-    )
-
-
-def session_stream_stats(
-    readings: DataFrame, gap_seconds: int = 60, delay_seconds: int = 2, watermarked: bool = False
-) -> DataFrame:
-    """Streaming sessions with Spark's ``session_window``; each is emitted once the watermark closes it.
-
-    Pass ``watermarked=True`` when the input already carries its event-time watermark.
-    """
-    if not watermarked:
-        readings = readings.withWatermark("event_time", f"{delay_seconds} seconds")
-    return (
-        readings.groupBy("id", F.session_window("event_time", f"{gap_seconds} seconds").alias("s"))
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-        )
-        .select(
-            "id",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
-            "count",
-            "min_temperature",
-            "max_temperature",
-        )
+        *also,
     )

@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import epoch_day
-from keyflow.functions.text import java_split
-from keyflow.operators import parsing, routing, sessions
-from keyflow.operators.lateness import DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS, DEFAULT_SIZE_SECONDS
-from keyflow.operators.words import line_tokens
+from keyflow.operators import parsing, routing
+from keyflow.operators.words import line_tokens, word_counts_from_lines
 from keyflow.plans import inputs
 from keyflow.session import job_folder
 from keyflow.sinks.relational import upserted_table
@@ -38,20 +36,6 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.feed_readings(_feed_stream(spark, data_dir))
 
 
-def stream_readings_by_event_time(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
-    """Valid readings of the topic stream with the event-time watermark as the stream's only watermark.
-
-    A stream carries one watermark, so jobs that need event time cannot also
-    de-duplicate on broker time. Redelivered copies are identical, event time
-    included, so keying the de-duplication on ``(partition, offset,
-    event_time)`` lets its state expire with the event-time watermark.
-    """
-    parsed = parsing.feed_readings(_feed_stream(spark, data_dir), dedup=False)
-    return parsed.withWatermark("event_time", f"{delay_ms} milliseconds").dropDuplicates(
-        ["kafka_partition", "kafka_offset", "event_time"]
-    )
-
-
 def feed_consume_raw(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land every message of the topic once, unchanged, in a raw table partitioned by arrival date."""
     base = base or job_folder(spark, "feed_consume_raw")
@@ -93,10 +77,7 @@ def landing_file_stream_ingest(spark: SparkSession, data_dir: str, base: str | N
 def word_count_stream_totals(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Total count per word over a stream of lines, the result table replaced after each batch."""
     base = base or job_folder(spark, "word_count_stream_totals")
-    lines = table_stream(spark, data_dir, inputs.PROSE)
-    counts = lines.select(F.explode(java_split("line", " ")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    counts = word_counts_from_lines(table_stream(spark, data_dir, inputs.PROSE))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/table")
@@ -171,29 +152,34 @@ def latest_temp_upsert_stream(spark: SparkSession, data_dir: str, base: str | No
     return versions.where(F.col("version") == last).drop("version")
 
 
-def session_window_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 60, delay_ms: int = 2000, base: str | None = None) -> DataFrame:
-    """Event-time sessions of the topic stream, each emitted once the watermark closes it."""
+def session_window_stream(
+    spark: SparkSession, data_dir: str, gap_seconds: int = 60, delay_seconds: int = 2, base: str | None = None
+) -> DataFrame:
+    """Event-time sessions of the topic stream, each once the watermark closes it, and readings too late for theirs."""
     base = base or job_folder(spark, "session_window_stream")
-    readings = stream_readings_by_event_time(spark, data_dir, delay_ms)
-    out = sessions.session_stream_stats(readings, gap_seconds, watermarked=True)
-    drain_to_files(out, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    step = windowed.session_step(gap_seconds, delay_seconds)
+    return carried.drain_readings(stream_readings(spark, data_dir), step, windowed.OPEN_SESSIONS, base)
 
 
 def window_min_stream_late_output(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Updated window minima as readings arrive, and too-late readings in a separate output."""
     base = base or job_folder(spark, "window_min_stream_late_output")
-    readings = parsing.feed_readings(_feed_stream(spark, data_dir), dedup=False)
-    out = windowed.window_min_with_late_output(readings, DEFAULT_SIZE_SECONDS, DEFAULT_DELAY_MS, DEFAULT_LATENESS_MS)
+    return carried.drain_readings(
+        stream_readings(spark, data_dir), windowed.window_minimum_step(), windowed.OPEN_WINDOWS, base
+    )
+
+
+def rolling_sum_per_word_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Once per micro-batch of a line stream, the total so far of every word in it.
+
+    Spark keeps the totals in its state store. A micro-batch that is repeated
+    after a failure overwrites its own folder.
+    """
+    base = base or job_folder(spark, "rolling_sum_per_word_stream")
+    counts = word_counts_from_lines(table_stream(spark, data_dir, inputs.PROSE))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name in ("update", "late"):
-                batch.where(F.col("output") == name).write.mode("overwrite").parquet(f"{base}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
 
-    drain_each_batch(out, handle, f"{base}/checkpoint")
-    updates = spark.read.parquet(f"{base}/update").drop("batch")
-    return updates.unionByName(spark.read.parquet(f"{base}/late").drop("batch"))
+    drain_each_batch(counts, handle, f"{base}/checkpoint", output_mode="update")
+    return spark.read.parquet(f"{base}/table").select(F.col("batch").cast("bigint").alias("batch"), "word", "count")

@@ -1,116 +1,115 @@
-"""Late-tolerant event-time window minimum on a stream, with a late-data output.
-
-Spark's windowed streaming aggregation drops rows behind the watermark, while
-this job must keep them and route them to a second output. It is a keyed
-state fold per sensor instead: the state holds the open windows' current
-minima; the watermark (``withWatermark`` on event time, advanced by Spark
-after every micro-batch) decides for each reading whether its window still
-accepts it (emit the updated minimum, tagged ``update``) or has expired
-(emit the reading, tagged ``late``); windows whose lateness has passed leave
-the state. Redelivered copies of a message are skipped while its window is
-open (the state remembers the messages of open windows); a copy of a message
-whose window has expired can reach the late output again.
+"""Event-time windows and sessions on a stream, with an output for readings that come too late.
+
+``window_minimum_step`` and ``session_step`` plug into
+``keyflow.streaming.carried``: each micro-batch runs the batch operator, and
+what stays open goes to the next one. Spark's own windowed aggregation drops
+rows behind the watermark; here they are results. ``window_min_native`` is the
+shorter form for jobs that can do without late readings.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.streaming.state import ARRIVAL
+from keyflow.functions.order import coldest_first_key, time_of_millis
+from keyflow.operators import lateness, sessions
+from keyflow.operators.scan import chunk_seconds_for
+from keyflow.session import materialize
+from keyflow.streaming.carried import Step
 
-OUT_SCHEMA = (
-    "id string, window_start_ms long, ts long, temperature double, "
-    "kafka_partition int, kafka_offset long, output string"
-)
-STATE_SCHEMA = (
-    "windows array<struct<start:long, ts:long, temperature:double, part:int, off:long>>, "
-    "seen array<struct<start:long, part:int, off:long>>"
+
+def _latest(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+#: Open windows with their coldest readings, and one row without an id for the newest event time.
+OPEN_WINDOWS = (
+    "id string, window_start_ms bigint, best struct<k_temp: double, k_us: bigint, k_part: int, k_off: bigint, "
+    "ts: bigint, kafka_partition: int, kafka_offset: bigint>, newest_ms bigint"
 )
 
 
-def _colder(t: float, best: float) -> bool:
-    """Strictly colder, NaN above every number."""
-    if math.isnan(t):
-        return False
-    if math.isnan(best):
-        return True
-    return t < best
-
-
-def _fold(size_ms: int, lateness_ms: int):
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [c for c in chunks if len(c)]
-        wm = state.getCurrentWatermarkMs()
-        open_windows, seen = {}, set()
-        if state.exists:
-            stored_windows, stored_seen = state.get
-            for w in stored_windows or []:
-                open_windows[w[0]] = (w[1], w[2], w[3], w[4])
-            seen = {tuple(x) for x in stored_seen or []}
-        out = []
-        if frames:
-            rows = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="stable")
-            rows = rows.drop_duplicates(["kafka_partition", "kafka_offset"])
-            for ts, t, part, off in zip(
-                rows["ts"].tolist(), rows["temperature"].tolist(), rows["kafka_partition"].tolist(), rows["kafka_offset"].tolist()
-            ):
-                start = (ts * 1000 // size_ms) * size_ms
-                end = start + size_ms
-                if (start, part, off) in seen:
-                    continue
-                if wm > 0 and wm >= end - 1 + lateness_ms:
-                    out.append((key[0], start, ts, t, part, off, "late"))
-                    continue
-                best = open_windows.get(start)
-                seen.add((start, part, off))
-                if best is None or _colder(t, best[1]):
-                    best = (ts, t, part, off)
-                    open_windows[start] = best
-                out.append((key[0], start, best[0], best[1], best[2], best[3], "update"))
-        def expired(start: int) -> bool:
-            return wm > 0 and wm >= start + size_ms - 1 + lateness_ms
-
-        kept = [(s, *v) for s, v in sorted(open_windows.items()) if not expired(s)]
-        kept_seen = sorted(x for x in seen if not expired(x[0]))
-        if kept:
-            state.update((kept, kept_seen))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(
-                out, columns=["id", "window_start_ms", "ts", "temperature", "kafka_partition", "kafka_offset", "output"]
-            ).astype({"window_start_ms": "int64", "ts": "int64", "kafka_partition": "int32", "kafka_offset": "int64"})
-
-    return fold
-
-
-def window_min_with_late_output(
-    readings: DataFrame, size_seconds: int = 15, delay_ms: int = 2000, lateness_ms: int = 60_000
-) -> DataFrame:
-    """``id, window_start, window_end, ts, temperature, kafka_partition, kafka_offset, output``."""
+def window_minimum_step(size_seconds: int = 15, delay_ms: int = 2000, lateness_ms: int = 60_000) -> Step:
+    """Coldest reading per sensor and window so far, and the readings too late for theirs.
+
+    Every micro-batch gives one ``update`` row per window that it adds to, and
+    one ``late`` row per reading behind the watermark and the lateness. The
+    watermark moves with every reading, as in ``keyflow.operators.lateness``.
+    """
     size_ms = size_seconds * 1000
-    stamped = readings.withWatermark("event_time", f"{delay_ms} milliseconds").select(
-        *ARRIVAL, "id", "ts", "temperature", "event_time"
-    )
-    folded = stamped.groupBy("id").applyInPandasWithState(
-        _fold(size_ms, lateness_ms), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return folded.select(
-        "id",
-        time_of_millis(F.col("window_start_ms")).alias("window_start"),
-        time_of_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-        "ts",
-        "temperature",
-        "kafka_partition",
-        "kafka_offset",
-        "output",
-    )
+
+    def step(rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earlier = carried.agg(F.max("newest_ms")).first()[0]
+        known = carried.where("id IS NOT NULL").select("id", "window_start_ms", "best")
+        chunk = chunk_seconds_for(rows, "broker_ts")
+        classified = materialize(
+            lateness.classify(rows, size_seconds, delay_ms, lateness_ms, chunk, earlier).select(*rows.columns, "e_ms", "window_start_ms", "class")
+        )
+        too_late = F.col("class") == lateness.TOO_LATE
+        key = coldest_first_key("ts", "kafka_partition", "kafka_offset")
+        added = classified.where(~too_late).groupBy("id", "window_start_ms").agg(F.min(key).alias("best"))
+        before = known.withColumnRenamed("best", "before")
+        updates = added.join(before, ["id", "window_start_ms"], "left").select(
+            "id", "window_start_ms", F.least("best", "before").alias("best"), F.lit("update").alias("output")
+        )
+        late = classified.where(too_late).select("id", "window_start_ms", key.alias("best"), F.lit("late").alias("output"))
+        results = updates.unionAll(late).select(
+            "id",
+            time_of_millis(F.col("window_start_ms")).alias("window_start"),
+            time_of_millis(F.col("window_start_ms") + size_ms).alias("window_end"),
+            "best.ts",
+            F.col("best.k_temp").alias("temperature"),
+            "best.kafka_partition",
+            "best.kafka_offset",
+            "output",
+        )
+        newest = _latest(earlier, classified.agg(F.max("e_ms")).first()[0])
+        minima = added.unionAll(known).groupBy("id", "window_start_ms").agg(F.min("best").alias("best"))
+        if newest is not None:
+            minima = minima.where(F.col("window_start_ms") > max(newest - delay_ms - size_ms - lateness_ms + 1, -(2**63)))
+        newest_row = rows.sparkSession.createDataFrame([(newest,)], "newest_ms bigint")
+        return results, minima.unionByName(newest_row, allowMissingColumns=True)
+
+    return step
+
+
+#: Open sessions, and one row without an id for the newest event time.
+OPEN_SESSIONS = (
+    "id string, first_ts bigint, last_ts bigint, count bigint, min_temperature double, max_temperature double, newest_ts bigint"
+)
+
+
+def session_step(gap_seconds: int = 60, delay_seconds: int = 2) -> Step:
+    """Sessions per sensor, each once the watermark has passed its end, and the readings that came after that.
+
+    The watermark moves once per micro-batch. A reading is late when a session
+    of its own would have ended by then. It comes back as that session, with
+    ``output`` = ``late``, so the counts of all rows add up to the readings.
+    """
+
+    def closed_by(newest: int | None) -> int | None:
+        """The latest last reading of a session that has ended."""
+        return None if newest is None else max(newest - delay_seconds - gap_seconds, -(2**63))
+
+    def step(rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earlier = carried.agg(F.max("newest_ts")).first()[0]
+        newest = max((t for t in (earlier, rows.agg(F.max("ts")).first()[0]) if t is not None), default=None)
+        is_late = F.coalesce(F.col("ts") <= F.lit(closed_by(earlier)), F.lit(False))
+        width = max(gap_seconds, chunk_seconds_for(rows, "broker_ts"))
+        known = carried.where("id IS NOT NULL").drop("newest_ts")
+        found = sessions.session_parts(rows.where(~is_late), gap_seconds, width)
+        merged = materialize(sessions.merge_sessions(found.unionByName(known), gap_seconds))
+        is_closed = F.coalesce(F.col("last_ts") <= F.lit(closed_by(newest)), F.lit(False))
+        late = sessions.single_sessions(rows.where(is_late))
+        results = merged.where(is_closed).withColumn("output", F.lit("session")).unionByName(late.withColumn("output", F.lit("late")))
+        newest_row = rows.sparkSession.createDataFrame([(newest,)], "newest_ts bigint")
+        return (
+            sessions.with_times(results, gap_seconds, "output"),
+            merged.where(~is_closed).unionByName(newest_row, allowMissingColumns=True),
+        )
+
+    return step
 
 
 def window_min_native(
@@ -122,10 +121,8 @@ def window_min_native(
     lateness, so a window keeps updating until its lateness has passed, and
     state for older windows is dropped. Readings behind the watermark are
     dropped rather than routed to a side output; use
-    ``window_min_with_late_output`` when late readings must be kept.
+    ``window_minimum_step`` when late readings must be kept.
     """
-    from keyflow.functions.order import coldest_first_key, time_of_millis
-
     coldest = F.min(coldest_first_key("ts", "kafka_partition", "kafka_offset")).alias("m")
     return (
         readings.withWatermark("event_time", f"{delay_ms + lateness_ms} milliseconds")

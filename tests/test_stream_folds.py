@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from keyflow.plans import streams
+from keyflow.plans import streams, windows
 from tests.feeds import BASE, FEED_SCHEMA, java_text
 from tests.test_time_limits import _add_file
 
@@ -22,6 +22,13 @@ def messages():
     ]
 
 
+@pytest.fixture(scope="module")
+def late_messages(messages):
+    """The same messages, some of them with event times 40 to 200 s behind their arrival."""
+    rng = random.Random(6)
+    return [(*m, rng.choice([0, 0, 0, 0, 1, 40, 70, 200])) for m in messages]
+
+
 def _run_in_parts(spark, tmp_path, messages, job):
     """The job's result after each of three files; partition 2 lags, and the last file repeats a message."""
     first = [m for m in messages if m[2] < (20 if m[0] == 2 else 60)]
@@ -30,7 +37,8 @@ def _run_in_parts(spark, tmp_path, messages, job):
     data, base, results = str(tmp_path / "data"), str(tmp_path / "job"), []
     for k, part in enumerate([first, second, third]):
         rows = [
-            (p, o, BASE + dt.timedelta(seconds=s), None, f"{i},{1000 + 3 * s + p},{java_text(t)}") for p, o, s, i, t in part
+            (p, o, BASE + dt.timedelta(seconds=s), None, f"{i},{1000 + 3 * s + p - sum(behind)},{java_text(t)}")
+            for p, o, s, i, t, *behind in part
         ]
         spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{data}/part{k}")
         _add_file(tmp_path, data, f"part{k}", "sensor_feed.parquet" if k == 0 else f"sensor_feed-{k}.parquet")
@@ -93,3 +101,43 @@ def test_running_word_counts_continue_after_a_restart(spark, tmp_path):
         counts = streams.word_running_count_stream(spark, data, base=base).where("word = 'so'")
         ordered = counts.orderBy("file_path", "line_no", "token_pos")
         assert [r["count"] for r in ordered.collect()] == list(range(1, 3 * k + 4))
+
+
+def test_window_minima_and_late_readings_equal_the_batch_jobs(spark, tmp_path, late_messages):
+    _, results = _run_in_parts(spark, tmp_path, late_messages, streams.window_min_stream_late_output)
+    data = str(tmp_path / "batch")
+    feed = [spark.read.parquet(str(p)) for p in (tmp_path / "data").glob("sensor_feed*.parquet")]
+    feed[0].unionAll(feed[1]).unionAll(feed[2]).write.parquet(f"{data}/sensor_feed.parquet")
+
+    def key(r):
+        return r["id"], r["window_start"], r["kafka_partition"], r["kafka_offset"]
+
+    late = {(r["kafka_partition"], r["kafka_offset"]) for r in windows.late_readings_side_output(spark, data).collect()}
+    found = [(r["kafka_partition"], r["kafka_offset"]) for r in results[-1] if r["output"] == "late"]
+    assert late and sorted(late) == sorted(found)
+    minima = {key(r) for r in windows.window_min_reading(spark, data).collect()}
+    updates = {key(r) for r in results[-1] if r["output"] == "update"}
+    assert minima <= updates
+    assert {k[:2] for k in minima} == {k[:2] for k in updates}
+
+
+def test_sessions_and_late_readings_add_up(spark, tmp_path, late_messages):
+    # a made-up last reading, on a sensor and partition of its own, far enough ahead to close all sessions
+    closing = [(p, 900 + k, 500 + k, "end", 1.0, -9000 * k) for k in range(2) for p in range(3)]
+    _, results = _run_in_parts(spark, tmp_path, late_messages + closing, streams.session_window_stream)
+    rows = [r for r in results[-1] if r["id"] != "end"]
+    assert sum(r["count"] for r in rows) == len(late_messages)
+    sessions = [r for r in rows if r["output"] == "session"]
+    assert {r["id"] for r in sessions} == {"a", "b"}
+    assert all((r["session_end"] - r["session_start"]).total_seconds() >= 60 for r in rows)
+
+
+def test_word_totals_come_once_per_micro_batch(spark, tmp_path):
+    data, base = str(tmp_path / "data"), str(tmp_path / "job")
+    for k, lines in enumerate([["so it is  so", ""], ["it was", "   "]]):
+        rows = [(f"{k}.txt", n, line) for n, line in enumerate(lines)]
+        spark.createDataFrame(rows, "file_path string, line_no long, line string").coalesce(1).write.parquet(f"{data}/p{k}")
+        _add_file(tmp_path, data, f"p{k}", f"prose_lines{k or ''}.parquet")
+        for _ in range(2):  # a run without new lines adds nothing
+            totals = streams.rolling_sum_per_word_stream(spark, data, base=base).collect()
+    assert sorted(map(tuple, totals)) == [(0, "", 2), (0, "is", 1), (0, "it", 1), (0, "so", 2), (1, "it", 2), (1, "was", 1)]
