@@ -8,6 +8,8 @@ for a timestamp gives a null ``event_time`` rather than failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def event_time_of(ts: Column) -> Column:
     return F.timestamp_micros(F.try_multiply(ts, F.lit(1_000_000)))
 
 
-def parse_feed(messages: DataFrame) -> DataFrame:
-    """Every message with its parse outcome (``reason`` null when valid)."""
-    p = parse_reading_columns(messages, F.col("payload"), ["kafka_partition", "kafka_offset", "broker_ts"])
+def parse_feed(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every message with its parse outcome (``reason`` null when valid), and the columns named in ``also``."""
+    p = parse_reading_columns(messages, F.col("payload"), ["kafka_partition", "kafka_offset", "broker_ts", *also])
     return p.select(
         "kafka_partition",
         "kafka_offset",
@@ -37,6 +39,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         "ts",
         "temperature",
         event_time_of(F.col("ts")).alias("event_time"),
+        *also,
     )
 
 
@@ -68,9 +71,9 @@ def feed_rejects(feed: DataFrame, dedup: bool = True) -> DataFrame:
     return rows_where(parse_feed(messages), F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line with its parse outcome; one trailing CR is removed first."""
-    p = parse_reading_columns(lines, strip_one_cr("line"), ["file_path", "line_no"])
+def parse_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every landed line with its parse outcome, and the columns named in ``also``; one trailing CR is removed first."""
+    p = parse_reading_columns(lines, strip_one_cr("line"), ["file_path", "line_no", *also])
     return p.select(
         "file_path",
         "line_no",
@@ -80,11 +83,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "ts",
         "temperature",
         event_time_of(F.col("ts")).alias("event_time"),
+        *also,
     )
 
 
-def line_readings(lines: DataFrame) -> DataFrame:
-    return rows_where(parse_lines(lines), F.col("reason").isNull(), FILE_READING_COLUMNS)
+def line_readings(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    return rows_where(parse_lines(lines, also), F.col("reason").isNull(), (*FILE_READING_COLUMNS, *also))
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:

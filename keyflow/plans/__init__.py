@@ -12,5 +12,7 @@ modules group the jobs by what they work on:
   and late data, window hooks;
 * ``delivery`` - payloads for topics, hashes, search indexes and relational
   upserts, and the random-walk generator;
+* ``reports`` - gateway health, overheating episodes, the history of all
+  readings;
 * ``streams`` - the Structured Streaming forms, run to completion.
 """

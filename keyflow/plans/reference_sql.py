@@ -485,6 +485,50 @@ WINDOW_HIGH_SHARE_SQL = (
 FROM readings GROUP BY id, ts // 15"""
 )
 
+GATEWAY_DAILY_HEALTH_SQL = (
+    FEED_READINGS_CTE
+    + _classified(2000)
+    + """, counted AS (
+    SELECT kafka_partition, kafka_offset, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS arrival_date, msg_key, count(*) AS n
+    FROM sensor_feed GROUP BY ALL
+)
+SELECT arrival_date, msg_key, count(*) AS messages, sum(n - 1) AS redelivered,
+    count(*) FILTER (reason IS NOT NULL) AS rejected, count(*) FILTER (class = 'too_late') AS too_late,
+    count(DISTINCT id) AS sensors
+FROM counted JOIN assessed USING (kafka_partition, kafka_offset) LEFT JOIN labelled USING (kafka_partition, kafka_offset)
+GROUP BY arrival_date, msg_key"""
+)
+
+HIGH_TEMP_EPISODES_SQL = (
+    FEED_READINGS_CTE
+    + f""", numbered AS (
+    SELECT *, {IS_HIGH} AS high, row_number() OVER w AS n, sum(CAST({IS_HIGH} AS INT)) OVER w AS n_high,
+        min(CASE WHEN {IS_HIGH} THEN NULL ELSE ts END) OVER (
+            PARTITION BY id ORDER BY ts, {ARRIVAL} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_normal_ts
+    FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts, {ARRIVAL} ROWS UNBOUNDED PRECEDING)
+)
+SELECT arg_min(kafka_partition, n) AS kafka_partition, arg_min(kafka_offset, n) AS kafka_offset, id, min(ts) AS start_ts,
+    max(ts) AS end_ts, count(*) AS readings, max(temperature) AS peak_temperature, min(next_normal_ts) AS cleared_ts
+FROM numbered WHERE high GROUP BY id, n - n_high"""
+)
+
+READING_HISTORY_SQL = (
+    FEED_READINGS_CTE
+    + ", "
+    + FILE_READINGS_CTES
+    + """, arrivals AS (
+    SELECT id, ts, temperature, kafka_partition || ':' || kafka_offset AS origin, a_us AS arrival, 1 AS from_topic,
+        kafka_partition AS a, kafka_offset AS b, '' AS c, 0 AS d
+    FROM readings
+    UNION ALL
+    SELECT id, ts, temperature, file_path || ':' || line_no, epoch_us(file_mtime), 0, 0, 0, file_path, line_no
+    FROM file_readings JOIN landing_lines USING (file_path, line_no)
+)
+SELECT id, ts, temperature, origin, count(*) OVER (PARTITION BY id, ts) AS readings
+FROM arrivals
+QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY arrival DESC, from_topic DESC, a DESC, b DESC, c DESC, d DESC) = 1"""
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL computing the job's result."""
@@ -549,4 +593,7 @@ def reference_sql() -> dict[str, str]:
         "window_firing_log": WINDOW_FIRING_LOG_SQL,
         "ascending_watermark_window_min": ASCENDING_WATERMARK_WINDOW_MIN_SQL,
         "processing_time_late_output": PROCESSING_TIME_LATE_OUTPUT_SQL,
+        "gateway_daily_health": GATEWAY_DAILY_HEALTH_SQL,
+        "high_temp_episodes": HIGH_TEMP_EPISODES_SQL,
+        "reading_history": READING_HISTORY_SQL,
     }
