@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import epoch_day
-from keyflow.operators import parsing, routing
+from keyflow.operators import parsing, routing, time_windows
 from keyflow.operators.words import line_tokens, word_counts_from_lines
 from keyflow.plans import inputs
 from keyflow.session import job_folder
@@ -169,6 +169,21 @@ def window_min_stream_late_output(spark: SparkSession, data_dir: str, base: str
     )
 
 
+def processing_time_window_count_live(
+    spark: SparkSession, data_dir: str, size_seconds: int = 15, base: str | None = None
+) -> DataFrame:
+    """Readings per sensor in windows of the running job's own clock, read once per micro-batch."""
+    base = base or job_folder(spark, "processing_time_window_count_live")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = time_windows.live_clock_window_counts(batch, size_seconds)
+        counts.write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
+
+    drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")
+    counts = spark.read.parquet(f"{base}/counts")
+    return counts.groupBy("id", "window_end_ms").agg(F.sum("count").alias("count"))
+
+
 def rolling_sum_per_word_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Once per micro-batch of a line stream, the total so far of every word in it.
 

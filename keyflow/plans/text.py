@@ -9,6 +9,7 @@ from keyflow.functions.text import java_split, utf16_length
 from keyflow.operators import words
 from keyflow.plans import inputs
 from keyflow.sinks.text import labelled_lines, write_table, write_text
+from keyflow.sources.landing import read_text_lines
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts_from_lines(inputs.prose(spark, data_dir))
 
 
+def word_count_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each distinct token over all text files under ``folder``, large files included."""
+    return words.word_counts_from_lines(read_text_lines(spark, folder))
+
+
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``(word, 1)`` row per token, with its line and 1-based position."""
     return words.line_tokens(inputs.prose(spark, data_dir))

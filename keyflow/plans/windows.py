@@ -83,11 +83,6 @@ def processing_time_window_count(spark: SparkSession, data_dir: str, size_second
     return time_windows.processing_time_window_counts(inputs.readings(spark, data_dir), size_seconds)
 
 
-def processing_time_window_count_live(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:
-    """Readings per sensor in 15 s windows of the job's own wall clock."""
-    return time_windows.live_clock_window_counts(inputs.readings(spark, data_dir), size_seconds)
-
-
 def processing_time_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late output of 15 s processing-time windows with 60 s lateness: always empty."""
     return time_windows.processing_time_late_output(inputs.readings(spark, data_dir))

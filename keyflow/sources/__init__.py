@@ -2,7 +2,7 @@
 
 from keyflow.sources.feed import feed_messages, read_kafka_topic
 from keyflow.sources.generator import random_walk, random_walk_stream
-from keyflow.sources.landing import landed_lines, read_landing_folder, read_socket_lines, read_text_folder
+from keyflow.sources.landing import landed_lines, read_landing_folder, read_socket_lines, read_text_folder, read_text_lines
 from keyflow.sources.tables import read_table, table_path, table_stream
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "read_socket_lines",
     "read_table",
     "read_text_folder",
+    "read_text_lines",
     "table_path",
     "table_stream",
 ]

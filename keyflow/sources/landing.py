@@ -40,7 +40,8 @@ def read_text_folder(
 ) -> DataFrame:
     """``file_path, line_no, line, file_mtime`` for every line of every file under ``folder``.
 
-    Blank lines are rows too. As a stream, each new file is taken once; the
+    Blank lines are rows too. A file is one row until it is split into lines;
+    ``read_text_lines`` suits files too large for that. As a stream, each new file is taken once; the
     checkpoint of the query that reads it records which files were taken.
     """
     reader = spark.readStream if streaming else spark.read
@@ -51,6 +52,16 @@ def read_text_folder(
     return _file_lines(reader.load(folder))
 
 
+def read_text_lines(spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*") -> DataFrame:
+    """``file_path, line`` for every line of every file under ``folder``, without line numbers.
+
+    Files are read in splits, so a file of any size spreads over the tasks.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("text").option("lineSep", "\n")
+    lines = reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), strip_one_cr("value").alias("line"))
+
+
 def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*.csv") -> DataFrame:
     """Lines of every landed reading file under ``folder`` (recursively), as landed, with no parsing."""
     return read_text_folder(spark, folder, streaming, glob)

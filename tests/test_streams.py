@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 import uuid
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from keyflow.operators import parsing, rolling
-from keyflow.plans import delivery, streams
+from keyflow.plans import delivery, streams, text
 from keyflow.sinks.relational import upserted_table
 from keyflow.sources.landing import landed_lines, read_landing_folder
 
@@ -187,3 +188,25 @@ def test_delivery_streams_resume(spark, tmp_path):
     _write_feed(second, f"{folder}/sensor_feed_2.parquet")
     assert run() == (25, 25, 25, 25)
     assert "(snesor_10,38.4,high temp warning)" in {r["value"] for r in spark.read.parquet(states).collect()}
+
+
+def test_live_windows_count_every_reading_by_the_clock(spark, tmp_path):
+    _, folder, second = _feed_in_two_parts(spark, tmp_path)
+    start, base = time.time() * 1000, str(tmp_path / "live")
+    assert sum(r["count"] for r in streams.processing_time_window_count_live(spark, folder, base=base).collect()) == 12
+    _write_feed(second, f"{folder}/sensor_feed_2.parquet")
+    rows = streams.processing_time_window_count_live(spark, folder, base=base).collect()
+    assert sum(r["count"] for r in rows) == 25
+    assert all(start < r["window_end_ms"] <= time.time() * 1000 + 15_000 and r["window_end_ms"] % 15_000 == 0 for r in rows)
+
+
+def test_words_of_files_read_in_splits(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"so it is\r\n\nso  \n" + b"la la\n" * 1000)
+    (tmp_path / "b.txt").write_bytes(b"it is so")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        counts = {r["word"]: r["count"] for r in text.word_count_of_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert counts == {"so": 3, "it": 2, "is": 2, "": 1, "la": 2000}
