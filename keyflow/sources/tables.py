@@ -17,12 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a file stream, so a job can run on it as on a feed.
 
-    The folder is watched with a glob for the table's files, so files added
-    later with the same name pattern (``name*.parquet``) arrive as new
-    micro-batches, and the checkpoint records which files were taken.
+    The table may be one file or a folder of files. What is added later with
+    the same name pattern (``name*.parquet``) arrives in new micro-batches,
+    and the checkpoint records which files were taken.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

@@ -1,9 +1,8 @@
-"""Keyed state folds for streams: one output row per input row, in arrival order.
+"""The random walk on a stream: a running sum per sensor, kept in Spark's keyed state.
 
-Within a micro-batch a key's rows arrive in several unordered pandas chunks,
-so each fold concatenates them and sorts by the arrival columns first. Across
-micro-batches the fold continues from the stored state, so results equal the
-batch jobs as long as each key's rows arrive in order across batches.
+Within a micro-batch a sensor's steps come in several unordered pandas chunks,
+so they are joined and sorted by tick first. The sum then goes on from the
+stored state.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-ARRIVAL = ["broker_ts", "kafka_partition", "kafka_offset"]
-
 
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]

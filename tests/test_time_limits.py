@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.plans import ingest, streams, windows
+from keyflow.plans import ingest, reports, streams, windows
 from tests.feeds import feed_of
 
 # Made up: a sensor clock in microseconds, and the largest number that parses.
@@ -13,7 +13,7 @@ FAR = ["far,1709251201000000,1.5", "far,9223372036854775807,2.5", "far,-92233720
 @pytest.fixture(scope="module")
 def far_feed(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("far"))
-    near = [f"near,{1709251200 + 20 * k},{k}.5" for k in range(6)]
+    near = [f"near,{1709251200 + 20 * k},3{k}.5" for k in range(6)]
     feed_of(spark, near[:3] + FAR + near[3:]).write.parquet(f"{folder}/sensor_feed.parquet")
     return folder
 
@@ -29,6 +29,9 @@ def far_feed(spark, tmp_path_factory):
         windows.session_window_stats,
         windows.ascending_watermark_window_min,
         windows.window_user_function,
+        reports.high_temp_episodes,
+        streams.session_window_stream,
+        streams.window_min_stream_late_output,
     ],
 )
 def test_far_timestamps_leave_other_sensors_alone(spark, far_feed, job):
