@@ -3,9 +3,11 @@
 1. Seed patterns find e-mail addresses, IP addresses, card and phone numbers.
 2. The words before a seed are a lexical pattern. Other words with digits that
    follow the same words are candidates.
-3. Patterns and values form a graph. A pattern is as reliable as the values it
-   is seen with, and a value as likely as its reliable patterns make it. A few
-   rounds of scoring let found values support further patterns.
+3. Patterns and values form a graph. Known values of one kind speak for a
+   pattern and known values of other kinds against it; unknown ones only
+   dilute the evidence, which grows with the number of known values. A value
+   is as likely as the share of its places that follow reliable patterns. A
+   few rounds of scoring let found values support further patterns.
 4. Candidates that score high enough are reported beside the seeds.
 
 Only built-in functions run: texts are scanned once, and what goes on is spans
@@ -39,9 +41,13 @@ CANDIDATE = r"[0-9][^\s]{5,}+"
 #: How far before a span its context is looked for.
 CONTEXT = 60
 ROUNDS = 3
+#: Known values that a context needs, and the share of them that must be of one kind.
 MIN_VALUES = 3
-MIN_RELIABILITY = 0.8
-MIN_SCORE = 0.8
+MIN_PURITY = 0.8
+#: Least share of known values times the logarithm of their number.
+MIN_EVIDENCE = 1.0
+#: Least share of a value's places that follow reliable contexts.
+MIN_SCORE = 0.5
 BLOCK = 64
 
 
@@ -135,18 +141,25 @@ def contexts(before: Column) -> Column:
     return F.when(F.size(words) > 1, F.array(one, two)).when(F.size(words) == 1, F.array(one))
 
 
+def evidence(known: Column, values: Column) -> Column:
+    """How much ``known`` values of one kind among all ``values`` of a context say for that kind."""
+    return known / values * F.log2(known + 1)
+
+
 def learn_values(spans: DataFrame) -> DataFrame:
     """``value, kind_no``: candidates that reliable contexts mark as a kind of personal data.
 
-    ``spans`` has ``value, kind_no, before``; candidates have no kind. A
-    context's reliability for a kind is the mean score of its distinct values.
+    ``spans`` has ``value, kind_no, before``; candidates have no kind.
     """
     links = materialize(
         spans.select("value", "kind_no", F.explode(contexts(F.col("before"))).alias("context"))
         .groupBy("context", "value")
-        .agg(F.min("kind_no").alias("seed_kind"))
+        .agg(F.min("kind_no").alias("seed_kind"), F.count(F.lit(1)).alias("places"))
     )
-    unknown = links.filter("seed_kind IS NULL").select("context", "value")
+    unknown = links.filter("seed_kind IS NULL").select("context", "value", "places")
+    # Every place has a context of one word, and most have one of two words as well.
+    pair = F.contains("context", F.lit(" "))
+    all_places = unknown.filter(~pair).groupBy("value").agg(F.sum("places").alias("all_places"))
     found = None
     for _ in range(ROUNDS):
         scored = links.withColumn("kind_no", F.col("seed_kind")).withColumn("score", F.lit(1.0))
@@ -159,21 +172,28 @@ def learn_values(spans: DataFrame) -> DataFrame:
             )
         of_kind = [F.sum(F.when(F.col("kind_no") == k, F.col("score")).otherwise(0.0)) for k in range(len(KINDS))]
         sums = F.array_max(F.array(*[F.struct(s.alias("sum"), F.lit(k).alias("kind_no")) for k, s in enumerate(of_kind)]))
+        known = F.sum(F.when(F.col("kind_no").isNotNull(), F.col("score")).otherwise(0.0))
         reliable = (
             scored.groupBy("context")
-            .agg(sums.alias("best"), F.count(F.lit(1)).alias("n"))
-            .select("context", F.col("best.kind_no").alias("kind_no"), (F.col("best.sum") / F.col("n")).alias("reliability"), "n")
-            .filter((F.col("n") >= MIN_VALUES) & (F.col("reliability") >= MIN_RELIABILITY))
+            .agg(sums.alias("best"), known.alias("known"), F.count(F.lit(1)).alias("n"))
+            .select("context", "best.kind_no", "best.sum", "known", "n")
+            .filter((F.col("sum") >= MIN_VALUES) & (F.col("sum") >= MIN_PURITY * F.col("known")))
+            .filter(evidence(F.col("sum"), F.col("n")) >= MIN_EVIDENCE)
+            .select("context", "kind_no")
         )
-        doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("reliability")))))
+        after_one, after_two = (F.sum(F.when(c, F.col("places")).otherwise(0)) for c in (~pair, pair))
         found = materialize(
             unknown.join(reliable, "context")
             .groupBy("value", "kind_no")
-            .agg((1 - doubt).alias("score"))
+            .agg(F.greatest(after_one, after_two).alias("told"))
+            .join(all_places, "value")
+            .select("value", "kind_no", (F.col("told") / F.col("all_places")).alias("score"))
             .filter(F.col("score") >= MIN_SCORE)
             .groupBy("value")
             .agg(F.max_by("kind_no", "score").alias("kind_no"), F.max("score").alias("score"))
         )
+        if found.isEmpty():
+            break
     return found.select("value", "kind_no")
 
 

@@ -153,6 +153,17 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert texts[21] == "Part 5550109990x7 is sold."
 
 
+def test_contexts_teach_with_as_many_unseen_values_as_seeds(spark):
+    # The numbers are made up for the test.
+    known = [(k, f"Entry {k} phone: +1 555 010 {1000 + k} here") for k in range(10)]
+    unseen = [(100 + k, f"Entry phone: 5550{k}12345 here") for k in range(10)]
+    # Numbers of two kinds follow "value", so it tells nothing.
+    mixed = [(200 + k, f"value {'+1 555 020 ' if k % 2 else '10.0.0.'}{100 + k} ends") for k in range(10)]
+    docs = spark.createDataFrame([*known, *unseen, *mixed, (300, "value 777012345 ends")], "doc_id long, text string")
+    learned = personal_data.find_spans(docs).filter("size(learned) > 0").select("doc_id", personal_data.span_list("learned")).collect()
+    assert {tuple(r) for r in learned} == {(100 + k, "phone:13:23") for k in range(10)}
+
+
 def test_redaction_keeps_columns_and_rows(odd_docs):
     redacted = personal_data.redact(odd_docs)
     assert redacted.columns == odd_docs.columns
