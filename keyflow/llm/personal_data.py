@@ -1,18 +1,21 @@
 """Personal data by patterns, and by contexts learned from what the patterns find.
 
 1. Seed patterns find e-mail addresses, IP addresses, card and phone numbers.
-2. The words before a seed are a lexical pattern. Other words with digits that
-   follow the same words are candidates.
+2. The words before a seed are a lexical pattern. Words with digits, groups of
+   numbers and spelled-out addresses that follow the same words are candidates.
 3. Patterns and values form a graph. Known values of one kind speak for a
    pattern and known values of other kinds against it; unknown ones only
    dilute the evidence, which grows with the number of known values. A value
    is as likely as the share of its places that follow reliable patterns. A
    few rounds of scoring let found values support further patterns.
 4. Candidates that score high enough are reported beside the seeds.
+5. Where some patterns proved reliable, a second scan looks for plain words
+   after them. These count against their pattern, and are reported where it
+   stays reliable and the word seldom stands elsewhere.
 
-Only built-in functions run: texts are scanned once, and what goes on is spans
-and their contexts. Scores are grouped sums, so a common context or value is
-summed before it is sent. The scan is linear in the length of a text.
+Only built-in functions run, and what goes on from a scan is spans and their
+contexts. Scores are grouped sums, so a common context or value is summed
+before it is sent. The scans are linear in the length of a text.
 
 Defined cases: a null or empty text has no spans. Null ids and repeated rows
 come back as they are. Spans of different kinds may overlap.
@@ -36,8 +39,16 @@ SEEDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(SEEDS)
-#: A word from its first digit on.
-CANDIDATE = r"[0-9][^\s]{5,}+"
+AT = r"\x20?(?:[(\[{<](?:at|AT|@)[)\]}>]|(?<=\x20)(?:at|AT|@)(?=\x20))\x20?"
+DOT = r"(?:\.|\x20?[(\[{<](?:dot|DOT|\.)[)\]}>]\x20?|\x20(?:dot|DOT)\x20)"
+#: An address as in "name (at) host dot org".
+SPELLED = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{DOT}[A-Za-z0-9_%+-]++)*+{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++"
+#: A word from its first digit on, or from a bracket around its first digits, with the groups of digits after it.
+NUMBER = r"(?:\((?=[0-9]++\)))?+[0-9][^\s]*+(?:(?<=[0-9)])\x20\(?+[0-9][0-9().-]*+(?![^\s,;:!?'\"\]])){0,8}+"
+CANDIDATE = f"{SPELLED}|{NUMBER}"
+#: What may enclose a value or follow it.
+OPENING, CLOSING = "([{<\"'", ".,;:!?)]}>\"'"
+WHITE = " \t\n\v\f\r"
 #: How far before a span its context is looked for.
 CONTEXT = 60
 ROUNDS = 3
@@ -72,7 +83,7 @@ def earlier_total(lengths: Column) -> Column:
 def with_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
     """Adds ``name``: the matches in ``text`` as ``(start, end, value, before)``, in code points."""
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    if "@" in pattern:
+    if name == "email":
         found = F.when(F.contains("text", F.lit("@")), found).otherwise(F.array().cast("array<string>"))
     some = F.size("_found") > 0
     df = df.withColumn("_found", found).withColumn("_between", F.when(some, F.split("text", pattern, -1)))
@@ -119,7 +130,7 @@ def seed_spans(docs: DataFrame) -> DataFrame:
 
     def whole_word(m: Column) -> Column:
         head = F.regexp_extract(m["before"], r"[^\s=:\"'(\[]*$", 0)
-        value = F.rtrim(F.concat(head, m["value"]), F.lit(".,;:!?)]\"'"))
+        value = F.rtrim(F.concat(head, m["value"]), F.lit(CLOSING))
         start = m["start"] - F.length(head)
         before = F.substring(m["before"], F.lit(1), F.length(m["before"]) - F.length(head))
         return F.struct(
@@ -146,10 +157,12 @@ def evidence(known: Column, values: Column) -> Column:
     return known / values * F.log2(known + 1)
 
 
-def learn_values(spans: DataFrame) -> DataFrame:
-    """``value, kind_no``: candidates that reliable contexts mark as a kind of personal data.
+def learn_values(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates that reliable contexts mark as a kind of personal data, and these contexts.
 
-    ``spans`` has ``value, kind_no, before``; candidates have no kind.
+    ``spans`` has ``value, kind_no, before``; candidates have no kind. Returns
+    ``value, kind_no`` and ``context, kind_no, sum, n``: how much the known
+    values of a context weigh, and how many values it has.
     """
     links = materialize(
         spans.select("value", "kind_no", F.explode(contexts(F.col("before"))).alias("context"))
@@ -173,13 +186,13 @@ def learn_values(spans: DataFrame) -> DataFrame:
         of_kind = [F.sum(F.when(F.col("kind_no") == k, F.col("score")).otherwise(0.0)) for k in range(len(KINDS))]
         sums = F.array_max(F.array(*[F.struct(s.alias("sum"), F.lit(k).alias("kind_no")) for k, s in enumerate(of_kind)]))
         known = F.sum(F.when(F.col("kind_no").isNotNull(), F.col("score")).otherwise(0.0))
-        reliable = (
+        reliable = materialize(
             scored.groupBy("context")
             .agg(sums.alias("best"), known.alias("known"), F.count(F.lit(1)).alias("n"))
             .select("context", "best.kind_no", "best.sum", "known", "n")
             .filter((F.col("sum") >= MIN_VALUES) & (F.col("sum") >= MIN_PURITY * F.col("known")))
             .filter(evidence(F.col("sum"), F.col("n")) >= MIN_EVIDENCE)
-            .select("context", "kind_no")
+            .select("context", "kind_no", "sum", "n")
         )
         after_one, after_two = (F.sum(F.when(c, F.col("places")).otherwise(0)) for c in (~pair, pair))
         found = materialize(
@@ -194,7 +207,49 @@ def learn_values(spans: DataFrame) -> DataFrame:
         )
         if found.isEmpty():
             break
-    return found.select("value", "kind_no")
+    return found.select("value", "kind_no"), reliable
+
+
+def plain_words(docs: DataFrame) -> DataFrame:
+    """``key, start, end, value, one, two``: words without digits, and the one and two words before each."""
+    pieces = docs.select(
+        document_key(F.col("doc_id"), F.col("text")).alias("key"), F.split("text", r"(?<=\s)(?=\S)", -1).alias("pieces")
+    )
+    pieces = pieces.withColumn("starts", earlier_total(F.transform("pieces", lambda p: F.length(p))))
+    pieces = pieces.withColumn("words", F.transform("pieces", lambda p: F.rtrim(p, F.lit(WHITE))))
+
+    def placed(word: Column, i: Column) -> Column:
+        bare = F.ltrim(word, F.lit(OPENING))
+        start = F.get("starts", i) + F.length(word) - F.length(bare)
+        one = F.lower(F.get("words", i - 1))
+        two = F.concat(F.lower(F.get("words", i - 2)), F.lit(" "), one)
+        return F.struct(start.alias("start"), F.rtrim(bare, F.lit(CLOSING)).alias("value"), one.alias("one"), two.alias("two"))
+
+    words = pieces.select("key", F.inline(F.transform("words", placed))).filter("value != '' AND NOT value RLIKE '[0-9@]'")
+    return words.withColumn("end", F.col("start") + F.length("value"))
+
+
+def learn_plain_words(docs: DataFrame, reliable: DataFrame) -> DataFrame:
+    """``key, start, kind_no, end``: plain words that the contexts in ``reliable`` mark as personal data.
+
+    The contexts are few beside the words, and go to every task.
+    """
+    words = plain_words(docs)
+    after = words.select("key", "start", "end", "value", F.explode(F.array("one", "two")).alias("context"))
+    after = materialize(after.join(F.broadcast(reliable), "context"))
+    plain = after.groupBy("context", "value").agg(F.lit(1).alias("one")).groupBy("context").agg(F.count("one").alias("plain"))
+    telling = reliable.join(plain, "context").filter(evidence(F.col("sum"), F.col("n") + F.col("plain")) >= MIN_EVIDENCE)
+    told = materialize(after.join(telling.select("context"), "context", "left_semi").select("key", "start", "kind_no", "end", "value").distinct())
+    if told.isEmpty():
+        return told.drop("value")
+    all_places = words.groupBy("value").agg(F.count(F.lit(1)).alias("all_places"))
+    likely = (
+        told.groupBy("value", "kind_no")
+        .agg(F.count(F.lit(1)).alias("told"))
+        .join(all_places, "value")
+        .filter(F.col("told") >= MIN_SCORE * F.col("all_places"))
+    )
+    return told.join(likely.select("value", "kind_no"), ["value", "kind_no"], "left_semi").select("key", "start", "kind_no", "end")
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
@@ -204,13 +259,17 @@ def document_key(doc_id: Column, text: Column) -> Column:
 
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, key, seeds, learned``: spans of every document as arrays of ``(start, kind_no, end)``."""
-    scanned = seed_spans(id_and_text(docs, id_col, text_col)).withColumn("key", document_key(F.col("doc_id"), F.col("text")))
+    texts = id_and_text(docs, id_col, text_col)
+    scanned = seed_spans(texts).withColumn("key", document_key(F.col("doc_id"), F.col("text")))
     scanned = materialize(scanned.select("doc_id", "key", "seeds", "candidates"))
     spans = scanned.select("key", F.explode(F.concat("seeds", "candidates")).alias("span")).select("key", "span.*")
     candidates = spans.filter("kind_no IS NULL").drop("kind_no")
+    values, reliable = learn_values(spans)
+    learned = candidates.join(values, "value").select("key", "start", "kind_no", "end")
+    if not reliable.isEmpty():
+        learned = learned.unionAll(learn_plain_words(texts, reliable))
     learned = (
-        candidates.join(learn_values(spans), "value")
-        .groupBy("key")
+        learned.groupBy("key")
         .agg(F.array_sort(F.collect_set(F.struct("start", "kind_no", "end"))).alias("learned"))
     )
     plain = F.transform("seeds", lambda s: F.struct(s["start"], s["kind_no"], s["end"]))

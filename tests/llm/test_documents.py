@@ -164,6 +164,24 @@ def test_contexts_teach_with_as_many_unseen_values_as_seeds(spark):
     assert {tuple(r) for r in learned} == {(100 + k, "phone:13:23") for k in range(10)}
 
 
+def test_contexts_reveal_words_and_groups(spark):
+    # All identifiers are made up for the test.
+    phones = [(k, f"Entry {k} phone: +1 555 010 {1000 + k} here") for k in range(20)]
+    mails = [(50 + k, f"Entry {k} mail: a{k}@example.com here") for k in range(20)]
+    unseen = {
+        100: ("phone: 555 010 9999 here", "phone: [phone] here"),
+        101: ("phone: (555) 010-9999, here", "phone: [phone], here"),
+        102: ("phone: AB12345 here", "phone: [phone] here"),
+        103: ("mail: jane (at) example dot com here", "mail: [email] here"),
+        104: ("mail: 'janedoe' here", "mail: '[email]' here"),
+        105: ("mail: here we go, here", "mail: here we go, here"),
+        106: ("see jim (at) example dot com and 555 010 7777", "see jim (at) example dot com and 555 010 7777"),
+    }
+    docs = spark.createDataFrame([*phones, *mails, *((k, t) for k, (t, _) in unseen.items())], "doc_id long, text string")
+    redacted = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert {k: redacted[k] for k in unseen} == {k: t for k, (_, t) in unseen.items()}
+
+
 def test_redaction_keeps_columns_and_rows(odd_docs):
     redacted = personal_data.redact(odd_docs)
     assert redacted.columns == odd_docs.columns
