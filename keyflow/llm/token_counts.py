@@ -19,9 +19,11 @@ numbers that rise along the file.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,35 @@ from keyflow.session import materialize
 
 BLOCK_TOKENS = 1 << 16
 SCAN_BLOCKS = 1024
+#: Blocks that one task reads in a row.
+RANGE_BLOCKS = 64
 
 
 def read_token_blocks(spark: SparkSession, path: str, token_bytes: int = 4) -> DataFrame:
-    """``file, block, tokens`` of the flat files in a folder, each file at most 2 GB, as Spark reads them whole."""
+    """``file, block, tokens`` of the flat files in a folder, of any size.
+
+    Spark lists the files without their content. Each task then reads only its
+    own ranges, from any store that Arrow's file systems reach.
+    """
     size = BLOCK_TOKENS * token_bytes
-    files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    last = F.floor((F.col("length") - 1) / size)
-    return files.select("path", "content", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")).select(
-        F.col("path").alias("file"),
-        "block",
-        F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("tokens"),
-    )
+    files = spark.read.format("binaryFile").load(path).filter("length > 0").select(F.col("path").alias("file"), "length")
+    ranges = files.select("file", "length", F.explode(F.expr(f"sequence(0L, (length - 1) div {size * RANGE_BLOCKS})")).alias("range"))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, name = fs.FileSystem.from_uri(quote(row["file"], safe="/:@"))
+                first = row["range"] * RANGE_BLOCKS
+                with store.open_input_file(name) as file:
+                    for block in range(first, min(first + RANGE_BLOCKS, -(-row["length"] // size))):
+                        file.seek(block * size)
+                        tokens = file.read(min(size, row["length"] - block * size))
+                        yield pa.RecordBatch.from_pydict(
+                            {"file": [row["file"]], "block": pa.array([block], pa.int64()), "tokens": pa.array([tokens], pa.binary())}
+                        )
+
+    return ranges.repartition(tasks).mapInArrow(read, "file string, block long, tokens binary")
 
 
 def _end_places(blocks: DataFrame, end_id: int, token_bytes: int) -> DataFrame:

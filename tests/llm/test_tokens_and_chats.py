@@ -4,7 +4,8 @@ import json
 
 import numpy as np
 
-from keyflow.llm.token_counts import count_tokens
+from keyflow.llm import token_counts
+from keyflow.llm.token_counts import count_tokens, read_token_blocks
 from keyflow.llm.tool_calls import faults, link_tool_calls
 
 
@@ -29,6 +30,23 @@ def test_documents_over_many_blocks(spark):
     assert count_tokens(blocks.limit(0), 7).count() == 0
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "BLOCK_TOKENS", 8)
+    monkeypatch.setattr(token_counts, "RANGE_BLOCKS", 2)
+    ids = np.arange(1001, dtype="<u4") % 90
+    ids.tofile(tmp_path / "a b.bin")
+    (tmp_path / "empty.bin").touch()
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)  # whole files of this size cannot be read
+    try:
+        blocks = read_token_blocks(spark, str(tmp_path)).collect()
+        counts = count_tokens(read_token_blocks(spark, str(tmp_path)), 89).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert b"".join(r["tokens"] for r in sorted(blocks, key=lambda r: r["block"])) == ids.tobytes()
+    assert len(blocks) == 126
+    assert sorted((r["start"], r["n_tokens"]) for r in counts) == [(90 * k, 89 if k < 11 else 11) for k in range(12)]
+
+
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
 
 
