@@ -7,8 +7,8 @@ pointer doubling: every round doubles how far back each call has looked, so a
 chain of a million calls takes twenty rounds. Ordering a chat by step is a
 topological order.
 
-Arguments are checked against the tool's JSON schema (types, required and
-unknown properties, enumerations, items) and written with sorted keys and no
+Arguments are checked against the tool's JSON schema, and a schema with keywords
+that are not supported is refused before the job starts. They are written with sorted keys and no
 spaces, so that equal calls give equal text.
 
 Defined cases: a call without a result has status ``unanswered`` and a result
@@ -21,7 +21,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,22 +43,153 @@ TYPES = {
 }
 
 
-def faults(value: object, schema: dict, path: str = "$") -> list[str]:
-    """Where and why ``value`` breaks a JSON schema."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{path}: not of type {kind}"]
-    found = [] if "enum" not in schema or value in schema["enum"] else [f"{path}: not one of the listed values"]
+#: Keywords that hold one schema, a list of them, or schemas by name. Those in ``SAME`` are about the value itself.
+ONE = {"additionalProperties", "propertyNames", "items", "additionalItems", "contains", "not", "if", "then", "else"}
+MANY = {"prefixItems", "anyOf", "allOf", "oneOf"}
+NAMED = {"properties", "patternProperties", "$defs", "definitions"}
+SAME = {"anyOf", "allOf", "oneOf", "not", "if", "then", "else"}
+#: Keyword, the types it is about, when it is broken, and what is said then.
+LIMITS = [
+    ("minimum", (int, float), lambda v, x: v < x, "less than"),
+    ("maximum", (int, float), lambda v, x: v > x, "more than"),
+    ("exclusiveMinimum", (int, float), lambda v, x: v <= x, "not more than"),
+    ("exclusiveMaximum", (int, float), lambda v, x: v >= x, "not less than"),
+    ("multipleOf", (int, float), lambda v, x: not math.isfinite(v) or Fraction(str(v)) % Fraction(str(x)) != 0, "not a multiple of"),
+    ("minLength", str, lambda v, x: len(v) < x, "shorter than"),
+    ("maxLength", str, lambda v, x: len(v) > x, "longer than"),
+    ("pattern", str, lambda v, x: not re.search(x, v), "does not match"),
+    ("minItems", list, lambda v, x: len(v) < x, "fewer items than"),
+    ("maxItems", list, lambda v, x: len(v) > x, "more items than"),
+    ("minProperties", dict, lambda v, x: len(v) < x, "fewer properties than"),
+    ("maxProperties", dict, lambda v, x: len(v) > x, "more properties than"),
+]
+PLAIN = {"type", "enum", "const", "required", "uniqueItems", "minContains", "maxContains", "$ref", *(k for k, *_ in LIMITS)}
+#: These describe a value and never reject one.
+NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly"}
+
+
+def referred(root: dict | bool, ref: str) -> dict | bool:
+    """The part of ``root`` that a reference such as ``#/$defs/name`` names."""
+    if ref != "#" and not ref.startswith("#/"):
+        raise ValueError(f"unsupported reference {ref}")
+    part = root
+    for name in unquote(ref).split("/")[1:]:
+        name = name.replace("~1", "/").replace("~0", "~")
+        try:
+            part = part[int(name)] if isinstance(part, list) else part[name]
+        except (KeyError, IndexError, TypeError, ValueError):
+            raise ValueError(f"no schema at {ref}") from None
+    return part
+
+
+def check_schema(root: dict | bool) -> None:
+    """Raises ``ValueError`` for a schema that ``faults`` cannot apply in full."""
+    waiting, done = [root], set()
+
+    def visit(schema: dict | bool, around: frozenset) -> None:
+        if isinstance(schema, bool):
+            return
+        if not isinstance(schema, dict):
+            raise ValueError(f"not a schema: {schema!r}")
+        if id(schema) in around:
+            raise ValueError("a schema refers to itself for the same value")
+        if id(schema) in done:
+            return
+        if unknown := schema.keys() - ONE - MANY - NAMED - PLAIN - NOTES:
+            raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        kinds = schema.get("type", [])
+        if unknown := set([kinds] if isinstance(kinds, str) else kinds) - TYPES.keys():
+            raise ValueError(f"unknown types: {', '.join(sorted(unknown))}")
+        for pattern in [schema.get("pattern", ""), *schema.get("patternProperties", {})]:
+            try:
+                re.compile(pattern)
+            except re.error as error:
+                raise ValueError(f"unsupported pattern {pattern}: {error}") from None
+        for key in schema.keys() & (ONE | MANY | NAMED):
+            part = schema[key]
+            parts = part.values() if key in NAMED else part if isinstance(part, list) else [part]
+            for inner in parts:
+                if key in SAME:
+                    visit(inner, around | {id(schema)})
+                else:
+                    waiting.append(inner)
+        if "$ref" in schema:
+            visit(referred(root, schema["$ref"]), around | {id(schema)})
+        done.add(id(schema))
+
+    while waiting:
+        visit(waiting.pop(), frozenset())
+
+
+def has_type(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
+
+
+def comparable(value: object) -> str:
+    """Equal for equal JSON values: 1 and 1.0 are, 1 and true are not."""
+    return canonical(json.loads(canonical(value), parse_float=lambda t: int(float(t)) if float(t).is_integer() else float(t)))
+
+
+def faults(value: object, schema: dict | bool, path: str = "$", root: dict | bool | None = None) -> list[str]:
+    """Where and why ``value`` breaks a JSON schema that ``check_schema`` accepts."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    root = schema if root is None else root
+
+    def inner(part: dict | bool, item: object = value, at: str = path) -> list[str]:
+        return faults(item, part, at, root)
+
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, k) for k in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
+    found = []
+    if "enum" in schema and comparable(value) not in map(comparable, schema["enum"]):
+        found.append(f"{path}: not one of the listed values")
+    if "const" in schema and comparable(value) != comparable(schema["const"]):
+        found.append(f"{path}: not the fixed value")
+    for key, types, broken, said in LIMITS:
+        if key in schema and isinstance(value, types) and not isinstance(value, bool) and broken(value, schema[key]):
+            found.append(f"{path}: {said} {schema[key]}")
+    if "$ref" in schema:
+        found += inner(referred(root, schema["$ref"]))
+    for part in schema.get("allOf", []):
+        found += inner(part)
+    if "anyOf" in schema and all(inner(part) for part in schema["anyOf"]):
+        found.append(f"{path}: fits none of the schemas")
+    if "oneOf" in schema and (n := sum(not inner(part) for part in schema["oneOf"])) != 1:
+        found.append(f"{path}: fits {n} of the schemas, not one")
+    if "not" in schema and not inner(schema["not"]):
+        found.append(f"{path}: fits the excluded schema")
+    if "if" in schema:
+        found += inner(schema.get("else" if inner(schema["if"]) else "then", True))
     if isinstance(value, dict):
-        properties = schema.get("properties", {})
+        properties, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         found += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
-        if schema.get("additionalProperties", True) is False:
-            found += [f"{path}.{name}: unknown" for name in sorted(value.keys() - properties.keys())]
-        for name in sorted(value.keys() & properties.keys()):
-            found += faults(value[name], properties[name], f"{path}.{name}")
-    if isinstance(value, list) and "items" in schema:
+        others = schema.get("additionalProperties", True)
+        for name in sorted(value):
+            parts = [properties[name]] if name in properties else []
+            parts += [part for pattern, part in patterns.items() if re.search(pattern, name)]
+            if not parts and others is False:
+                found.append(f"{path}.{name}: unknown")
+            for part in parts or [others] * (others is not False):
+                found += inner(part, value[name], f"{path}.{name}")
+            if inner(schema.get("propertyNames", True), name):
+                found.append(f"{path}.{name}: name not allowed")
+    if isinstance(value, list):
+        items = schema.get("items", True)
+        first = items if isinstance(items, list) else schema.get("prefixItems", [])
+        rest = schema.get("additionalItems", True) if isinstance(items, list) else items
         for k, item in enumerate(value):
-            found += faults(item, schema["items"], f"{path}[{k}]")
+            found += inner(first[k] if k < len(first) else rest, item, f"{path}[{k}]")
+        if schema.get("uniqueItems") and len(set(map(comparable, value))) < len(value):
+            found.append(f"{path}: repeated items")
+        if "contains" in schema:
+            n = sum(not inner(schema["contains"], item) for item in value)
+            if not schema.get("minContains", 1) <= n <= schema.get("maxContains", n):
+                found.append(f"{path}: {n} items fit the schema of contained ones")
     return found
 
 
@@ -93,6 +227,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     call_id, step, status, faults, message``, the message being the canonical
     JSON of the call with its result.
     """
+    for schema in schemas.values():
+        check_schema(schema)
     ids = ["conv_id", "call_id"]
     first = F.min_by(F.struct("after", "name", "arguments"), F.struct("turn", "name", "arguments"))
     calls = materialize(calls.dropna(subset=ids).groupBy(*ids).agg(first.alias("call")).select(*ids, "call.*"))

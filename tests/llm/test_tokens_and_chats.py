@@ -3,10 +3,11 @@
 import json
 
 import numpy as np
+import pytest
 
 from keyflow.llm import token_counts
 from keyflow.llm.token_counts import count_tokens, read_token_blocks
-from keyflow.llm.tool_calls import faults, link_tool_calls
+from keyflow.llm.tool_calls import check_schema, faults, link_tool_calls
 
 
 def test_documents_over_many_blocks(spark):
@@ -77,3 +78,29 @@ def test_schema_faults():
     schema = {"type": "array", "items": {"enum": [1, "a"]}}
     assert faults([1, "a", 2], schema) == ["$[2]: not one of the listed values"]
     assert faults(True, {"type": "integer"}) == ["$: not of type integer"]
+
+
+@pytest.mark.parametrize(
+    "schema, good, bad",
+    [
+        ({"type": ["string", "null"]}, [None, "a"], [1]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 3, "type": "integer"}]}, ["a", 3, 3.0], [2, True]),
+        ({"oneOf": [{"multipleOf": 0.1}, {"multipleOf": 0.25}]}, [0.3], [0.5, 0.33]),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"items": {"$ref": "#/$defs/a"}, "maxItems": 1}}}, [[[]]], [[[1, 2]]]),
+        ({"const": 1}, [1, 1.0], [True, "1"]),
+        ({"pattern": "^a", "minLength": 2, "maxLength": 3}, ["ab", 5], ["a", "abcd", "ba"]),
+        ({"if": {"required": ["a"]}, "then": {"required": ["b"]}}, [{}, {"a": 1, "b": 1}], [{"a": 1}]),
+        ({"patternProperties": {"^x": {"type": "null"}}, "additionalProperties": False}, [{"x1": None}], [{"x1": 1}, {"y": None}]),
+        ({"uniqueItems": True, "contains": {"const": 2}}, [[1, 2]], [[2, 2.0], [1]]),
+    ],
+)
+def test_schema_keywords(schema, good, bad):
+    check_schema(schema)
+    assert [faults(v, schema) for v in good] == [[]] * len(good)
+    assert all(faults(v, schema) for v in bad)
+
+
+@pytest.mark.parametrize("schema", [{"items": {"unevaluatedItems": False}}, {"$ref": "#"}, {"$ref": "http://a/b"}, {"type": "text"}, {"pattern": "("}])
+def test_schemas_that_cannot_be_applied_are_refused(schema):
+    with pytest.raises(ValueError):
+        check_schema(schema)
