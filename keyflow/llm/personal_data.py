@@ -73,11 +73,12 @@ def earlier_total(lengths: Column) -> Column:
         lambda b: total(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))),
     )
     before = F.aggregate(blocks, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
-    return F.transform(
-        lengths,
-        lambda _, i: F.get(before, F.floor(i / BLOCK).cast("int"))
-        + total(F.slice(lengths, i - i % BLOCK + 1, i % BLOCK)),
-    )
+
+    def in_block(start: Column, b: Column) -> Column:
+        first = b * BLOCK + 1
+        return F.transform(F.slice(lengths, first, F.lit(BLOCK)), lambda _, i: start + total(F.slice(lengths, first, i)))
+
+    return F.flatten(F.transform(before, in_block))
 
 
 def with_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
@@ -215,17 +216,20 @@ def plain_words(docs: DataFrame) -> DataFrame:
     pieces = docs.select(
         document_key(F.col("doc_id"), F.col("text")).alias("key"), F.split("text", r"(?<=\s)(?=\S)", -1).alias("pieces")
     )
-    pieces = pieces.withColumn("starts", earlier_total(F.transform("pieces", lambda p: F.length(p))))
+    pieces = pieces.withColumn("lengths", F.transform("pieces", lambda p: F.length(p)))
+    pieces = pieces.withColumn("starts", earlier_total(F.col("lengths")))
     pieces = pieces.withColumn("words", F.transform("pieces", lambda p: F.rtrim(p, F.lit(WHITE))))
 
-    def placed(word: Column, i: Column) -> Column:
+    # An array used once inside the function would be computed again for every word, so the starts come with the words.
+    def placed(at: Column, i: Column) -> Column:
+        word = at["words"]
         bare = F.ltrim(word, F.lit(OPENING))
-        start = F.get("starts", i) + F.length(word) - F.length(bare)
+        start = at["starts"] + F.length(word) - F.length(bare)
         one = F.lower(F.get("words", i - 1))
         two = F.concat(F.lower(F.get("words", i - 2)), F.lit(" "), one)
         return F.struct(start.alias("start"), F.rtrim(bare, F.lit(CLOSING)).alias("value"), one.alias("one"), two.alias("two"))
 
-    words = pieces.select("key", F.inline(F.transform("words", placed))).filter("value != '' AND NOT value RLIKE '[0-9@]'")
+    words = pieces.select("key", F.inline_outer(F.transform(F.arrays_zip("starts", "words"), placed))).filter("value != '' AND NOT value RLIKE '[0-9@]'")
     return words.withColumn("end", F.col("start") + F.length("value"))
 
 
