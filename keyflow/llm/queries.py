@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
+from keyflow.llm import byte_bpe, exact_dedup, lexical_search, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
 from keyflow.llm.texts import id_and_text
 from keyflow.session import job_folder, materialize
 from keyflow.sources.tables import read_table
@@ -84,6 +84,11 @@ def label_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("doc_id", code.alias("fingerprint"), "component_id")
 
 
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
+
+
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and place, with near-equal bytes per shard, by the first version of a stored map."""
     records = materialize(sharding.slotted_records(read_table(spark, data_dir, "documents")))
