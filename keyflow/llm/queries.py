@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import byte_bpe, exact_dedup, lexical_search, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
+from keyflow.llm import byte_bpe, exact_dedup, lexical_search, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding, token_output
 from keyflow.llm.texts import id_and_text
 from keyflow.session import job_folder, materialize
 from keyflow.sources.tables import read_table
@@ -38,6 +38,19 @@ def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count, place and checksum of every document, read back from files of packed token ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as model:
+        tokenizer_json = model.read()
+    folder = job_folder(spark, "token_files")
+    documents = read_table(spark, data_dir, "documents")
+    token_output.write_token_files(documents, folder, tokenizer_json, end_id=1)
+    found = token_output.read_token_files(spark, folder, documents.schema["doc_id"].dataType).select(
+        "doc_id", "file", "place", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    return token_output.document_starts(found).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary(), SEQUENCE_LENGTH)
