@@ -6,9 +6,9 @@ it. As all ids have the same width, any stretch of them is unpacked in a few
 vectorised steps (see ``TokenFile``). Files follow one another in the order of
 the document ids.
 
-Words repeat, so each distinct word of a batch is encoded once and its ids are
-copied to all its places. This holds for vocabularies whose tokens never span
-white space.
+Words repeat, so a task encodes each distinct word once and copies its ids to all
+its places. This needs a tokenizer that lower-cases, and whose tokens span
+neither white space nor the end of a run of letters.
 
 Spark's own writer puts the files in place, so a lost executor or a repeated
 task leaves neither gaps nor copies. No task holds more than one file: at most
@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -41,6 +42,10 @@ from keyflow.session import materialize, stored
 FILE_TOKENS = 1 << 22
 #: Bytes of text encoded at once; only whole texts are added to a slice.
 SLICE_BYTES = 1 << 23
+#: A letter and the ASCII mark after it.
+LETTER_END = r"([a-z])([!-&(-/:-@\[-`{-~])"
+#: A task forgets the words it has encoded when there are more.
+KNOWN_WORDS = 1 << 19
 #: First bytes of a file, bits of an id, the file's place in the order, documents, bytes of their names.
 HEADER = "<4sIQQQ"
 MAGIC = b"IDS1"
@@ -110,13 +115,19 @@ def _tokenizer(model: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and how many belong to each text."""
-    words = pc.ascii_split_whitespace(texts)
+def encode_words(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many belong to each text. ``known`` keeps the ids of earlier words."""
+    lower = pc.ascii_lower(texts)
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, LETTER_END, r"\1 \2"))
     listed = words.flatten().dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch(listed.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in known], np.int64)
-    pool = np.concatenate([np.zeros(0, np.uint32), *(np.array(ids, np.uint32) for ids in known)])
+    distinct = listed.dictionary.to_pylist()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [word for word in distinct if word not in known]
+    known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    ids = [known[word] for word in distinct]
+    pool = np.frombuffer(b"".join(ids), np.uint32)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     which = listed.indices.to_numpy(zero_copy_only=False)
     repeated = sizes[which]
     ends = np.cumsum(repeated)
@@ -138,10 +149,10 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
             start = end
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_json)
+        tokenizer, known = _tokenizer(tokenizer_json), {}
         for batch in batches:
             for part in slices(batch):
-                ids, sizes = encode_words(part.column("text"), tokenizer)
+                ids, sizes = encode_words(part.column("text"), tokenizer, known)
                 ends = np.cumsum(sizes)
                 closed = np.insert(ids, ends, end_id).astype("<u4")
                 offsets = np.concatenate([[0], 4 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
