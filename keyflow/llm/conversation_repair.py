@@ -18,7 +18,7 @@ at their borders. A last pass feeds the repaired turns to a digest one by one.
 That pass alone is sequential within a conversation, as its digest is.
 
 Defined cases: nulls in role and text are one space; null turn numbers come first;
-turns with equal numbers are ordered by content; null ids form one conversation.
+turns with equal numbers stay in the order of the table; null ids form one conversation.
 An empty table gives an empty result.
 """
 
@@ -180,7 +180,7 @@ def cut_pieces(turns: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], ["conv_id", "piece", "rows", "codes"])
 
     conv_type = turns.schema["conv_id"].dataType.simpleString()
-    ordered = turns.select("conv_id", "turn", "digest", "row", "code").orderBy("conv_id", "turn", "digest", "row")
+    ordered = turns.select("conv_id", "turn", "row", "code").orderBy("conv_id", "turn", "row")
     return ordered.select("conv_id", "row", "code").mapInArrow(cut, f"conv_id {conv_type}, piece long, rows array<long>, codes binary")
 
 
@@ -307,7 +307,7 @@ def digests(turns: DataFrame, edits: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([conversation], conv_type), pa.array([digest.hexdigest()])], names)
 
     names = ["conv_id", "repaired_sha256"]
-    ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "digest", "row").select("conv_id", "lines")
+    ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "row").select("conv_id", "lines")
     return ordered.mapInArrow(hashed, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string")
 
 
