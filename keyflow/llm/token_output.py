@@ -24,6 +24,7 @@ import json
 import os
 import struct
 from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ from tokenizers import Tokenizer
 
 from keyflow.llm.texts import id_and_text
 from keyflow.operators.scan import running_aggregates
-from keyflow.session import materialize, stored
+from keyflow.session import materialize
 
 FILE_TOKENS = 1 << 22
 #: Bytes of text encoded at once; only whole texts are added to a slice.
@@ -108,36 +109,64 @@ class TokenFile:
         return unpack_ids(self.packed, self.bits, int(start), int(end))
 
 
-def _tokenizer(model: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already take all cores
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True  # in a text their names are ordinary text
-    return tokenizer
-
-
-def encode_words(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and how many belong to each text. ``known`` keeps the ids of earlier words."""
-    lower = pc.ascii_lower(texts)
-    words = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, LETTER_END, r"\1 \2"))
-    listed = words.flatten().dictionary_encode()
-    distinct = listed.dictionary.to_pylist()
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    new = [word for word in distinct if word not in known]
-    known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    ids = [known[word] for word in distinct]
-    pool = np.frombuffer(b"".join(ids), np.uint32)
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    which = listed.indices.to_numpy(zero_copy_only=False)
-    repeated = sizes[which]
-    ends = np.cumsum(repeated)
-    from_pool = np.repeat((np.cumsum(sizes) - sizes)[which] - ends + repeated, repeated)
-    ends_of_texts = np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    return pool[from_pool + np.arange(len(from_pool))], np.diff(ends_of_texts)
-
-
-def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: the token ids of every text and the end id, as little-endian 32-bit numbers."""
+class WordEncoder:
+    """Encodes texts word by word, and keeps the ids of the words it has met."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already take all cores
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.whole.encode_special_tokens = True  # in a text their names are ordinary text
+        # Runs of lower-case letters are ready for merging, so they skip the steps before it.
+        self.merges = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": None}))
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        plain = [word for word in new if word.isascii() and word.isalpha()]
+        others = [word for word in new if not (word.isascii() and word.isalpha())]
+        for tokenizer, part in ((self.merges, plain), (self.whole, others)):
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in found)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many belong to each text."""
+        lower = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, LETTER_END, r"\1 \2"))
+        listed = words.flatten().dictionary_encode()
+        distinct = listed.dictionary.to_pylist()
+        self.learn(distinct)
+        ids = [self.known[word] for word in distinct]
+        pool = np.frombuffer(b"".join(ids), np.uint32)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = listed.indices.to_numpy(zero_copy_only=False)
+        repeated = sizes[which]
+        ends = np.cumsum(repeated)
+        from_pool = np.repeat((np.cumsum(sizes) - sizes)[which] - ends + repeated, repeated)
+        ends_of_texts = np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return pool[from_pool + np.arange(len(from_pool))], np.diff(ends_of_texts)
+
+
+def id_bytes(bits: int) -> int:
+    """The bytes that hold an id on its way to a file."""
+    return 2 if bits <= 16 else 4
+
+
+def range_starts(docs: DataFrame, n: int) -> list[tuple[bool, object]]:
+    """The least document ids of ``n`` ranges of about equal size; an id of very many rows starts several."""
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"))
+    key = F.struct(F.col("doc_id").isNotNull(), "doc_id")
+    starts = rows.repartitionByRange(n, "doc_id", "row").groupBy(F.spark_partition_id()).agg(F.min(key).alias("start"))
+    return sorted((tuple(r["start"]) for r in starts.collect()), key=lambda start: (start[0], start[1] if start[0] else 0))
+
+
+def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, width: int, starts: list[tuple[bool, object]]) -> DataFrame:
+    """``doc_id, range, ids``: the token ids of every text and the end id, as little-endian numbers of ``width`` bytes.
+
+    ``range`` is the document's place in ``starts``.
+    """
+    known_starts = [start if start[0] else (False, 0) for start in starts]
 
     def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
@@ -149,25 +178,33 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataF
             start = end
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(tokenizer_json), {}
+        encoder, n_split = WordEncoder(tokenizer_json), 0
         for batch in batches:
             for part in slices(batch):
-                ids, sizes = encode_words(part.column("text"), tokenizer, known)
+                ids, sizes = encoder.encode(part.column("text"))
                 ends = np.cumsum(sizes)
-                closed = np.insert(ids, ends, end_id).astype("<u4")
-                offsets = np.concatenate([[0], 4 * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
+                closed = np.insert(ids, ends, end_id).astype(f"<u{width}")
+                offsets = np.concatenate([[0], width * (ends + np.arange(1, len(ends) + 1))]).astype(np.int32)
                 column = pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(closed)])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), column], ["doc_id", "ids"])
+                ranges = []
+                for doc_id in part.column("doc_id").to_pylist():
+                    key = (doc_id is not None, doc_id if doc_id is not None else 0)
+                    first, end = bisect_left(known_starts, key), bisect_right(known_starts, key)
+                    n_split += 1
+                    ranges.append(first + n_split % (end - first) if end > first else max(end - 1, 0))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ranges, pa.int32()), column], ["doc_id", "range", "ids"])
 
-    return docs.mapInArrow(encoded, StructType().add(docs.schema["doc_id"]).add("ids", "binary"))
+    return docs.mapInArrow(encoded, StructType().add(docs.schema["doc_id"]).add("range", "integer").add("ids", "binary"))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Writes the token ids of all documents to ``folder``, in ascending order of the document ids."""
     bits = (Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1).bit_length()
-    encoded = encode_documents(id_and_text(docs, id_col, text_col), tokenizer_json, end_id)
-    # Written once, as the sort reads its input twice. The row number lets it part rows of one id.
-    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token_ids")
+    width = id_bytes(bits)
+    texts = id_and_text(docs, id_col, text_col)
+    # The ranges come from the ids alone, so that each text is read and encoded once and its ids are sent once.
+    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = encode_documents(texts, tokenizer_json, end_id, width, range_starts(texts, n_ranges))
 
     def files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = TaskContext.get().partitionId() << 32
@@ -178,7 +215,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 
         for batch in batches:
             for name, document in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                found = np.frombuffer(document.as_buffer(), "<u4")
+                found = np.frombuffer(document.as_buffer(), f"<u{width}")
                 if ids and n_tokens + len(found) > FILE_TOKENS:
                     yield closed()
                     order += 1
@@ -189,7 +226,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         if ids:
             yield closed()
 
-    content = encoded.orderBy("doc_id", "row").select("doc_id", "ids").mapInArrow(files, "content binary")
+    content = encoded.repartitionById(n_ranges, "range").sortWithinPartitions("doc_id").select("doc_id", "ids").mapInArrow(files, "content binary")
     # As text the bytes stay as they are, and each row becomes a file; a line feed follows the last id.
     content.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 

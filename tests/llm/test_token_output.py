@@ -60,6 +60,12 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, monkeypatch, model
     assert [first[k].tolist() for k in range(len(first))] == [np.frombuffer(r["ids"], "<u4").tolist() for r in rows[: len(first)]]
 
 
+def test_a_frequent_id_spreads_over_ranges(spark):
+    ids = spark.createDataFrame([(7 if k % 3 else k,) for k in range(3000)], "doc_id long")
+    starts = token_output.range_starts(ids, 8)
+    assert starts == sorted(starts) and len(starts) > 6 and starts.count((True, 7)) > 3
+
+
 def test_no_documents_and_text_ids(spark, tmp_path, model):
     named = spark.createDataFrame([("b", "two words"), ("a", None)], "name string, body string")
     token_output.write_token_files(named, str(tmp_path / "named"), model, END, "name", "body")
