@@ -32,7 +32,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from keyflow.llm.texts import id_and_text
+from keyflow.llm.texts import id_and_text, id_field
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -327,4 +327,4 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
                 decoded = pa.array([bpe.decode(x) for x in results], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(encoded, "doc_id long, ids binary, decoded binary")
+    return id_and_text(docs, id_col, text_col).mapInArrow(encoded, f"{id_field(docs, id_col)}, ids binary, decoded binary")

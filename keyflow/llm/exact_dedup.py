@@ -7,8 +7,9 @@ row per map task. The per-document result then joins on hashes only, so each
 text crosses the network once.
 
 Defined cases: null texts equal the empty text. The smallest id of a group
-stays; null ids count in ``group_size`` but sort after all others. Rows that
-repeat both id and text are one document and come back once.
+stays; null ids count in ``group_size`` but sort after all others. Every row is
+labelled: rows that repeat both id and text share their labels, and where no row
+of a group has an id all are labelled as kept. ``drop_duplicates`` keeps one of them.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def label_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .drop("text")
     )
-    documents = hashed.select("doc_id", "content_hash", "text_sha256").distinct()
+    documents = hashed.select("doc_id", "content_hash", "text_sha256")
     return documents.join(groups, ["content_hash", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

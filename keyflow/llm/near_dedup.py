@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.gray_index import GrayIndex, gray_rank, linked_groups
-from keyflow.llm.texts import id_and_text
+from keyflow.llm.texts import id_and_text, id_field
 from keyflow.session import materialize
 
 SEED = 42
@@ -78,7 +78,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
             codes = [fingerprint(text.as_buffer().to_pybytes(), shingle) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.int64())], ["doc_id", "code"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(coded, "doc_id long, code long")
+    return id_and_text(docs, id_col, text_col).mapInArrow(coded, f"{id_field(docs, id_col)}, code long")
 
 
 def _with_rank(codes: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.byte_bpe import tiktoken_encoding
-from keyflow.llm.texts import id_and_text
+from keyflow.llm.texts import id_and_text, id_field
 from keyflow.session import materialize
 
 END_ID = 0
@@ -62,12 +62,13 @@ def token_pieces(
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
                     start = end
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], schema=schema)
+                types = [batch.column("doc_id").type, pa.int32(), *[pa.int64()] * len(longs)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
     longs = ("start", "length", "ids_crc32")
-    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), *((name, pa.int64()) for name in longs)])
+    names = ["doc_id", "piece", *longs]
     return id_and_text(docs, id_col, text_col).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, f"{id_field(docs, id_col)}, piece int, start long, length long, ids_crc32 long"
     )
 
 

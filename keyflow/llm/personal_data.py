@@ -5,7 +5,8 @@
    numbers and spelled-out addresses that follow the same words are candidates.
 3. Patterns and values form a graph. Known values of one kind speak for a
    pattern and known values of other kinds against it; unknown ones only
-   dilute the evidence, which grows with the number of known values. A value
+   dilute the evidence. A fixed share of a pattern's values must be known,
+   and more where the values are few. A value
    is as likely as the share of its places that follow reliable patterns. A
    few rounds of scoring let found values support further patterns.
 4. Candidates that score high enough are reported beside the seeds.
@@ -55,7 +56,9 @@ ROUNDS = 3
 #: Known values that a context needs, and the share of them that must be of one kind.
 MIN_VALUES = 3
 MIN_PURITY = 0.8
-#: Least share of known values times the logarithm of their number.
+#: Least share of a context's values that are known, however many there are.
+MIN_SHARE = 0.4
+#: Least share of known values times the logarithm of their number, so that a few values must agree better.
 MIN_EVIDENCE = 1.0
 #: Least share of a value's places that follow reliable contexts.
 MIN_SCORE = 0.5
@@ -153,9 +156,10 @@ def contexts(before: Column) -> Column:
     return F.when(F.size(words) > 1, F.array(one, two)).when(F.size(words) == 1, F.array(one))
 
 
-def evidence(known: Column, values: Column) -> Column:
-    """How much ``known`` values of one kind among all ``values`` of a context say for that kind."""
-    return known / values * F.log2(known + 1)
+def is_telling(known: Column, values: Column) -> Column:
+    """Whether ``known`` values of one kind among all ``values`` of a context speak for that kind."""
+    share = known / values
+    return (share >= MIN_SHARE) & (share * F.log2(known + 1) >= MIN_EVIDENCE)
 
 
 def learn_values(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -192,7 +196,7 @@ def learn_values(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
             .agg(sums.alias("best"), known.alias("known"), F.count(F.lit(1)).alias("n"))
             .select("context", "best.kind_no", "best.sum", "known", "n")
             .filter((F.col("sum") >= MIN_VALUES) & (F.col("sum") >= MIN_PURITY * F.col("known")))
-            .filter(evidence(F.col("sum"), F.col("n")) >= MIN_EVIDENCE)
+            .filter(is_telling(F.col("sum"), F.col("n")))
             .select("context", "kind_no", "sum", "n")
         )
         after_one, after_two = (F.sum(F.when(c, F.col("places")).otherwise(0)) for c in (~pair, pair))
@@ -234,15 +238,12 @@ def plain_words(docs: DataFrame) -> DataFrame:
 
 
 def learn_plain_words(docs: DataFrame, reliable: DataFrame) -> DataFrame:
-    """``key, start, kind_no, end``: plain words that the contexts in ``reliable`` mark as personal data.
-
-    The contexts are few beside the words, and go to every task.
-    """
+    """``key, start, kind_no, end``: plain words that the contexts in ``reliable`` mark as personal data."""
     words = plain_words(docs)
     after = words.select("key", "start", "end", "value", F.explode(F.array("one", "two")).alias("context"))
-    after = materialize(after.join(F.broadcast(reliable), "context"))
+    after = materialize(after.join(reliable, "context"))
     plain = after.groupBy("context", "value").agg(F.lit(1).alias("one")).groupBy("context").agg(F.count("one").alias("plain"))
-    telling = reliable.join(plain, "context").filter(evidence(F.col("sum"), F.col("n") + F.col("plain")) >= MIN_EVIDENCE)
+    telling = reliable.join(plain, "context").filter(is_telling(F.col("sum"), F.col("n") + F.col("plain")))
     told = materialize(after.join(telling.select("context"), "context", "left_semi").select("key", "start", "kind_no", "end", "value").distinct())
     if told.isEmpty():
         return told.drop("value")
@@ -273,8 +274,10 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     if not reliable.isEmpty():
         learned = learned.unionAll(learn_plain_words(texts, reliable))
     learned = (
-        learned.groupBy("key")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "kind_no", "end"))).alias("learned"))
+        learned.groupBy("key", "kind_no", "start")
+        .agg(F.max("end").alias("end"))  # of spans with one start the longest
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "kind_no", "end"))).alias("learned"))
     )
     plain = F.transform("seeds", lambda s: F.struct(s["start"], s["kind_no"], s["end"]))
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int>>")

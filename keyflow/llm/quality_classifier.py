@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import id_and_text
+from keyflow.llm.texts import id_and_text, id_field
 
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
@@ -84,7 +84,7 @@ def _features(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         for k in range(n):
             rolling = rolling * np.uint32(16777619) + values[k : k + len(rolling)]
         inner = whites[n - 1 : n - 1 + len(rolling)] - whites[1 : 1 + len(rolling)]  # white bytes between the first and last
-        at = np.flatnonzero(inner == 0)
+        at = np.flatnonzero((inner == 0) & (owner[: len(inner)] == owner[n - 1 :]))  # none runs on into the next text
         add(rolling[at], at, n)
     return found
 
@@ -109,6 +109,8 @@ def _sampled_features(docs: DataFrame, labels: DataFrame) -> list[tuple[int, np.
             rows = []
             for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
                 ((_, features),) = feature_blocks([text.as_buffer().to_pybytes()])
+                if not features:  # without words there is nothing to learn
+                    continue
                 buckets, counts = np.unique(np.concatenate([b for b, _ in features]), return_counts=True)
                 shares = (counts / counts.sum()).astype(np.float32)
                 rows.append((label, buckets.astype(np.int32).tobytes(), shares.tobytes()))
@@ -170,5 +172,5 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 good = 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -50, 50)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(good)], ["doc_id", "score"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(scored, "doc_id long, score double")
+    return id_and_text(docs, id_col, text_col).mapInArrow(scored, f"{id_field(docs, id_col)}, score double")
 

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keyflow.llm.texts import id_and_text
+from keyflow.llm.texts import id_and_text, id_field
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -43,8 +43,8 @@ BOILERPLATE = re.compile(
 BOILERPLATE_WORDS = 20
 FEW_WORDS = 5
 
-STATS = "word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lost_words long"
-VERDICT_SCHEMA = f"doc_id long, n_words long, {STATS}, base_failed boolean, kept boolean"
+STATS = "word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+VERDICT_SCHEMA = f"n_words long, {STATS}, base_failed boolean, kept boolean, n_lost_words long"
 
 
 class Verdict(NamedTuple):
@@ -53,9 +53,9 @@ class Verdict(NamedTuple):
     n_symbols: int
     n_dup_lines: int
     n_repeat_words: int
-    n_lost_words: int
     base_failed: bool
     kept: bool
+    n_lost_words: int
 
 
 def line_fault(line: bytes, words: list[bytes]) -> str | None:
@@ -131,7 +131,7 @@ def _judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and verdict per document: the fields of ``Verdict`` beside ``doc_id``."""
-    return id_and_text(docs, id_col, text_col).mapInArrow(_judged, VERDICT_SCHEMA)
+    return id_and_text(docs, id_col, text_col).mapInArrow(_judged, f"{id_field(docs, id_col)}, {VERDICT_SCHEMA}")
 
 
 def clean_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -14,6 +14,11 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def id_field(docs: DataFrame, id_col: str = "doc_id") -> str:
+    """``doc_id`` with the type that it has in ``docs``, for the schema of a result."""
+    return f"doc_id {docs.schema[id_col].dataType.simpleString()}"
+
+
 def with_single_spaces(df: DataFrame, column: str) -> DataFrame:
     """``df`` with every run of ASCII white space in ``column`` replaced by one space.
 

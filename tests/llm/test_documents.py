@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from keyflow.llm import byte_bpe, exact_dedup, near_dedup, packing, personal_data, quality_classifier, quality_rules, sharding
 from keyflow.llm.queries import vocabulary
@@ -49,13 +50,12 @@ def test_exact_duplicates(odd_docs, no_docs):
     groups = {}
     for doc_id, text in TEXTS:
         groups.setdefault(spaced(text), []).append(doc_id)
-    expected = set()
+    expected = Counter()
     for doc_id, text in TEXTS:
         ids = groups[spaced(text)]
         keep = min((i for i in ids if i is not None), default=None)
-        expected.add((doc_id, keep, len(ids), doc_id == keep, hashlib.sha256(spaced(text).encode()).hexdigest()))
-    found = [tuple(r) for r in exact_dedup.label_duplicates(odd_docs).collect()]
-    assert len(found) == len(expected) and set(found) == expected
+        expected[doc_id, keep, len(ids), doc_id == keep, hashlib.sha256(spaced(text).encode()).hexdigest()] += 1
+    assert Counter(tuple(r) for r in exact_dedup.label_duplicates(odd_docs).collect()) == expected
     kept = exact_dedup.drop_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter(min(i for i in g if i) if any(g) else None for g in groups.values())
@@ -182,6 +182,16 @@ def test_contexts_reveal_words_and_groups(spark):
     assert {k: redacted[k] for k in unseen} == {k: t for k, (_, t) in unseen.items()}
 
 
+@pytest.mark.parametrize("size", [600, 20_000])
+def test_contexts_with_few_known_values_teach_nothing(spark, size):
+    """Serial numbers, and a phone number in every tenth text, all made up: the share decides, not the size."""
+    text = F.when(F.col("id") % 10 == 0, F.concat(F.lit("It has number +1555"), 1_000_000 + F.col("id"))).otherwise(
+        F.concat(F.lit("It has number 88"), 100_000 + F.col("id"))
+    )
+    found = personal_data.find_spans(spark.range(size).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert found.filter(F.size("learned") > 0).isEmpty()
+
+
 def test_redaction_keeps_columns_and_rows(odd_docs):
     redacted = personal_data.redact(odd_docs)
     assert redacted.columns == odd_docs.columns
@@ -266,6 +276,50 @@ def test_editing_a_map_moves_few_slots(spark, tmp_path):
     assert sharding.load_map(spark, str(tmp_path / "map"), 0) == old
 
 
+def test_features_and_scores_equal_a_plain_loop(spark, odd_docs):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (9, 0), (10, 0)], "doc_id long, label int")
+    model = quality_classifier.train(odd_docs.selectExpr("doc_id", "coalesce(text, '') AS text"), labels)
+    assert np.any(model.margins)
+
+    def bucket(value, salt):
+        return ((value ^ salt) * 2654435769 % 2**32) >> (32 - quality_classifier.BUCKET_BITS)
+
+    def score(text):
+        buckets = []
+        words = [sum((b + 1) * int(quality_classifier.PLACES[k % 64]) for k, b in enumerate(w)) % 2**32 for w in text.split()]
+        buckets += [bucket(w, 1) for w in words] + [bucket((b - a) % 2**32, 2) for a, b in zip(words, words[1:])]
+        data = text + b"\n"
+        for n in quality_classifier.NGRAMS:
+            for k in range(len(data) - n + 1):
+                gram = data[k : k + n]
+                if len(gram[1:-1].split()) == 1 and len(gram[1:-1].split()[0]) == n - 2:
+                    value = 0
+                    for b in gram:
+                        value = (value * 16777619 + b + 1) % 2**32
+                    buckets.append(bucket(value, n))
+        odds = np.mean(model.margins[buckets], dtype=float) + model.bias if buckets else model.prior
+        return 1 / (1 + np.exp(-odds))
+
+    short = [(i, t) for i, t in TEXTS if len(t or "") < 5000]
+    docs = spark.createDataFrame(short, "doc_id long, text string").coalesce(1)
+    scores = [r["score"] for r in quality_classifier.score(docs, model).collect()]
+    assert scores == pytest.approx([score((t or "").encode()) for _, t in short], abs=1e-5)
+
+
+def test_documents_may_have_text_ids(spark):
+    docs = spark.createDataFrame([("a", "one two"), ("b", None)], "name string, body string")
+    ranks, columns = vocabulary(), {"id_col": "name", "text_col": "body"}
+    found = [
+        quality_rules.judge_documents(docs, **columns),
+        near_dedup.fingerprints(docs, 3, **columns),
+        byte_bpe.encode_documents(docs, ranks, **columns),
+        packing.token_pieces(docs, ranks, 8, **columns),
+        quality_classifier.score(docs, quality_classifier.Model(np.zeros(quality_classifier.BUCKETS), 0.0, 0.0), **columns),
+    ]
+    for labels in found:
+        assert {r["doc_id"] for r in labels.collect()} == {"a", "b"}
+
+
 def test_classifier_tells_noise_from_prose(spark, odd_docs, no_docs):
     random = np.random.default_rng(2)
     words = ["river", "stone", "walks", "under", "bright", "morning", "carries", "letters"]
