@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyflow.functions.order import arrival_key
+from keyflow.operators.lateness import event_ms, window_start_ms
 from keyflow.operators.scan import time_chunk
 
 
@@ -157,7 +158,7 @@ def window_apply(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = readings.select(
         "id",
-        (F.floor(F.try_multiply(F.col("ts"), F.lit(1000)) / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)).alias("window_start_ms"),
+        window_start_ms(event_ms(F.col("ts")), size_ms).alias("window_start_ms"),
         *columns,
     )
     order = ["id", "window_start_ms", "broker_ts", "kafka_partition", "kafka_offset"]

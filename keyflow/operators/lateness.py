@@ -44,7 +44,7 @@ def event_ms(ts: Column) -> Column:
 
 
 def window_start_ms(e: Column, size_ms: int) -> Column:
-    return F.floor(e / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
+    return F.try_subtract(e, F.pmod(e, F.lit(size_ms)))  # a division would round times far from 1970
 
 
 def _arrival_order() -> list[Column]:
@@ -150,7 +150,7 @@ def window_minimum(classified: DataFrame, size_seconds: int = DEFAULT_SIZE_SECON
     )
 
 
-def _trigger_per_end(
+def trigger_per_end(
     classified: DataFrame, ends: DataFrame, size_ms: int, delay_ms: int, chunk_fanout_windows: int = 1024
 ) -> DataFrame:
     """For each window end in ``ends``, the first reading whose arrival lifts the watermark to ``end - 1``.
@@ -212,7 +212,7 @@ def firing_log(
         .groupBy("id", "window_start_ms", "window_end_ms")
         .agg(F.min(key).alias("m"))
     )
-    triggers = _trigger_per_end(classified, on_time.select(F.col("window_end_ms").alias("end_ms")), size_ms, delay_ms)
+    triggers = trigger_per_end(classified, on_time.select(F.col("window_end_ms").alias("end_ms")), size_ms, delay_ms)
     fired = on_time.join(triggers, on_time["window_end_ms"] == triggers["end_ms"], "left").select(
         "id",
         "window_start_ms",

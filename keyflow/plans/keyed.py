@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.functions.text import utf16_length
-from keyflow.operators import count_windows, hooks, partitioning, rolling, routing
+from keyflow.operators import balance, count_windows, hooks, partitioning, percentiles, rolling, routing, stepwise
 from keyflow.operators.time_windows import Aggregate
 from keyflow.plans import inputs
-from keyflow.plans.windows import share_of_high
+from keyflow.session import stored
 from keyflow.sinks.text import write_one_file, write_table
 
 
@@ -27,12 +30,73 @@ def rolling_reduce_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.reduce_max(*inputs.ordered_readings(spark, data_dir))
 
 
+def run_of_high() -> Aggregate:
+    """How many readings in a row, up to the last, are above 30 degrees, as an example of a user's own fold."""
+
+    def stretch(run: Column, whole: Column) -> Column:
+        return F.struct(run.cast("long").alias("run"), whole.alias("whole"))
+
+    def is_high(reading: Column) -> Column:
+        return (reading["temperature"] > 30) & ~F.isnan(reading["temperature"])
+
+    def merge(a: Column, b: Column) -> Column:
+        """A run that fills the later stretch goes on from the earlier one."""
+        return stretch(b["run"] + F.when(b["whole"], a["run"]).otherwise(0), a["whole"] & b["whole"])
+
+    return Aggregate(
+        empty=stretch(F.lit(0), F.lit(True)),
+        add=lambda a, reading: merge(a, stretch(is_high(reading).cast("int"), is_high(reading))),
+        merge=merge,
+        result=lambda a: a["run"],
+    )
+
+
 def rolling_user_fold(
-    spark: SparkSession, data_dir: str, fold: Aggregate | None = None, name: str = "high_share"
+    spark: SparkSession, data_dir: str, fold: Aggregate | None = None, name: str = "high_run"
 ) -> DataFrame:
-    """Per reading, the caller's own fold of its sensor's readings so far; by default the share above 30 degrees."""
+    """Per reading, the caller's own fold of its sensor's readings so far; by default the run above 30 degrees."""
     readings, chunk = inputs.ordered_readings(spark, data_dir)
-    return rolling.rolling_fold(readings, fold or share_of_high(), name, chunk)
+    return rolling.rolling_fold(readings, fold or run_of_high(), name, chunk)
+
+
+def reading_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    band: float = 1.0,
+    rule: Callable[[], stepwise.Rule] | None = None,
+    schema: str = f"{stepwise.READING_SCHEMA}, readings bigint",
+) -> DataFrame:
+    """Readings whose temperature moved by more than ``band`` since the last one kept, or what the caller's own rule gives."""
+    by_time = ("ts", "broker_ts", "kafka_partition", "kafka_offset")
+    return stepwise.apply_rule(inputs.readings(spark, data_dir), rule or (lambda: stepwise.ChangesOnly(band)), schema, by_time)
+
+
+def sensor_quality_outputs(
+    spark: SparkSession, data_dir: str, rule: Callable[[], stepwise.Rule] = stepwise.ByQuality
+) -> DataFrame:
+    """Each reading once for every named output that the rule sends it to."""
+    return stepwise.apply_rule(inputs.readings(spark, data_dir), rule, f"{stepwise.READING_SCHEMA}, output string")
+
+
+def run_quality_outputs(spark: SparkSession, data_dir: str, folder: str, rule: Callable[[], stepwise.Rule] = stepwise.ByQuality) -> None:
+    """Writes each output to its own folder, ``output=<name>``."""
+    sensor_quality_outputs(spark, data_dir, rule).write.partitionBy("output").parquet(folder)
+
+
+def sensor_balanced_parts(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """A plan that keeps each sensor whole and makes ``n`` parts as equal as the sensors allow."""
+    return balance.balanced_parts(inputs.readings(spark, data_dir), n)
+
+
+def run_balanced_parts(spark: SparkSession, data_dir: str, folder: str, n: int = 4) -> None:
+    """Writes the readings in ``n`` parts by that plan."""
+    balance.write_parts(inputs.readings(spark, data_dir), sensor_balanced_parts(spark, data_dir, n), folder)
+
+
+def sensor_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, typical and high temperatures per sensor and day, and over each sensor's days, from stored daily summaries."""
+    daily = stored(percentiles.daily_summaries(inputs.readings(spark, data_dir)), "daily_summaries")
+    return percentiles.percentiles(daily.unionByName(percentiles.merged_summaries(daily)))
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

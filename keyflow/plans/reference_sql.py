@@ -208,10 +208,42 @@ SELECT kafka_partition, kafka_offset, id, ts, max(temperature) OVER ({RUNNING})
 FROM readings
 """
 
-ROLLING_HIGH_SHARE_SQL = FEED_READINGS_CTE + f"""
+ROLLING_HIGH_RUN_SQL = FEED_READINGS_CTE + f""", stretches AS (
+    SELECT *, temperature > 30 AND NOT isnan(temperature) AS high,
+        count(*) FILTER (NOT (temperature > 30 AND NOT isnan(temperature))) OVER ({RUNNING}) AS stretch
+    FROM readings
+)
 SELECT kafka_partition, kafka_offset, id,
-    avg(CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 1.0 ELSE 0.0 END) OVER ({RUNNING}) AS high_share
-FROM readings
+    count(*) FILTER (high) OVER (PARTITION BY id, stretch ORDER BY {ARRIVAL}) AS high_run
+FROM stretches
+"""
+
+FEED_OFFSET_RANGES_SQL = """
+WITH messages AS (
+    SELECT kafka_partition, kafka_offset, min(broker_ts) AS arrival, count(*) - 1 AS again
+    FROM sensor_feed GROUP BY ALL
+), placed AS (
+    SELECT *, kafka_offset - row_number() OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS run FROM messages
+), ranges AS (
+    SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+        arg_min(arrival, kafka_offset) AS first_arrival, arg_max(arrival, kafka_offset) AS last_arrival,
+        CAST(sum(again) AS BIGINT) AS redelivered
+    FROM placed GROUP BY kafka_partition, run
+)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY kafka_partition ORDER BY first_offset) - 1 AS missing_before
+FROM ranges
+"""
+
+SENSOR_QUALITY_OUTPUTS_SQL = FEED_READINGS_CTE + f""", judged AS (
+    SELECT *, NOT isfinite(temperature) AS not_finite,
+        coalesce(ts < max(ts) OVER (
+            PARTITION BY id ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS backwards
+    FROM readings
+)
+SELECT kafka_partition, kafka_offset, id, ts, temperature, unnest(
+    CASE WHEN not_finite AND backwards THEN ['not_finite', 'backwards'] WHEN not_finite THEN ['not_finite']
+        WHEN backwards THEN ['backwards'] ELSE ['clean'] END) AS output
+FROM judged
 """
 
 LATEST_READING_PER_SENSOR_SQL = FEED_READINGS_CTE + """
@@ -554,7 +586,10 @@ def reference_sql() -> dict[str, str]:
         "rolling_max_stream": ROLLING_MAX_BY_RECORD_SQL,
         "rolling_max_first_fields": ROLLING_MAX_FIRST_FIELDS_SQL,
         "rolling_reduce_max": ROLLING_REDUCE_MAX_SQL,
-        "rolling_user_fold": ROLLING_HIGH_SHARE_SQL,
+        "feed_offset_ranges": FEED_OFFSET_RANGES_SQL,
+        "sensor_quality_outputs": SENSOR_QUALITY_OUTPUTS_SQL,
+        "window_firing_stream": WINDOW_FIRING_LOG_SQL,
+        "rolling_user_fold": ROLLING_HIGH_RUN_SQL,
         "latest_reading_per_sensor": LATEST_READING_PER_SENSOR_SQL,
         "count_window_sliding_mean": COUNT_WINDOW_SLIDING_MEAN_SQL,
         "count_window_mean_stream": COUNT_WINDOW_SLIDING_MEAN_SQL,

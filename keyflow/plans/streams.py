@@ -18,10 +18,10 @@ from keyflow.operators.words import line_tokens, word_counts_from_lines
 from keyflow.plans import inputs
 from keyflow.session import job_folder
 from keyflow.sinks.relational import upserted_table
-from keyflow.sources.feed import feed_messages
 from keyflow.sources.landing import landed_lines
 from keyflow.sources.tables import table_stream
 from keyflow.streaming import carried, windowed
+from keyflow.streaming.messages import drain_messages, with_gaps
 from keyflow.streaming.runner import drain_each_batch, drain_to_files
 
 READING_COLS = ["kafka_partition", "kafka_offset", "id", "ts", "temperature"]
@@ -39,8 +39,12 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_consume_raw(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land every message of the topic once, unchanged, in a raw table partitioned by arrival date."""
     base = base or job_folder(spark, "feed_consume_raw")
-    raw = feed_messages(_feed_stream(spark, data_dir)).withColumn("arrival_date", epoch_day(F.unix_seconds("broker_ts")))
-    drain_to_files(raw, f"{base}/table", f"{base}/checkpoint", partition_by=["arrival_date"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("arrival_date", epoch_day(F.unix_seconds("broker_ts")))
+        dated.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{base}/table/batch={batch_id}")
+
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
     return spark.read.parquet(f"{base}/table").select(
         "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload", "arrival_date"
     )
@@ -48,10 +52,9 @@ def feed_consume_raw(spark: SparkSession, data_dir: str, base: str | None = None
 
 def feed_parse_stream(spark: SparkSession, data_dir: str, base: str) -> None:
     """Parse the topic as a stream into a reading table (by event date) and a quarantine."""
-    parsed = parsing.parse_feed(feed_messages(_feed_stream(spark, data_dir)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        batch = parsing.parse_feed(messages).persist()
         try:
             valid = batch.where(F.col("reason").isNull()).select(*parsing.READING_COLUMNS)
             parsing.with_event_date(valid).write.mode("overwrite").partitionBy("event_date").parquet(
@@ -63,7 +66,23 @@ def feed_parse_stream(spark: SparkSession, data_dir: str, base: str) -> None:
         finally:
             batch.unpersist()
 
-    drain_each_batch(parsed, handle, f"{base}/checkpoint")
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
+
+
+def feed_offset_ranges(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The unbroken ranges of offsets that arrived per partition, and how many are missing before each."""
+    base = base or job_folder(spark, "feed_offset_ranges")
+    return with_gaps(drain_messages(_feed_stream(spark, data_dir), None, base)).select(
+        "kafka_partition", "first_offset", "last_offset", "first_arrival", "last_arrival", "redelivered", "missing_before"
+    )
+
+
+def window_firing_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Every result of the late-tolerant window minimum as the stream brings it, one at each late reading."""
+    base = base or job_folder(spark, "window_firing_stream")
+    return carried.drain_readings(
+        _feed_stream(spark, data_dir), windowed.firing_step(), windowed.FIRING_WINDOWS, base, windowed.firings_at_end
+    )
 
 
 def landing_file_stream_ingest(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -96,23 +115,22 @@ def word_running_count_stream(spark: SparkSession, data_dir: str, base: str | No
 def rolling_max_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per reading of the topic stream, the hottest reading of its sensor so far."""
     base = base or job_folder(spark, "rolling_max_stream")
-    return carried.drain_readings(stream_readings(spark, data_dir), carried.hottest_step, carried.HOTTEST, base)
+    return carried.drain_readings(_feed_stream(spark, data_dir), carried.hottest_step, carried.HOTTEST, base)
 
 
 def count_window_mean_stream(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2, base: str | None = None) -> DataFrame:
     """Sliding count-window means of the topic stream, from each sensor's count and last readings."""
     base = base or job_folder(spark, "count_window_mean_stream")
     step = carried.count_window_step(size, slide)
-    return carried.drain_readings(stream_readings(spark, data_dir), step, carried.LAST_READINGS, base)
+    return carried.drain_readings(_feed_stream(spark, data_dir), step, carried.LAST_READINGS, base)
 
 
 def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float = 30.0, base: str | None = None) -> DataFrame:
     """The main, high and low outputs of the topic stream, each in its own sink folder."""
     base = base or job_folder(spark, "high_low_split_stream")
-    readings = stream_readings(spark, data_dir).select(*READING_COLS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        batch = parsing.feed_readings(messages, dedup=False).select(*READING_COLS).persist()
         try:
             tagged = batch.withColumn("_side", routing.side_tag(threshold))
             batch.write.mode("overwrite").parquet(f"{base}/all/batch={batch_id}")
@@ -125,7 +143,7 @@ def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float =
         finally:
             batch.unpersist()
 
-    drain_each_batch(readings, handle, f"{base}/checkpoint")
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
     outputs = [
         spark.read.parquet(f"{base}/{name}").select(*READING_COLS).withColumn("output", F.lit(name))
         for name in ("all", "high", "low")
@@ -141,12 +159,12 @@ def latest_temp_upsert_stream(spark: SparkSession, data_dir: str, base: str | No
     """
     base = base or job_folder(spark, "latest_temp_upsert_stream")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = carried.merge_latest(batch, batch_id, f"{base}/latest")
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        latest = carried.merge_latest(parsing.feed_readings(messages, dedup=False), batch_id, f"{base}/latest")
         merged = upserted_table(inputs.sensor_temp(spark, data_dir), latest)
         merged.write.mode("overwrite").parquet(f"{base}/table/version={batch_id}")
 
-    drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
     versions = spark.read.parquet(f"{base}/table")
     last = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == last).drop("version")
@@ -158,14 +176,14 @@ def session_window_stream(
     """Event-time sessions of the topic stream, each once the watermark closes it, and readings too late for theirs."""
     base = base or job_folder(spark, "session_window_stream")
     step = windowed.session_step(gap_seconds, delay_seconds)
-    return carried.drain_readings(stream_readings(spark, data_dir), step, windowed.OPEN_SESSIONS, base)
+    return carried.drain_readings(_feed_stream(spark, data_dir), step, windowed.OPEN_SESSIONS, base)
 
 
 def window_min_stream_late_output(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Updated window minima as readings arrive, and too-late readings in a separate output."""
     base = base or job_folder(spark, "window_min_stream_late_output")
     return carried.drain_readings(
-        stream_readings(spark, data_dir), windowed.window_minimum_step(), windowed.OPEN_WINDOWS, base
+        _feed_stream(spark, data_dir), windowed.window_minimum_step(), windowed.OPEN_WINDOWS, base
     )
 
 
@@ -175,11 +193,11 @@ def processing_time_window_count_live(
     """Readings per sensor in windows of the running job's own clock, read once per micro-batch."""
     base = base or job_folder(spark, "processing_time_window_count_live")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = time_windows.live_clock_window_counts(batch, size_seconds)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        counts = time_windows.live_clock_window_counts(parsing.feed_readings(messages, dedup=False), size_seconds)
         counts.write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}")
 
-    drain_each_batch(stream_readings(spark, data_dir), handle, f"{base}/checkpoint")
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
     counts = spark.read.parquet(f"{base}/counts")
     return counts.groupBy("id", "window_end_ms").agg(F.sum("count").alias("count"))
 

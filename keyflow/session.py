@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for checkpoints and job state")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")

@@ -11,7 +11,9 @@ that arrived before those of an earlier one. In a partition the broker's clock
 never goes back. Arrival order is therefore complete up to the lowest of the
 partitions' newest times. Readings from there on are *held* for the next batch.
 The result adds them, as if the input ended here, without letting go of them. A
-partition counts from its first reading on.
+partition counts from its first reading on. One that falls silent would hold up
+all others; ``idle_seconds`` says how far it may fall behind before they go on
+without it. Its later readings then count as arriving when they come.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.order import hottest_first_key
 from keyflow.operators import count_windows, rolling, words
+from keyflow.operators.parsing import feed_readings
 from keyflow.operators.scan import chunk_seconds_for
+from keyflow.streaming.messages import drain_messages
 from keyflow.streaming.runner import drain_each_batch
 
 #: One sensor may hold up to this share of all readings.
@@ -37,9 +41,19 @@ def _empty(df: DataFrame, schema: str) -> DataFrame:
     return df.sparkSession.createDataFrame([], schema)
 
 
-def drain_readings(readings: DataFrame, step: Step, carried_schema: str, base: str) -> DataFrame:
-    """The results of ``step`` over all readings of a stream so far, taken in arrival order."""
-    spark = readings.sparkSession
+def drain_readings(
+    feed: DataFrame,
+    step: Step,
+    carried_schema: str,
+    base: str,
+    at_end: Callable[[DataFrame], DataFrame] | None = None,
+    idle_seconds: int | None = None,
+) -> DataFrame:
+    """The results of ``step`` over all readings of a topic's stream so far, taken in arrival order.
+
+    ``at_end`` gives the results that are due if the input ends here, from the carried table.
+    """
+    spark = feed.sparkSession
 
     def table(name: str, batch_id: int) -> DataFrame:
         return spark.read.parquet(f"{base}/{name}/batch={batch_id}")
@@ -49,12 +63,16 @@ def drain_readings(readings: DataFrame, step: Step, carried_schema: str, base: s
 
     def split(batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The batch's readings whose order is complete, and those held."""
-        complete = F.lit(table("newest", batch_id).agg(F.min("newest")).first()[0])
+        newest = table("newest", batch_id)
+        if idle_seconds is not None:
+            last = newest.agg(F.max("newest")).first()[0]
+            newest = newest.where(F.col("newest") >= F.lit(last) - idle_seconds * 1_000_000)
+        complete = F.lit(newest.agg(F.min("newest")).first()[0])
         rows, arrival = table("arrived", batch_id), F.unix_micros("broker_ts")
         return rows.where(arrival < complete), rows.where(arrival >= complete)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("kafka_partition", "kafka_offset", "broker_ts", "id", "ts", "temperature")
+        arrived = feed_readings(batch, dedup=False).select("kafka_partition", "kafka_offset", "broker_ts", "id", "ts", "temperature")
         if batch_id:
             arrived = arrived.unionByName(split(batch_id - 1)[1])
         write(arrived, "arrived", batch_id)
@@ -67,10 +85,11 @@ def drain_readings(readings: DataFrame, step: Step, carried_schema: str, base: s
         write(results, "results", batch_id)
         write(left, "carried", batch_id)
 
-    drain_each_batch(readings, handle, f"{base}/checkpoint")
+    drain_messages(feed, handle, base)
     last = spark.read.parquet(f"{base}/newest").agg(F.max("batch")).first()[0]
-    rest, _ = step(split(last)[1], table("carried", last))
-    return spark.read.parquet(f"{base}/results").drop("batch").unionByName(rest)
+    rest, left = step(split(last)[1], table("carried", last))
+    results = spark.read.parquet(f"{base}/results").drop("batch").unionByName(rest)
+    return results.unionByName(at_end(left)) if at_end else results
 
 
 def _chunk(rows: DataFrame) -> int:

@@ -9,10 +9,10 @@ shorter form for jobs that can do without late readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.order import coldest_first_key, time_of_millis
+from keyflow.functions.order import ARRIVAL_COLS, coldest_first_key, time_of_millis
 from keyflow.operators import lateness, sessions
 from keyflow.operators.scan import chunk_seconds_for
 from keyflow.session import materialize
@@ -74,6 +74,88 @@ def window_minimum_step(size_seconds: int = 15, delay_ms: int = 2000, lateness_m
     return step
 
 
+#: Windows that can still fire or change, and one row without an id for the newest event time.
+FIRING_WINDOWS = OPEN_WINDOWS + ", fired boolean"
+
+
+def firing_step(size_seconds: int = 15, delay_ms: int = 2000, lateness_ms: int = 60_000) -> Step:
+    """Every result of the late-tolerant window minimum, as ``keyflow.operators.lateness.firing_log`` has them.
+
+    A window gives its minimum at the reading that lifts the watermark to its end, and
+    again at every late reading, wherever the stream is cut into micro-batches.
+    """
+    size_ms = size_seconds * 1000
+    window = ["id", "window_start_ms"]
+
+    def step(rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earlier = carried.agg(F.max("newest_ms")).first()[0]
+        known = carried.where("id IS NOT NULL").select(*window, "best", "fired")
+        chunk = chunk_seconds_for(rows, "broker_ts")
+        kept = [*rows.columns, "e_ms", "window_start_ms", "class"]
+        classified = materialize(lateness.classify(rows, size_seconds, delay_ms, lateness_ms, chunk, earlier).select(*kept))
+        accepted = classified.where(F.col("class") != lateness.TOO_LATE)
+        key = coldest_first_key("ts", "kafka_partition", "kafka_offset")
+
+        on_time = accepted.where(F.col("class") == lateness.ON_TIME).select(*window, key.alias("best"))
+        waiting = on_time.unionByName(known.where("NOT fired").drop("fired")).groupBy(*window).agg(F.min("best").alias("best"))
+        waiting = waiting.withColumn("end_ms", F.col("window_start_ms") + size_ms)
+        triggers = lateness.trigger_per_end(classified, waiting.select("end_ms"), size_ms, delay_ms)
+        fired = materialize(waiting.join(triggers, "end_ms").where("trigger_offset IS NOT NULL"))
+
+        updated = accepted.where(F.col("class") == lateness.LATE_UPDATE)
+        so_far = Window.partitionBy(*window).orderBy(*ARRIVAL_COLS).rowsBetween(Window.unboundedPreceding, 0)
+        late = (
+            accepted.join(updated.select(*window).distinct(), window, "left_semi")
+            .withColumn("so_far", F.min(key).over(so_far))
+            .where(F.col("class") == lateness.LATE_UPDATE)
+            .join(known.select(*window, F.col("best").alias("before")), window, "left")
+            .select(
+                *window,
+                F.least("so_far", "before").alias("best"),
+                F.col("kafka_partition").alias("trigger_partition"),
+                F.col("kafka_offset").alias("trigger_offset"),
+                F.lit("late").alias("kind"),
+            )
+        )
+        results = fired.withColumn("kind", F.lit("watermark")).drop("end_ms").unionByName(late)
+
+        newest = _latest(earlier, classified.agg(F.max("e_ms")).first()[0])
+        states = [
+            # A late reading shows that its window's time to fire has passed, even if nothing was in it.
+            accepted.select(*window, key.alias("best"), (F.col("class") == lateness.LATE_UPDATE).alias("fired")),
+            fired.select(*window, "best", F.lit(True).alias("fired")),
+            known,
+        ]
+        left = states[0].unionByName(states[1]).unionByName(states[2]).groupBy(*window)
+        left = left.agg(F.min("best").alias("best"), F.max("fired").alias("fired"))
+        if newest is not None:
+            oldest = max(newest - delay_ms - size_ms - lateness_ms + 1, -(2**63))
+            left = left.where(F.coalesce(F.col("window_start_ms") > oldest, F.lit(True)))
+        newest_row = rows.sparkSession.createDataFrame([(newest,)], "newest_ms bigint")
+        return _firings(results), left.unionByName(newest_row, allowMissingColumns=True)
+
+    return step
+
+
+def firings_at_end(carried: DataFrame) -> DataFrame:
+    """The windows that only the end of the input fires."""
+    left = carried.where("id IS NOT NULL AND NOT fired")
+    no_trigger = {"trigger_partition": F.lit(None).cast("int"), "trigger_offset": F.lit(None).cast("bigint")}
+    return _firings(left.withColumns({**no_trigger, "kind": F.lit("end")}))
+
+
+def _firings(results: DataFrame) -> DataFrame:
+    return results.select(
+        "id",
+        time_of_millis(F.col("window_start_ms")).alias("window_start"),
+        "kind",
+        "trigger_partition",
+        "trigger_offset",
+        F.col("best.ts").alias("min_ts"),
+        F.col("best.k_temp").alias("min_temperature"),
+    )
+
+
 #: Open sessions, and one row without an id for the newest event time.
 OPEN_SESSIONS = (
     "id string, first_ts bigint, last_ts bigint, count bigint, min_temperature double, max_temperature double, newest_ts bigint"

@@ -7,6 +7,8 @@ import random
 import pytest
 
 from keyflow.plans import streams, windows
+from keyflow.streaming import carried
+from keyflow.streaming import messages as messages_module
 from tests.feeds import BASE, FEED_SCHEMA, java_text
 from tests.test_time_limits import _add_file
 
@@ -121,6 +123,52 @@ def test_window_minima_and_late_readings_equal_the_batch_jobs(spark, tmp_path, l
     assert {k[:2] for k in minima} == {k[:2] for k in updates}
 
 
+@pytest.mark.parametrize("delay_seconds", [0, 30])
+def test_each_late_reading_updates_its_window(spark, tmp_path, late_messages, delay_seconds):
+    """The stream is cut into three, and one partition lags; the log is that of the whole feed."""
+    shifted = [(p, o, s + delay_seconds * (o % 2), *rest) for p, o, s, *rest in late_messages]
+    _, results = _run_in_parts(spark, tmp_path, shifted, streams.window_firing_stream)
+    feed = [spark.read.parquet(str(p)) for p in (tmp_path / "data").glob("sensor_feed*.parquet")]
+    feed[0].unionAll(feed[1]).unionAll(feed[2]).write.parquet(str(tmp_path / "batch/sensor_feed.parquet"))
+    expected = [str(tuple(r)) for r in windows.window_firing_log(spark, str(tmp_path / "batch")).collect()]
+    assert sum("'late'" in r for r in expected) > 10
+    assert sorted(str(tuple(r)) for r in results[-1]) == sorted(expected)
+
+
+def test_a_silent_partition_holds_up_the_others_only_for_a_time(spark, tmp_path):
+    held = {}
+    for idle in (None, 60):
+        root = tmp_path / f"idle{idle}"
+        data, base = str(root / "data"), str(root / "job")
+        for k in range(3):  # partition 1 speaks in the first batch only
+            rows = [(0, 100 * k + n, BASE + dt.timedelta(seconds=100 * k + n), None, f"a,{100 * k + n},1.0") for n in range(100)]
+            rows += [(1, 0, BASE, None, "b,5,1.0")] if k == 0 else []
+            spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{data}/part{k}")
+            _add_file(root, data, f"part{k}", f"sensor_feed{k or ''}.parquet")
+            feed = streams._feed_stream(spark, data)
+            found = carried.drain_readings(feed, carried.hottest_step, carried.HOTTEST, base, idle_seconds=idle)
+            assert found.count() == 100 * (k + 1) + 1
+        held[idle] = spark.read.parquet(f"{base}/arrived/batch=2").count()
+    assert held == {None: 301, 60: 101}
+
+
+def test_offsets_are_remembered_as_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(messages_module, "BLOCK", 16)
+    data, base = str(tmp_path / "data"), str(tmp_path / "job")
+    parts = [[*range(0, 10), *range(12, 40), 3], [5, 11, 50, 10, 50], [60, 0]]
+    handed = []
+    for k, offsets in enumerate(parts):
+        rows = [(0, o, BASE + dt.timedelta(seconds=o), None, None) for o in offsets]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{data}/part{k}")
+        _add_file(tmp_path, data, f"part{k}", f"sensor_feed{k or ''}.parquet")
+        feed = streams._feed_stream(spark, data)
+        ranges = messages_module.drain_messages(feed, lambda b, _: handed.extend(r["kafka_offset"] for r in b.collect()), base)
+    assert sorted(handed) == sorted({o for part in parts for o in part})
+    assert ranges.count() == 5  # 0-15, 16-31, 32-39, 50, 60
+    found = [(r["first_offset"], r["last_offset"], r["redelivered"], r["missing_before"]) for r in messages_module.with_gaps(ranges).collect()]
+    assert sorted(found, key=lambda r: r[0]) == [(0, 39, 3, None), (50, 50, 1, 10), (60, 60, 0, 9)]
+
+
 def test_sessions_and_late_readings_add_up(spark, tmp_path, late_messages):
     # a made-up last reading, on a sensor and partition of its own, far enough ahead to close all sessions
     closing = [(p, 900 + k, 500 + k, "end", 1.0, -9000 * k) for k in range(2) for p in range(3)]
