@@ -1,20 +1,24 @@
 """Tool calls of chats, linked with their results and written as canonical JSON.
 
-Calls and results meet in a join on chat and call id, so neither a long chat
-nor a busy tool has to fit in one task. A call may name the call whose result
-it uses. Its step is the number of calls that must come before it, found by
-pointer doubling: every round doubles how far back each call has looked, so a
-chain of a million calls takes twenty rounds. Ordering a chat by step is a
-topological order.
+Calls and results meet by chat and call id, and by turn where a chat uses an id
+again: a result belongs to the latest call before it. Both are found in scans that split
+long chats, so neither a long chat nor a busy tool has to fit in one task.
+
+A call may name any number of calls whose results it uses. Its step is one more
+than the largest step among them, so ordering a chat by step is a topological
+order. Steps are found by looking further back in each round: a call that waits
+for one other call takes over what that one waits for. A chain of a million
+calls takes twenty rounds.
 
 Arguments are checked against the tool's JSON schema, and a schema with keywords
 that are not supported is refused before the job starts. They are written with sorted keys and no
 spaces, so that equal calls give equal text.
 
-Defined cases: a call without a result has status ``unanswered`` and a result
-without a call ``orphan``. Of several results with one id the earliest counts,
-of several calls with one id too. Calls in a circle have no step. A call after
-one that does not exist is a first call. Null ids never match.
+Defined cases: every call and every result comes back. A call without a result
+or without an id has status ``unanswered``, a result without a call ``orphan``. Of several
+results for a call the earliest counts, the others have status ``repeated``. Calls
+in a circle, and those that wait for them, have no step. A call that doesn't exist is not
+waited for. Arguments with half of a character pair, or nested too deeply to check, are faults.
 """
 
 from __future__ import annotations
@@ -30,8 +34,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.scan import running_aggregates
 from keyflow.session import materialize
 
+#: Turns of a chat that are scanned in one task.
+SCAN_TURNS = 1024
+#: The step of calls that wait in circles.
+NEVER = 1 << 62
+HALF_PAIR = re.compile("[\ud800-\udfff]")
+
 TYPES = {
     "object": dict,
     "array": list,
@@ -194,70 +205,111 @@ def faults(value: object, schema: dict | bool, path: str = "$", root: dict | boo
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return HALF_PAIR.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
-def call_steps(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, step`` of calls with distinct ids and ``after``, the call each one builds on."""
-    known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("there"))
-    steps = materialize(
-        calls.select("conv_id", "call_id", "after")
-        .join(known, ["conv_id", "after"], "left")
-        .select("conv_id", "call_id", F.when(F.col("there") == 1, F.col("after")).alias("up"), F.coalesce("there", F.lit(0)).alias("step"))
+def with_earlier_calls(askers: DataFrame, calls: DataFrame) -> DataFrame:
+    """``askers`` with ``call``, the latest call of their id up to their turn, or null.
+
+    Both have ``conv_id, turn, call_id``, and ``call`` numbers the calls.
+    """
+    key = ["conv_id", "call_id"]
+    turn = F.coalesce(F.col("turn"), F.lit(-1)).cast("long").alias("turn")
+    events = calls.select(*key, turn, "call", F.lit(0).alias("asks")).unionByName(
+        askers.select(*key, turn, "asker", F.lit(1).alias("asks")), allowMissingColumns=True
     )
-    rounds = math.ceil(math.log2(steps.count() + 1)) + 1
-    for _ in range(rounds):
-        open_steps = steps.filter("up IS NOT NULL")
-        if open_steps.isEmpty():
-            break
-        higher = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("step").alias("more"))
-        steps = materialize(
-            open_steps.join(higher, ["conv_id", "up"])
-            .select("conv_id", "call_id", F.col("next").alias("up"), (F.col("step").cast("long") + F.col("more")).alias("step"))
-            .unionAll(steps.filter("up IS NULL").select("conv_id", "call_id", "up", F.col("step").cast("long")))
-        )
-    return steps.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("step").cast("long")).alias("step"))
+    latest = F.when(F.col("asks") == 0, F.struct("turn", "call"))
+    events = materialize(events.dropna(subset=key))
+    scanned = running_aggregates(
+        events, key, [F.col("turn"), F.col("asks")], F.floor(F.col("turn") / SCAN_TURNS), {"latest": ("max", latest)}
+    )
+    found = scanned.where("asks = 1").select("asker", F.col("latest.call").alias("call"))
+    return askers.join(found, "asker", "left")
+
+
+def prerequisites(calls: DataFrame) -> DataFrame:
+    """``call, up``: the calls that each call waits for. Of an id that only comes later, the first."""
+    named = calls.select("conv_id", "turn", "call", F.explode("after").alias("call_id"))
+    # Asked for before the call's own turn, so that a call never waits for itself under a repeated id.
+    asked = materialize(named.select("conv_id", (F.col("turn") - 1).alias("turn"), "call_id", F.col("call").alias("waiting")).withColumn(
+        "asker", F.monotonically_increasing_id()
+    ))
+    first = calls.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "call"))["call"].alias("first"))
+    found = with_earlier_calls(asked, calls).join(first, ["conv_id", "call_id"], "left")
+    return found.select(F.col("waiting").alias("call"), F.coalesce("call", "first").alias("up")).dropna().distinct()
+
+
+def call_steps(calls: DataFrame, edges: DataFrame) -> DataFrame:
+    """``call, step`` for all ``calls``, given ``edges`` (``call, up``) to the calls that each waits for."""
+    steps = materialize(calls.select("call", F.lit(0).cast("long").alias("least")))
+    edges = materialize(edges.withColumn("more", F.lit(1).cast("long")))
+    n = steps.count()
+    while not edges.isEmpty():
+        waits = edges.groupBy("call").agg(F.count(F.lit(1)).alias("n_up"), F.first("up").alias("next"), F.first("more").alias("next_more"))
+        ups = steps.join(waits, "call", "left").select(F.col("call").alias("up"), "least", F.coalesce("n_up", F.lit(0)).alias("n_up"), "next", "next_more")
+        seen = materialize(edges.join(ups, "up"))
+        if seen.where("n_up < 2").isEmpty():  # all that is left waits in circles
+            seen = seen.withColumns({"n_up": F.lit(0), "least": F.lit(NEVER)})
+        # A way longer than all calls goes round in a circle.
+        circles = (F.col("n_up") == 1) & (F.col("more") + F.col("next_more") > n)
+        raised = seen.where("n_up < 2").select("call", F.when(circles, NEVER).otherwise(F.least(F.col("least") + F.col("more"), F.lit(NEVER))).alias("least"))
+        steps = materialize(steps.unionByName(raised).groupBy("call").agg(F.max("least").alias("least")))
+        further = seen.where((F.col("n_up") == 1) & ~circles).select("call", F.col("next").alias("up"), (F.col("more") + F.col("next_more")).alias("more"))
+        waiting = seen.where("n_up > 1").select("call", "up", "more")
+        edges = materialize(waiting.unionByName(further).groupBy("call", "up").agg(F.max("more").alias("more")))
+    return steps.select("call", F.when(F.col("least") < NEVER, F.col("least")).alias("step"))
+
+
+def described(call: dict, schemas: dict[str, dict]) -> tuple[list[str], str]:
+    """The faults of a call or result, and its canonical JSON."""
+    message, problems = {"id": call["call_id"], "result": call["content"]}, []
+    if call["status"] in ("answered", "unanswered"):
+        try:
+            arguments = json.loads(call["arguments"] or "")
+            if HALF_PAIR.search(json.dumps(arguments, ensure_ascii=False)):
+                problems.append("$: half of a character pair")
+            problems += faults(arguments, schemas[call["name"]]) if call["name"] in schemas else ["unknown tool"]
+            return problems, canonical(message | {"name": call["name"], "arguments": arguments})
+        except RecursionError:
+            problems = ["$: nested too deeply"]
+        except ValueError:
+            problems = ["$: not JSON"]
+        problems += [] if call["name"] in schemas else ["unknown tool"]
+        message |= {"name": call["name"], "arguments": call["arguments"]}
+    return problems, canonical(message)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call, and per result without a call.
+    """One row per call, and per result that answers none.
 
-    ``calls``: ``conv_id, turn, call_id, after, name, arguments`` (JSON text).
-    ``results``: ``conv_id, turn, call_id, content``. Returns ``conv_id,
-    call_id, step, status, faults, message``, the message being the canonical
-    JSON of the call with its result.
+    ``calls``: ``conv_id, turn, call_id, after, name, arguments`` (JSON text),
+    ``after`` being an array of call ids. ``results``: ``conv_id, turn, call_id,
+    content``. Returns ``conv_id, turn, call_id, step, status, faults, message``,
+    the message being the canonical JSON of the call with its result.
     """
     for schema in schemas.values():
         check_schema(schema)
-    ids = ["conv_id", "call_id"]
-    first = F.min_by(F.struct("after", "name", "arguments"), F.struct("turn", "name", "arguments"))
-    calls = materialize(calls.dropna(subset=ids).groupBy(*ids).agg(first.alias("call")).select(*ids, "call.*"))
-    answers = results.groupBy(*ids).agg(F.min_by("content", F.struct("turn", "content")).alias("content"), F.lit(True).alias("answered"))
-    linked = calls.join(call_steps(calls), ids).withColumn("called", F.lit(True)).join(answers, ids, "full")
-    status = F.when(F.col("called").isNull(), "orphan").when(F.col("answered").isNull(), "unanswered").otherwise("answered")
+    ids = ["conv_id", "turn", "call_id"]
+    calls = materialize(calls.select(*ids, "after", "name", "arguments", F.monotonically_increasing_id().alias("call")))
+    results = materialize(results.select(*ids, "content", F.monotonically_increasing_id().alias("asker")))
+    matched = materialize(with_earlier_calls(results, calls))
+    first = matched.where("call IS NOT NULL").groupBy("call").agg(F.min(F.struct("turn", "asker"))["asker"].alias("asker"))
+    answers = first.join(matched.select("asker", "content"), "asker").select("call", "content", F.lit("answered").alias("status"))
+    others = matched.join(first.select("asker"), "asker", "left_anti").select(
+        *ids, "content", F.when(F.col("call").isNull(), "orphan").otherwise("repeated").alias("status")
+    )
+    linked = calls.join(call_steps(calls, prerequisites(calls)), "call").join(answers, "call", "left")
+    linked = linked.drop("call", "after").fillna("unanswered", ["status"]).unionByName(others, allowMissingColumns=True)
 
     def written(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, messages = [], []
-            for row in batch.select(["call_id", "name", "arguments", "content", "status"]).to_pylist():
-                message = {"id": row["call_id"], "result": row["content"]}
-                problems = []
-                if row["status"] != "orphan":
-                    try:
-                        arguments = json.loads(row["arguments"] or "")
-                    except ValueError:
-                        arguments, problems = row["arguments"], ["$: not JSON"]
-                    if row["name"] not in schemas:
-                        problems.append("unknown tool")
-                    elif not problems:
-                        problems = faults(arguments, schemas[row["name"]])
-                    message |= {"name": row["name"], "arguments": arguments}
-                found.append(problems)
-                messages.append(canonical(message))
-            kept = [batch.column(c) for c in ("conv_id", "call_id", "step", "status")]
+            rows = batch.select(["call_id", "name", "arguments", "content", "status"]).to_pylist()
+            found, messages = zip(*(described(row, schemas) for row in rows)) if rows else ((), ())
+            found = [[HALF_PAIR.sub("\ufffd", fault) for fault in faults_of] for faults_of in found]
+            kept = [batch.column(c) for c in (*ids, "step", "status")]
             columns = [*kept, pa.array(found, pa.list_(pa.string())), pa.array(messages, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "call_id", "step", "status", "faults", "message"])
+            yield pa.RecordBatch.from_arrays(columns, [*ids, "step", "status", "faults", "message"])
 
-    return linked.withColumn("status", status).mapInArrow(
-        written, "conv_id long, call_id string, step long, status string, faults array<string>, message string"
-    )
+    types = ", ".join(f"{c} {linked.schema[c].dataType.simpleString()}" for c in ids)
+    return linked.mapInArrow(written, f"{types}, step long, status string, faults array<string>, message string")

@@ -1,20 +1,23 @@
 """Token files cut anywhere, and tool calls in any order. All chats here are made up for the tests."""
 
 import json
+import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from keyflow.llm import token_counts
 from keyflow.llm.token_counts import count_tokens, read_token_blocks
-from keyflow.llm.tool_calls import check_schema, faults, link_tool_calls
+from keyflow.llm.tool_calls import call_steps, check_schema, faults, link_tool_calls
 
 
 def test_documents_over_many_blocks(spark):
-    random = np.random.default_rng(4)
+    numbers = np.random.default_rng(4)
     rows, expected = [], []
     for file in ("a", "b", "c"):
-        ids = random.integers(0, 40, 700).astype("<u4")  # id 7 ends a document
+        ids = numbers.integers(0, 40, 700).astype("<u4")  # id 7 ends a document
         ids[100:300] = 1
         if file == "b":
             ids[-1] = 7
@@ -23,7 +26,7 @@ def test_documents_over_many_blocks(spark):
         expected += [(file, k, int(a), int(b - a), True) for k, (a, b) in enumerate(zip(starts, ends))]
         if starts[-1] < len(ids):
             expected.append((file, len(ends), int(starts[-1]), int(len(ids) - starts[-1]), False))
-        cuts = [0, 0, *sorted(random.integers(0, 700, 20).tolist()), 700]
+        cuts = [0, 0, *sorted(numbers.integers(0, 700, 20).tolist()), 700]
         rows += [(file, k, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     rows.append(("empty", 0, None))
     blocks = spark.createDataFrame(rows, "file string, block long, tokens binary").repartition(5)
@@ -51,27 +54,60 @@ def test_token_files_are_read_in_ranges(spark, tmp_path, monkeypatch):
 SCHEMAS = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
 
 
+CALLS = "conv_id long, turn long, call_id string, after array<string>, name string, arguments string"
+RESULTS = "conv_id long, turn long, call_id string, content string"
+
+
 def test_calls_meet_their_results(spark):
-    chain = [(1, k, f"c{k}", f"c{k - 1}", "add", '{"a": %d}' % k) for k in range(40)]
+    """All calls are made up for the test."""
+    chain = [(1, k, f"c{k}", [f"c{k - 1}"], "add", '{"a": %d}' % k) for k in range(40)]
+    deep = "[" * 100_000
     odd = [
-        (2, 0, "x", "y", "add", '{"b": 1}'),
-        (2, 1, "y", "x", "add", "not json"),
+        (2, 0, "x", ["y"], "add", '{"b": 1}'),
+        (2, 1, "y", ["x"], "add", "not json"),
         (2, 2, "z", None, "unknown", None),
-        (2, 3, "z", None, "add", '{"a": 1}'),
-        (None, 0, "c1", None, "add", "{}"),
+        (2, 3, "z", ["gone"], "add", '{"a": 1}'),
+        (2, 4, None, ["z", "y"], "add", '{"a": "\\ud83d"}'),
+        (None, 0, "c1", None, "add", deep),
+        (None, None, "c1", None, "add", '{"a": 2}'),
     ]
-    calls = spark.createDataFrame(chain + odd, "conv_id long, turn long, call_id string, after string, name string, arguments string")
-    results = [(1, 9, "c3", "later"), (1, 5, "c3", "first"), (2, 9, "lost", None)]
-    results = spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string")
-    rows = {(r["conv_id"], r["call_id"]): r for r in link_tool_calls(calls, results, SCHEMAS).collect()}
-    assert len(rows) == 44
-    assert [rows[1, f"c{k}"]["step"] for k in range(40)] == list(range(40))
-    assert rows[1, "c3"]["message"] == '{"arguments":{"a":3},"id":"c3","name":"add","result":"first"}'
-    assert rows[2, "x"]["step"] is None and rows[2, "x"]["faults"] == ["$.a: missing", "$.b: unknown"]
-    assert rows[2, "y"]["faults"] == ["$: not JSON"] and rows[2, "z"]["faults"] == ["$: not JSON", "unknown tool"]
-    assert (rows[2, "lost"]["status"], rows[1, "c4"]["status"]) == ("orphan", "unanswered")
-    assert json.loads(rows[2, "lost"]["message"]) == {"id": "lost", "result": None}
-    assert link_tool_calls(calls.limit(0), results.limit(0), SCHEMAS).count() == 0
+    calls = spark.createDataFrame(chain + odd, CALLS)
+    results = [(1, 9, "c3", "later"), (1, 5, "c3", "first"), (1, 0, "c3", "early"), (2, 9, "lost", None), (2, 3, "z", "of the second"), (2, 2, None, "?")]
+    rows = link_tool_calls(calls, spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+    assert Counter(r["status"] for r in rows) == {"answered": 2, "unanswered": 45, "orphan": 3, "repeated": 1}
+    row = {(r["conv_id"], r["turn"], r["call_id"]): r for r in rows if r["status"] in ("answered", "unanswered")}
+    assert [row[1, k, f"c{k}"]["step"] for k in range(40)] == list(range(40))
+    assert row[1, 3, "c3"]["message"] == '{"arguments":{"a":3},"id":"c3","name":"add","result":"first"}'
+    assert row[2, 0, "x"]["step"] is None and row[2, 0, "x"]["faults"] == ["$.a: missing", "$.b: unknown"]
+    assert row[2, 1, "y"]["faults"] == ["$: not JSON"] and row[2, 2, "z"]["faults"] == ["$: not JSON", "unknown tool"]
+    assert (row[2, 3, "z"]["status"], row[2, 3, "z"]["step"], row[2, 4, None]["step"]) == ("answered", 0, None)
+    assert row[2, 4, None]["faults"] == ["$: half of a character pair", "$.a: not of type integer"]
+    assert json.loads(row[2, 4, None]["message"])["arguments"] == {"a": "\ud83d"}
+    assert row[None, 0, "c1"]["faults"] == ["$: nested too deeply"]
+    assert link_tool_calls(calls.limit(0), spark.createDataFrame([], RESULTS), SCHEMAS).count() == 0
+
+
+def test_steps_follow_the_longest_way(spark):
+    """Random graphs, some with circles, against a search for the longest way."""
+    rng = random.Random(4)
+    waits = {n: sorted({rng.randrange(n) for _ in range(rng.choice([0, 1, 1, 2, 3]))}) if n else [] for n in range(120)}
+    waits[100], waits[60] = [60], [100, 3]  # a circle of two
+    steps = {}
+
+    def step(n, above=()):
+        if n in above:
+            return math.inf
+        if n not in steps:
+            found = max((step(up, (*above, n)) + 1 for up in waits[n]), default=0)
+            if above and found == math.inf:
+                return found
+            steps[n] = found
+        return steps[n]
+
+    edges = spark.createDataFrame([(n, up) for n, ups in waits.items() for up in ups], "call long, up long")
+    found = {r["call"]: r["step"] for r in call_steps(spark.range(120).withColumnRenamed("id", "call"), edges).collect()}
+    assert found == {n: None if step(n) == math.inf else step(n) for n in waits}
+    assert None in found.values()
 
 
 def test_schema_faults():
