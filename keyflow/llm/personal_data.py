@@ -62,6 +62,8 @@ MIN_SHARE = 0.4
 MIN_EVIDENCE = 1.0
 #: Least share of a value's places that follow reliable contexts.
 MIN_SCORE = 0.5
+#: About 10 MB of contexts.
+FEW_CONTEXTS = 100_000
 BLOCK = 64
 
 
@@ -238,10 +240,14 @@ def plain_words(docs: DataFrame) -> DataFrame:
 
 
 def learn_plain_words(docs: DataFrame, reliable: DataFrame) -> DataFrame:
-    """``key, start, kind_no, end``: plain words that the contexts in ``reliable`` mark as personal data."""
+    """``key, start, kind_no, end``: plain words that the contexts in ``reliable`` mark as personal data.
+
+    The contexts go to every task if there are at most ``FEW_CONTEXTS``. Otherwise the words are sent to them.
+    """
+    told_by = F.broadcast(reliable) if reliable.count() <= FEW_CONTEXTS else reliable
     words = plain_words(docs)
     after = words.select("key", "start", "end", "value", F.explode(F.array("one", "two")).alias("context"))
-    after = materialize(after.join(reliable, "context"))
+    after = materialize(after.join(told_by, "context"))
     plain = after.groupBy("context", "value").agg(F.lit(1).alias("one")).groupBy("context").agg(F.count("one").alias("plain"))
     telling = reliable.join(plain, "context").filter(is_telling(F.col("sum"), F.col("n") + F.col("plain")))
     told = materialize(after.join(telling.select("context"), "context", "left_semi").select("key", "start", "kind_no", "end", "value").distinct())
