@@ -5,10 +5,10 @@ partition, offset and broker time. In batch the copies are removed with a
 ``distinct`` over the columns a job needs: a code-generated hash aggregate
 with partial aggregation before the shuffle (``dropDuplicates`` on a subset
 would keep ``first`` values of string columns, which plans as a sort-based
-aggregate). A stream remembers the partition and offset of every message, with
-no time limit: a partition may lag by any time, and a limit could not tell its
-messages from late copies. That is two numbers per message in the state store;
-a source that never redelivers needs no de-duplication.
+aggregate). Streaming jobs remember ranges of offsets, see
+``keyflow.streaming.messages``. ``feed_messages`` on a stream, for jobs that hand
+their rows on at once, keeps two numbers per message in the state store; a source
+that never redelivers needs neither.
 """
 
 from __future__ import annotations
