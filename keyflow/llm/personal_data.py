@@ -244,9 +244,12 @@ def learn_plain_words(docs: DataFrame, reliable: DataFrame) -> DataFrame:
 
     The contexts go to every task if there are at most ``FEW_CONTEXTS``. Otherwise the words are sent to them.
     """
-    told_by = F.broadcast(reliable) if reliable.count() <= FEW_CONTEXTS else reliable
+    last_words = reliable.select(F.element_at(F.split("context", " "), -1).alias("one")).distinct()
+    told_by = reliable
+    if reliable.count() <= FEW_CONTEXTS:
+        told_by, last_words = F.broadcast(reliable), F.broadcast(last_words)
     words = plain_words(docs)
-    after = words.select("key", "start", "end", "value", F.explode(F.array("one", "two")).alias("context"))
+    after = words.join(last_words, "one", "left_semi").select("key", "start", "end", "value", F.explode(F.array("one", "two")).alias("context"))
     after = materialize(after.join(told_by, "context"))
     plain = after.groupBy("context", "value").agg(F.lit(1).alias("one")).groupBy("context").agg(F.count("one").alias("plain"))
     telling = reliable.join(plain, "context").filter(is_telling(F.col("sum"), F.col("n") + F.col("plain")))
