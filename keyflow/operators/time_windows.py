@@ -13,10 +13,11 @@ so ties go to the earliest arrival and NaN sorts above every number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.order import arrival_key, coldest_first_key, epoch_day
@@ -63,16 +64,25 @@ def window_means(readings: DataFrame, size_seconds: int = 15) -> DataFrame:
 
 
 def sliding_window_stats(readings: DataFrame, size_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
-    """Count and mean per overlapping window; each reading lands in ``size / slide`` windows."""
+    """Count and mean per overlapping window.
+
+    Readings are summed up once in panes, the longest stretches that every
+    window holds whole or not at all. Only panes are copied to their windows.
+    """
+    pane = _window("event_time", math.gcd(size_seconds, slide_seconds))
+    panes = readings.groupBy("id", pane.alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")
+    )
     return (
-        readings.groupBy("id", _window("event_time", size_seconds, slide_seconds).alias("w"))
-        .agg(F.count(F.lit(1)).alias("count"), F.avg("temperature").alias("mean_temperature"))
+        panes.select("id", F.col("pane.start").alias("pane_start"), "n", "total")
+        .groupBy("id", _window("pane_start", size_seconds, slide_seconds).alias("w"))
+        .agg(F.sum("n").alias("count"), F.sum("total").alias("total"))
         .select(
             "id",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "count",
-            "mean_temperature",
+            (F.col("total") / F.col("count")).alias("mean_temperature"),
         )
     )
 
@@ -115,6 +125,37 @@ def daily_stats(readings: DataFrame) -> DataFrame:
     )
 
 
+def published_daily_stats(readings: DataFrame) -> DataFrame:
+    """``daily_stats`` as they stood at the end of every date that changed them.
+
+    A reading changes the figures of its day on the date of its arrival, or on
+    that day if it arrives before. Readings are summed up per date first;
+    what is then added up in order is one row per date.
+    """
+    day = epoch_day(F.col("ts"))
+    changes = (
+        readings.where("event_time IS NOT NULL")
+        .groupBy("id", day.alias("day"), F.greatest(day, epoch_day(F.unix_seconds("broker_ts"))).alias("published"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("temperature").alias("low"),
+            F.max("temperature").alias("high"),
+            F.sum("temperature").alias("total"),
+        )
+    )
+    so_far = Window.partitionBy("id", "day").orderBy("published").rowsBetween(Window.unboundedPreceding, 0)
+    count = F.sum("n").over(so_far)
+    return changes.select(
+        "id",
+        "day",
+        "published",
+        count.alias("count"),
+        F.min("low").over(so_far).alias("min_temperature"),
+        F.max("high").over(so_far).alias("max_temperature"),
+        (F.sum("total").over(so_far) / count).alias("mean_temperature"),
+    )
+
+
 def processing_time_window_counts(readings: DataFrame, size_seconds: int = 15, clock_col: str = "broker_ts") -> DataFrame:
     """Counts per sensor in windows of the processing clock (arrival time), by window end in ms."""
     return window_counts_end_millis(readings, size_seconds, time_col=clock_col)

@@ -10,12 +10,12 @@ files hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import java_split
 from keyflow.operators.scan import running_aggregates, sorted_index
-from keyflow.session import materialize
+from keyflow.session import materialize, stored
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -61,3 +61,36 @@ def word_counts_from_lines(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(java_split("line", " ")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+#: A word is common if it stands for more than one in so many (file, word) pairs. So there are fewer common words than this.
+COMMON = 10_000
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``file_path, rank, word, count, score``: the ``k`` words that set each file apart from the others.
+
+    The score is the word's count in the file times ln(files / files with the word).
+
+    A word that most files hold would bring all its rows to one task if they
+    were joined by word. The few common words are sent to every task instead.
+    Spark cuts each task's rows to the best ``k`` of a file before it brings them together.
+    """
+    files = lines.select("file_path").distinct().count()
+    tokens = lines.select("file_path", F.explode(java_split("line", " ")).alias("word"))
+    counts = stored(word_counts_per_file(tokens), "words_per_file")
+    holders = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "files_per_word")
+    is_common = F.col("files") * COMMON > counts.count()
+    common, others = holders.where(is_common), holders.where(~is_common)
+    marked = counts.join(F.broadcast(common), "word", "left")
+    scored = marked.where("files IS NOT NULL").unionByName(
+        marked.where("files IS NULL").drop("files").join(others, "word")
+    )
+    score = F.round(F.col("count") * F.log(F.lit(files) / F.col("files")), 6)
+    best = Window.partitionBy("file_path").orderBy(F.desc("score"), "word")
+    return (
+        scored.withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("file_path", "rank", "word", "count", "score")
+    )

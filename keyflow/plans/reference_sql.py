@@ -156,6 +156,16 @@ WORD_COUNT_PER_FILE_SQL = PROSE_TOKENS_CTE + """
 SELECT file_path, word, count(*) AS count FROM tokens GROUP BY file_path, word
 """
 
+FILE_KEYWORDS_SQL = PROSE_TOKENS_CTE + """, counted AS (
+    SELECT file_path, word, count(*) AS count FROM tokens GROUP BY file_path, word
+), scored AS (
+    SELECT *, round(count * ln((SELECT count(DISTINCT file_path) FROM prose_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM counted
+)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored QUALIFY rank <= 10
+"""
+
 WORD_RUNNING_COUNT_SQL = PROSE_TOKENS_CTE + """
 SELECT file_path, line_no, CAST(token_pos AS INTEGER) AS token_pos, word,
     count(*) OVER (PARTITION BY word ORDER BY file_path, line_no, token_pos
@@ -295,6 +305,10 @@ SELECT kafka_partition, kafka_offset, id,
 FROM readings
 """
 
+DELIVERED_READINGS_SQL = FEED_READINGS_CTE + """
+SELECT kafka_partition, kafka_offset, id, ts, temperature, 0 AS batch FROM readings
+"""
+
 READINGS_ONLY_SQL = FEED_READINGS_CTE + """
 SELECT kafka_partition, kafka_offset, id, ts, temperature FROM readings
 """
@@ -397,6 +411,18 @@ SELECT id, CAST(to_timestamp((ts // 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)
 FROM readings GROUP BY id, ts // 86400
 """
 
+DAILY_STATS_AS_PUBLISHED_SQL = FEED_READINGS_CTE + """, dated AS (
+    SELECT id, temperature, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+        greatest(CAST(event_time AT TIME ZONE 'UTC' AS DATE), CAST(broker_ts AT TIME ZONE 'UTC' AS DATE)) AS published
+    FROM readings
+)
+SELECT v.id, v.day, v.published, count(*) AS count, min(temperature) AS min_temperature,
+    max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+FROM (SELECT DISTINCT id, day, published FROM dated) v
+JOIN dated d ON d.id = v.id AND d.day = v.day AND d.published <= v.published
+GROUP BY v.id, v.day, v.published
+"""
+
 SESSION_WINDOW_STATS_SQL = FEED_READINGS_CTE + """, marked AS (
     SELECT id, ts, temperature,
         CASE WHEN lag(ts) OVER (PARTITION BY id ORDER BY ts) IS NULL
@@ -578,6 +604,7 @@ def reference_sql() -> dict[str, str]:
         "word_running_count": WORD_RUNNING_COUNT_SQL,
         "line_tokens": LINE_TOKENS_SQL,
         "word_count_per_file": WORD_COUNT_PER_FILE_SQL,
+        "file_keywords": FILE_KEYWORDS_SQL,
         "line_length_map": LINE_LENGTH_MAP_SQL,
         "line_field_flatmap": LINE_FIELD_FLATMAP_SQL,
         "sensor_prefix_filter": SENSOR_PREFIX_FILTER_SQL,
@@ -599,6 +626,7 @@ def reference_sql() -> dict[str, str]:
         "high_low_split": HIGH_LOW_SPLIT_SQL,
         "high_low_split_stream": HIGH_LOW_SPLIT_SQL,
         "high_low_connect_status": HIGH_LOW_CONNECT_STATUS_SQL,
+        "readings_atomic_sink": DELIVERED_READINGS_SQL,
         "high_low_union": READINGS_ONLY_SQL,
         "readings_shuffle": READINGS_ONLY_SQL,
         "readings_single_partition": READINGS_ONLY_SQL,
@@ -620,6 +648,7 @@ def reference_sql() -> dict[str, str]:
         "window_sum_first_fields": WINDOW_SUM_FIRST_FIELDS_SQL,
         "coldest_reading_per_window": COLDEST_READING_PER_WINDOW_SQL,
         "sensor_daily_stats": SENSOR_DAILY_STATS_SQL,
+        "daily_stats_as_published": DAILY_STATS_AS_PUBLISHED_SQL,
         "session_window_stats": SESSION_WINDOW_STATS_SQL,
         "lateness_class_per_reading": LATENESS_CLASS_PER_READING_SQL,
         "late_readings_side_output": LATE_READINGS_SIDE_OUTPUT_SQL,

@@ -17,6 +17,7 @@ from keyflow.operators import parsing, routing, time_windows
 from keyflow.operators.words import line_tokens, word_counts_from_lines
 from keyflow.plans import inputs
 from keyflow.session import job_folder
+from keyflow.sinks.atomic import WholeBatches, deliver, delivered
 from keyflow.sinks.relational import upserted_table
 from keyflow.sources.landing import landed_lines
 from keyflow.sources.tables import table_stream
@@ -25,6 +26,7 @@ from keyflow.streaming.messages import drain_messages, with_gaps
 from keyflow.streaming.runner import drain_each_batch, drain_to_files
 
 READING_COLS = ["kafka_partition", "kafka_offset", "id", "ts", "temperature"]
+READING_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, temperature double"
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +153,18 @@ def high_low_split_stream(spark: SparkSession, data_dir: str, threshold: float =
     return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])
 
 
+def readings_atomic_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Readings of the topic stream in a table that shows every micro-batch whole or not at all, each once."""
+    base = base or job_folder(spark, "readings_atomic_sink")
+    spark.dataSource.register(WholeBatches)  # micro-batches find only what was there before the stream began
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        deliver(parsing.feed_readings(messages, dedup=False).select(*READING_COLS), f"{base}/table", batch_id)
+
+    drain_messages(_feed_stream(spark, data_dir), handle, base)
+    return delivered(spark, f"{base}/table", READING_SCHEMA)
+
+
 def latest_temp_upsert_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge each micro-batch's latest temperature per sensor into the table, one version per batch.
 

@@ -37,6 +37,11 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each text file apart from the rest, best first."""
+    return words.file_keywords(inputs.prose(spark, data_dir), k)
+
+
 def line_length_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of every landed line in UTF-16 code units."""
     return inputs.landing(spark, data_dir).select("file_path", "line_no", utf16_length("line").alias("length"))

@@ -78,6 +78,11 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_windows.daily_stats(inputs.readings(spark, data_dir))
 
 
+def daily_stats_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sensor's daily figures, by the date it was published on."""
+    return time_windows.published_daily_stats(inputs.readings(spark, data_dir))
+
+
 def processing_time_window_count(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:
     """Readings per sensor in 15 s windows of arrival time, by window end in epoch milliseconds."""
     return time_windows.processing_time_window_counts(inputs.readings(spark, data_dir), size_seconds)

@@ -33,6 +33,11 @@ REST = 1 << 16
 LINE_SCHEMA = "range bigint, place bigint, byte_offset bigint, line string"
 
 
+def file_place(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the name of the file there."""
+    return fs.FileSystem.from_uri(quote(path, safe="/:@") if ":" in path else f"file://{quote(path)}")
+
+
 class ByteRange(InputPartition):
     def __init__(self, start: int, end: int) -> None:
         super().__init__((start, end))
@@ -45,11 +50,8 @@ class FileRanges:
     def __init__(self, options: dict) -> None:
         self.path, self.range_bytes = options["path"], int(options.get("rangeBytes", RANGE_BYTES))
 
-    def place(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(quote(self.path, safe="/:@") if ":" in self.path else f"file://{quote(self.path)}")
-
     def size(self) -> int:
-        store, name = self.place()
+        store, name = file_place(self.path)
         return store.get_file_info(name).size
 
     def ranges(self, start: int, end: int) -> list[ByteRange]:
@@ -57,7 +59,7 @@ class FileRanges:
         return [ByteRange(a, b) for a, b in zip(cuts, cuts[1:])]
 
     def read(self, part: ByteRange) -> Iterator[pa.RecordBatch]:
-        store, name = self.place()
+        store, name = file_place(self.path)
         with store.open_input_file(name) as file:
             start = part.start
             if start:  # the line before begins in an earlier range, and may end anywhere
@@ -98,7 +100,7 @@ class LineStreamReader(FileRanges, DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """The end of the last whole line."""
-        store, name = self.place()
+        store, name = file_place(self.path)
         end = self.size()
         with store.open_input_file(name) as file:
             while end:
