@@ -24,6 +24,8 @@ come back as they are. Spans of different kinds may overlap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +69,29 @@ FEW_CONTEXTS = 100_000
 BLOCK = 64
 
 
-def earlier_total(lengths: Column) -> Column:
-    """For every entry of an array the sum of the entries before it, with block sums to keep long arrays cheap."""
+def in_blocks(values: Column, size: Column) -> Column:
+    """The places of blocks of ``size`` entries in an array that isn't empty."""
+    return F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int"))
+
+
+def earlier_total(lengths: Column, merge: Callable[[Column, Column], Column] = lambda a, x: a + x) -> Column:
+    """For every entry of an array the sum of the entries before it, with block sums to keep long arrays cheap.
+
+    Another ``merge`` than the sum works if 0 changes no value.
+    """
 
     def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+        return F.aggregate(values, F.lit(0), merge)
 
     blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
+        in_blocks(lengths, F.lit(BLOCK)),
         lambda b: total(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))),
     )
-    before = F.aggregate(blocks, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
+    before = F.aggregate(blocks, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(merge(F.element_at(a, -1), x))))
 
     def in_block(start: Column, b: Column) -> Column:
         first = b * BLOCK + 1
-        return F.transform(F.slice(lengths, first, F.lit(BLOCK)), lambda _, i: start + total(F.slice(lengths, first, i)))
+        return F.transform(F.slice(lengths, first, F.lit(BLOCK)), lambda _, i: merge(start, total(F.slice(lengths, first, i))))
 
     return F.flatten(F.transform(before, in_block))
 
@@ -143,11 +153,23 @@ def seed_spans(docs: DataFrame) -> DataFrame:
             start.alias("start"), F.lit(None).cast("int").alias("kind_no"), (start + F.length(value)).alias("end"), value.alias("value"), before.alias("before")
         )
 
+    def meet(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (a["end"] > b["start"])
+
+    # As many blocks of seeds as seeds in a block, so that a text with very many of both stays cheap.
+    size = F.greatest(F.lit(8), F.ceil(F.sqrt(F.size("seeds"))).cast("int"))
+
+    def block(b: Column) -> Column:
+        part = F.slice("seeds", b * size + 1, size)
+        end = F.array_max(F.transform(part, lambda s: s["end"]))
+        return F.struct(F.get(part, F.lit(0))["start"].alias("start"), end.alias("end"), part.alias("seeds"))
+
+    docs = docs.withColumn("candidates", F.transform("candidates", whole_word))
+    docs = docs.withColumn("blocks", F.when(F.size("seeds") > 0, F.transform(in_blocks(F.col("seeds"), size), block)))
     apart = F.filter(
-        F.transform("candidates", whole_word),
-        lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])),
+        "candidates", lambda c: ~F.exists("blocks", lambda b: meet(b, c) & F.exists(b["seeds"], lambda s: meet(s, c)))
     )
-    return docs.withColumn("candidates", apart)
+    return docs.withColumn("candidates", F.when(F.col("blocks").isNull(), F.col("candidates")).otherwise(apart)).drop("blocks")
 
 
 def contexts(before: Column) -> Column:
@@ -303,16 +325,31 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     """``docs`` with every span replaced by its kind in brackets. Overlapping spans become one, named by the first."""
     found = find_spans(docs, id_col, text_col).select("key", F.array_sort(F.concat("seeds", "learned")).alias("spans"))
     found = found.filter(F.size("spans") > 0).dropDuplicates(["key"])
+    found = found.withColumn("ends", F.transform("spans", lambda s: s["end"]))
+    found = found.withColumn("covered", earlier_total(F.col("ends"), lambda a, x: F.greatest(a, x))).drop("ends")
     kind = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = F.col("row")[text_col]
 
-    def piece(span: Column, i: Column) -> Column:
-        covered = F.coalesce(F.array_max(F.transform(F.slice("spans", F.lit(1), i), lambda s: s["end"])), F.lit(0))
-        kept = F.substring(text, covered + 1, F.greatest(F.lit(0), span["start"] - covered))
-        return F.when(span["start"] >= covered, F.concat(kept, F.get(kind, span["kind_no"]))).otherwise("")
+    # Cutting costs the way from the start of a text, so a block's stretch is cut first, and its pieces from that.
+    def stretch(b: Column) -> Column:
+        spans = F.arrays_zip(*[F.slice(c, b * BLOCK + 1, F.lit(BLOCK)).alias(c) for c in ("spans", "covered")])
+        start = F.get("covered", b * BLOCK)
+        length = F.greatest(F.lit(0), F.element_at(spans, -1)["spans"]["start"] - start)
+        return F.struct(spans.alias("spans"), start.alias("start"), F.substring(text, start + 1, length).alias("text"))
+
+    def redacted_stretch(at: Column) -> Column:
+        def piece(x: Column) -> Column:
+            span, covered = x["spans"], x["covered"]
+            kept = F.substring(at["text"], covered - at["start"] + 1, span["start"] - covered)
+            return F.when(span["start"] >= covered, F.concat(kept, F.get(kind, span["kind_no"]))).otherwise("")
 
+        return F.array_join(F.transform(at["spans"], piece), "")
+
+    stretches = F.transform(in_blocks(F.col("spans"), F.lit(BLOCK)), stretch)
     last = F.array_max(F.transform("spans", lambda s: s["end"]))
-    redacted = F.concat(F.array_join(F.transform("spans", piece), ""), F.substring(text, last + 1, F.length(text)))
+    redacted = F.concat(
+        F.array_join(F.transform(stretches, redacted_stretch), ""), F.substring(text, last + 1, F.length(text))
+    )
     keyed = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         document_key(docs[id_col], F.coalesce(docs[text_col], F.lit(""))).alias("key"),

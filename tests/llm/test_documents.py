@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -198,6 +199,23 @@ def test_redaction_keeps_columns_and_rows(odd_docs):
     assert Counter(r["doc_id"] for r in redacted.collect()) == Counter(i for i, _ in TEXTS)
 
 
+def test_many_spans_are_redacted_as_in_a_plain_loop(spark):
+    """Made-up addresses and numbers, some overlapping, in more than one block of spans."""
+    rng = random.Random(5)
+    forms = ["a{0}@b.example", "10.0.0.{0}", "+1 555 01{0:04}", "+1 10.2.3.{0} 5550199", "n{0}", "x"]
+    texts = {i: " ".join(rng.choice(forms).format(rng.randrange(256)) for _ in range(n)) for i, n in enumerate([1, 9, 150, 900])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = {}
+    for r in personal_data.find_spans(docs).collect():
+        out, end = "", 0
+        for span in sorted([*r["seeds"], *r["learned"]]):
+            if span["start"] >= end:
+                out += texts[r["doc_id"]][end : span["start"]] + f"[{personal_data.KINDS[span['kind_no']]}]"
+            end = max(end, span["end"])
+        expected[r["doc_id"]] = out + texts[r["doc_id"]][end:]
+    assert {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()} == expected
+
+
 def test_encoding_equals_a_ready_made_encoder(odd_docs, no_docs):
     ranks = vocabulary()
     encoder = byte_bpe.tiktoken_encoding(ranks)
