@@ -34,7 +34,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences."""
+    """The token ids of every document's pieces, with their places in training sequences."""
     return packing.pack(packing.token_pieces(docs, vocabulary(), SEQUENCE_LENGTH), SEQUENCE_LENGTH)
 
 

@@ -248,8 +248,8 @@ def test_packing(odd_docs, no_docs):
         total += len(ids)
         cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            expected[doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())] += 1
-    assert Counter(tuple(r)[:5] for r in rows) == expected
+            expected[doc_id, piece, a, b - a, ids[a:b].tobytes()] += 1
+    assert Counter((*tuple(r)[:4], bytes(r["ids"])) for r in rows) == expected
     sequences = {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
