@@ -5,8 +5,9 @@ These only change where rows live, never the rows themselves.
 * ``spread_evenly``: round-robin repartitioning. Spark sorts each input
   partition before dealing rows out, so a retried task deals them the same
   way, and a hot sensor ends up on every partition.
-* ``partition_by_sensor``: hash of the id, so all readings of a sensor share
-  a partition (a hot sensor makes its partition large - that is the point).
+* ``partition_by_sensor``: all readings of a sensor share a partition, by a
+  hash of the id or by a plan that makes the partitions nearly equal. Each
+  part has a partition of its own.
 * ``single_partition``: one partition for small results that need one writer.
   ``repartition(1)`` shuffles into one task but keeps the upstream stage
   parallel, where ``coalesce(1)`` would run the upstream stage in one task.
@@ -27,9 +28,17 @@ def sensor_part(n: int, key: str = "id"):
     return F.pmod(F.hash(F.col(key)), F.lit(n)).cast("int")
 
 
-def partition_by_sensor(df: DataFrame, n: int, key: str = "id") -> DataFrame:
-    """Add ``part`` and place each part in its own partition."""
-    return df.withColumn("part", sensor_part(n, key)).repartition(n, "part")
+def partition_by_sensor(df: DataFrame, n: int, key: str = "id", plan: DataFrame | None = None) -> DataFrame:
+    """Add ``part`` and place each part in its own partition.
+
+    ``plan`` (the key and ``part``) says which part a sensor goes to. Without it, a hash does.
+    """
+    part = sensor_part(n, key)
+    if plan is not None:
+        columns = df.columns
+        df = df.join(plan.select(key, F.col("part").alias("_planned")), key, "left")
+        df, part = df.select(*columns, F.coalesce("_planned", part).alias("part")), F.col("part")
+    return df.withColumn("part", part).repartitionById(n, F.col("part"))
 
 
 def single_partition(df: DataFrame) -> DataFrame:

@@ -150,9 +150,13 @@ def readings_shuffle(spark: SparkSession, data_dir: str, n: int = 8) -> DataFram
 
 
 def readings_partition_by_sensor(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
-    """Readings placed so that one sensor's readings share a partition, ``part`` in ``[0, n)``."""
+    """Readings placed so that one sensor's readings share a partition, ``part`` in ``[0, n)``.
+
+    The partitions are as equal as the sensors allow.
+    """
     cols = ["kafka_partition", "kafka_offset", "id", "ts", "temperature"]
-    return partitioning.partition_by_sensor(inputs.readings(spark, data_dir).select(*cols), n)
+    readings = stored(inputs.readings(spark, data_dir).select(*cols), "readings")
+    return partitioning.partition_by_sensor(readings, n, plan=balance.balanced_parts(readings, n))
 
 
 def readings_single_partition(spark: SparkSession, data_dir: str) -> DataFrame:

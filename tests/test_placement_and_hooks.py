@@ -25,9 +25,20 @@ def test_partition_by_sensor_keeps_a_sensor_together(spark):
     assert check.groupBy("id").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
     assert check.groupBy("part").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
     assert placed.where((F.col("part") < 0) | (F.col("part") >= 5)).count() == 0
+    assert check.select("p").distinct().count() == 5
     assert partitioning.single_partition(df).rdd.getNumPartitions() == 1
 
 
+def test_readings_are_placed_in_nearly_equal_partitions(spark, small_dir):
+    from keyflow.plans.keyed import readings_partition_by_sensor
+
+    placed = readings_partition_by_sensor(spark, small_dir, n=6).withColumn("p", F.spark_partition_id())
+    sizes = [r["count"] for r in placed.groupBy("part", "p").count().collect()]
+    busiest = placed.groupBy("id").count().agg(F.max("count")).first()[0]
+    assert placed.groupBy("id").agg(F.countDistinct("part").alias("n")).where("n > 1").isEmpty()
+    assert len(sizes) == 6 and max(sizes) <= max(busiest, 1.01 * sum(sizes) / 6)
+
+
 def test_random_walk_laws(spark):
     walk = random_walk(spark, n_sensors=5, n_ticks=4000, seed=11, start_ms=1000, block_ticks=300)
     assert walk.count() == 20000
