@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.order import hottest_first_key
+from keyflow.functions.order import ARRIVAL_COLS, hottest_first_key
 from keyflow.operators import count_windows, rolling, words
 from keyflow.operators.parsing import feed_readings
 from keyflow.operators.scan import chunk_seconds_for
+from keyflow.session import stored
 from keyflow.streaming.messages import drain_messages
 from keyflow.streaming.runner import drain_each_batch
 
@@ -115,16 +116,17 @@ def count_window_step(size: int, slide: int) -> Step:
 
     def step(rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
         seen = carried.groupBy("id").agg(F.max("n").alias("seen"))
-        ranked = (
-            rolling.arrival_rank(rows, _chunk(rows))
+        ranked = stored(  # read for the means and for what is carried on
+            rolling.arrival_rank(rows.select("id", "temperature", *ARRIVAL_COLS), _chunk(rows))
             .join(seen, "id", "left")
             .select("id", (F.col("n") + F.coalesce("seen", F.lit(0))).alias("n"), "temperature")
-            .unionByName(carried)
+            .unionByName(carried),
+            "ranked_readings",
         )
         means = count_windows.sliding_count_mean(ranked, size, slide).join(seen, "id", "left")
-        counts = ranked.groupBy("id").agg(F.max("n").alias("count"))
-        last = ranked.join(counts, "id").where(F.col("n") > F.col("count") - size)
-        return means.where("seen IS NULL OR n > seen").drop("seen"), last.drop("count")
+        newest_first = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n")))
+        last = ranked.withColumn("place", newest_first).where(F.col("place") <= size)
+        return means.where("seen IS NULL OR n > seen").drop("seen"), last.drop("place")
 
     return step
 

@@ -189,3 +189,14 @@ def test_word_totals_come_once_per_micro_batch(spark, tmp_path):
         for _ in range(2):  # a run without new lines adds nothing
             totals = streams.rolling_sum_per_word_stream(spark, data, base=base).collect()
     assert sorted(map(tuple, totals)) == [(0, "", 2), (0, "is", 1), (0, "it", 1), (0, "so", 2), (1, "it", 2), (1, "was", 1)]
+
+
+def test_count_windows_rank_a_batch_once(spark):
+    """Both results read stored ranks. The readings are made up for the test."""
+    rows = spark.range(25).selectExpr(
+        "0 AS kafka_partition", "id AS kafka_offset", "timestamp_seconds(id) AS broker_ts", "'a' AS id", "id AS ts", "double(id) AS temperature"
+    )
+    results, last = carried.count_window_step(10, 2)(rows, spark.createDataFrame([], carried.LAST_READINGS))
+    assert sorted(r["n"] for r in last.collect()) == list(range(16, 26))
+    assert sorted((r["n"], r["mean_temperature"]) for r in results.collect())[-1] == (24, 18.5)
+    assert not any("broker_ts" in df._jdf.queryExecution().optimizedPlan().toString() for df in (results, last))
