@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import running_aggregates
-from keyflow.session import materialize
+from keyflow.session import materialize, stored
 
 #: Turns of a chat that are scanned in one task.
 SCAN_TURNS = 1024
@@ -241,23 +241,27 @@ def prerequisites(calls: DataFrame) -> DataFrame:
 
 
 def call_steps(calls: DataFrame, edges: DataFrame) -> DataFrame:
-    """``call, step`` for all ``calls``, given ``edges`` (``call, up``) to the calls that each waits for."""
-    steps = materialize(calls.select("call", F.lit(0).cast("long").alias("least")))
-    edges = materialize(edges.withColumn("more", F.lit(1).cast("long")))
+    """``call, step`` for all ``calls``, given ``edges`` (``call, up``) to the calls that each waits for.
+
+    Each round's tables are written and read back, so that the next round is planned by their true sizes.
+    Estimates carried on from round to round would double their digits each time.
+    """
+    steps = stored(calls.select("call", F.lit(0).cast("long").alias("least")), "call_steps")
+    edges = stored(edges.withColumn("more", F.lit(1).cast("long")), "call_steps")
     n = steps.count()
     while not edges.isEmpty():
         waits = edges.groupBy("call").agg(F.count(F.lit(1)).alias("n_up"), F.first("up").alias("next"), F.first("more").alias("next_more"))
         ups = steps.join(waits, "call", "left").select(F.col("call").alias("up"), "least", F.coalesce("n_up", F.lit(0)).alias("n_up"), "next", "next_more")
-        seen = materialize(edges.join(ups, "up"))
+        seen = stored(edges.join(ups, "up"), "call_steps")
         if seen.where("n_up < 2").isEmpty():  # all that is left waits in circles
             seen = seen.withColumns({"n_up": F.lit(0), "least": F.lit(NEVER)})
         # A way longer than all calls goes round in a circle.
         circles = (F.col("n_up") == 1) & (F.col("more") + F.col("next_more") > n)
         raised = seen.where("n_up < 2").select("call", F.when(circles, NEVER).otherwise(F.least(F.col("least") + F.col("more"), F.lit(NEVER))).alias("least"))
-        steps = materialize(steps.unionByName(raised).groupBy("call").agg(F.max("least").alias("least")))
+        steps = stored(steps.unionByName(raised).groupBy("call").agg(F.max("least").alias("least")), "call_steps")
         further = seen.where((F.col("n_up") == 1) & ~circles).select("call", F.col("next").alias("up"), (F.col("more") + F.col("next_more")).alias("more"))
         waiting = seen.where("n_up > 1").select("call", "up", "more")
-        edges = materialize(waiting.unionByName(further).groupBy("call", "up").agg(F.max("more").alias("more")))
+        edges = stored(waiting.unionByName(further).groupBy("call", "up").agg(F.max("more").alias("more")), "call_steps")
     return steps.select("call", F.when(F.col("least") < NEVER, F.col("least")).alias("step"))
 
 

@@ -110,6 +110,14 @@ def test_steps_follow_the_longest_way(spark):
     assert None in found.values()
 
 
+def test_long_waits_keep_plans_small(spark):
+    """Each call waits for the two before it, which takes a round for each."""
+    edges = spark.createDataFrame([(n, n - back) for n in range(10) for back in (1, 2) if n >= back], "call long, up long")
+    steps = call_steps(spark.range(10).withColumnRenamed("id", "call"), edges)
+    assert {r["call"]: r["step"] for r in steps.collect()} == {n: n for n in range(10)}
+    assert len(str(steps._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 12
+
+
 def test_schema_faults():
     schema = {"type": "array", "items": {"enum": [1, "a"]}}
     assert faults([1, "a", 2], schema) == ["$[2]: not one of the listed values"]
