@@ -260,6 +260,15 @@ def test_packing(odd_docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, ranks, capacity), capacity).count() == 0
 
 
+def test_packed_pieces_stay_in_their_partition(spark):
+    """Only counts move between tasks. Lengths repeat within and across partitions and batches."""
+    pieces = spark.range(0, 30000, 1, 3).selectExpr("id", "id % 7 + 1 AS length", "spark_partition_id() AS stored_in")
+    packed = packing.pack(pieces, 16).selectExpr("*", "spark_partition_id() AS found_in").collect()
+    assert len(packed) == 30000 and all(r["stored_in"] == r["found_in"] for r in packed)
+    taken = {(r["sequence_id"], r["offset"] + k) for r in packed for k in range(r["length"])}
+    assert len(taken) == sum(r["length"] for r in packed) and max(at for _, at in taken) < 16
+
+
 @pytest.mark.parametrize("top", [2048, 700, 90])
 def test_packing_plans_are_tight(top):
     random = np.random.default_rng(top)
