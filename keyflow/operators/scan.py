@@ -191,3 +191,11 @@ def chunk_seconds_for(
     width = span * target_rows / (n * max(key_share, 1e-9))
     width = min(width, span / min_chunks, max_seconds)
     return max(1, int(width))
+
+
+def parts_for(rows: DataFrame, target_rows: int = 250_000) -> int:
+    """How many partitions hold at most about ``target_rows`` rows each, so that sorting one takes bounded memory.
+
+    There are at least as many as tasks run at once.
+    """
+    return max(rows.count() // target_rows + 1, rows.sparkSession.sparkContext.defaultParallelism)

@@ -142,7 +142,7 @@ def number_lines(lines: DataFrame, earlier: int = 0) -> DataFrame:
     order = {"keys": [], "order": [F.col("range")], "chunk": F.floor(F.col("range") / (1 << 34)), "inclusive": False}
     before = running_aggregates(counts, aggs={"before": ("sum", F.col("n"))}, **order).select("range", "before")
     number = F.coalesce("before", F.lit(0)) + F.col("place") + 1 + earlier
-    return lines.join(before, "range").select(number.alias("line_no"), "byte_offset", "line")
+    return lines.join(F.broadcast(before), "range").select(number.alias("line_no"), "byte_offset", "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
