@@ -31,14 +31,21 @@ def _far_apart(earlier: Column, later: Column, gap_seconds: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) > F.lit(gap_seconds), F.lit(True))
 
 
-def session_stats(readings: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """``id, session_start, session_end, count, min_temperature, max_temperature``."""
-    local = session_parts(readings, gap_seconds, bucket_seconds, edges=True)
+def session_stats(
+    readings: DataFrame, gap_seconds: int = 60, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, n_parts: int | None = None
+) -> DataFrame:
+    """``id, session_start, session_end, count, min_temperature, max_temperature``.
+
+    ``n_parts`` is the number of partitions that the buckets are dealt to, by default Spark's own choice.
+    """
+    local = session_parts(readings, gap_seconds, bucket_seconds, edges=True, n_parts=n_parts)
     merged = merge_sessions(local.where("edge").drop("edge"), gap_seconds)
     return with_times(local.where("NOT edge").drop("edge").unionByName(merged), gap_seconds)
 
 
-def session_parts(readings: DataFrame, gap_seconds: int, bucket_seconds: int, edges: bool = False) -> DataFrame:
+def session_parts(
+    readings: DataFrame, gap_seconds: int, bucket_seconds: int, edges: bool = False, n_parts: int | None = None
+) -> DataFrame:
     """Sessions inside each bucket: ``id, first_ts, last_ts, count, min_temperature, max_temperature``.
 
     With ``edges``, also ``edge``: whether it is the first or last of its
@@ -47,6 +54,8 @@ def session_parts(readings: DataFrame, gap_seconds: int, bucket_seconds: int, ed
     r = readings.select("id", "ts", "temperature").withColumn(
         "_bucket", F.floor(F.col("ts") / F.lit(bucket_seconds)).cast("bigint")
     )
+    if n_parts:
+        r = r.repartition(n_parts, "id", "_bucket")
     in_bucket = Window.partitionBy("id", "_bucket").orderBy("ts")
     prev_ts = F.lag("ts").over(in_bucket)
     starts = r.withColumn("_new", _far_apart(prev_ts, F.col("ts"), gap_seconds).cast("int"))

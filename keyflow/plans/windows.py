@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import hooks, lateness, sessions, time_windows
+from keyflow.operators.scan import parts_for
 from keyflow.plans import inputs
 from keyflow.session import materialize
 from keyflow.sinks.text import write_table
@@ -60,7 +61,7 @@ def sliding_window_stats(spark: SparkSession, data_dir: str, size_seconds: int =
 def session_window_stats(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Sessions of readings at most ``gap`` apart per sensor, with count and range."""
     bucket = max(gap_seconds, inputs.arrival_chunk_seconds(spark, data_dir, per_key=True))
-    return sessions.session_stats(inputs.readings(spark, data_dir), gap_seconds, bucket)
+    return sessions.session_stats(inputs.readings(spark, data_dir), gap_seconds, bucket, parts_for(inputs.feed(spark, data_dir)))
 
 
 def window_sum_first_fields(spark: SparkSession, data_dir: str, size_seconds: int = 15) -> DataFrame:

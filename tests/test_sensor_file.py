@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import count_windows, lateness, parsing, rolling, sessions, time_windows
+from keyflow.operators.scan import parts_for
 
 from tests.feeds import SENSOR_FILE, readings_feed
 
@@ -71,6 +72,14 @@ def test_session_boundary_is_inclusive(spark):
     assert got == [(0, 120, 2), (121, 181, 1)]
 
 
+def test_buckets_are_dealt_to_as_many_partitions_as_the_readings_need(spark, readings):
+    at_once = spark.sparkContext.defaultParallelism
+    assert [parts_for(spark.range(n), 100) for n in (0, 99, 10000)] == [at_once, at_once, 101]
+    parts = sessions.session_parts(readings, 60, 50, n_parts=7)
+    assert parts.rdd.getNumPartitions() == 7
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, sessions.session_parts(readings, 60, 50).collect()))
+
+
 WINDOW_MIN_SEQ = {
     ("snesor_1", 1547717190): 1,
     ("snesor_6", 1547717190): 2,
