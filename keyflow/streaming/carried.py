@@ -88,7 +88,8 @@ def drain_readings(
 
     drain_messages(feed, handle, base)
     last = spark.read.parquet(f"{base}/newest").agg(F.max("batch")).first()[0]
-    rest, left = step(split(last)[1], table("carried", last))
+    held = stored(split(last)[1], "held_readings")  # mostly few of those that arrived, and a step reads them several times
+    rest, left = step(held, table("carried", last))
     results = spark.read.parquet(f"{base}/results").drop("batch").unionByName(rest)
     return results.unionByName(at_end(left)) if at_end else results
 

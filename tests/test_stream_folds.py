@@ -7,6 +7,7 @@ import random
 import pytest
 
 from keyflow.plans import streams, windows
+from keyflow.sources.tables import table_stream
 from keyflow.streaming import carried
 from keyflow.streaming import messages as messages_module
 from tests.feeds import BASE, FEED_SCHEMA, java_text
@@ -79,6 +80,24 @@ def test_count_windows_follow_arrival_order(spark, tmp_path, messages):
         assert {(r[0], r[1]): (r[2], java_text(r[3])) for r in result} == expected
 
 
+@pytest.mark.parametrize("valid", [True, False])
+def test_the_last_step_reads_only_what_is_held(spark, tmp_path, messages, valid):
+    """Invalid payloads are made up for the test: a topic without any reading holds none."""
+    rows = [(p, o, BASE + dt.timedelta(seconds=s), None, f"{i},{s},{java_text(t)}" if valid else i) for p, o, s, i, t in messages]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "sensor_feed.parquet"))
+    steps = []
+
+    def step(readings, carried_on):
+        steps.append(readings)
+        return readings, carried_on
+
+    results = carried.drain_readings(table_stream(spark, str(tmp_path), "sensor_feed"), step, "id string", str(tmp_path / "job"))
+    newest = min(max(s for p, _, s, *_ in messages if p == partition) for partition in range(3))
+    held = sum(s >= newest for _, _, s, *_ in messages) if valid else 0
+    assert results.count() == (len(messages) if valid else 0)
+    assert steps[-1].count() == spark.read.schema("id string").parquet(*steps[-1].inputFiles()).count() == held
+
+
 def test_upserts_keep_the_last_arrival(spark, tmp_path, messages):
     (tmp_path / "data").mkdir()
     spark.createDataFrame([("a", 0.5), ("c", None)], "id string, temp double").coalesce(1).write.parquet(
