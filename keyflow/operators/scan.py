rolling_max_stream: add up the chunks of a running aggregate once

Symptom: Every running aggregate scanned its input three times: once for the rows and twice for the same totals of their chunks.
Evidence: The executed plan held two aggregations of the totals that differed only in a null filter, so Spark couldn't share them.
Fix: Rows without a key or chunk, which never had a result, are left out first, and the totals are joined by a left join, so both uses read one exchange.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2173 -> 1770 s, shuffle 8.34 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.71 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10337 -> 8304 s, shuffle 60.24 -> 51.76 GB, spill 0.00 -> 0.00 GB, read 72.83 -> 47.45 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1997 -> 1643 s, shuffle 8.34 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 7.71 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -65,7 +65,9 @@ def _exclusive_chunk_prefix(totals: DataFrame, keys: list[str], kinds: dict[str,
     One window per ``(key, block)`` gives each chunk both its exclusive and
     inclusive prefix inside the block; the block totals are read off the
     inclusive prefix of the same window, so both uses share one exchange of
-    the chunk totals (and the totals are computed once).
+    the chunk totals (and the totals are computed once). Spark shares it only if
+    both read the same rows, so ``totals`` has no null keys or chunks, and the
+    join is a left one: an inner join would first filter one side by ``_block``.
     """
     blocks = totals.withColumn("_block", F.floor(F.col("_chunk") / F.lit(fanout)).cast("bigint"))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_chunk")
@@ -90,7 +92,7 @@ def _exclusive_chunk_prefix(totals: DataFrame, keys: list[str], kinds: dict[str,
         "_block",
         *[_rollup(kind, F.col(f"_btot_{name}")).over(before_block).alias(f"_bcarry_{name}") for name, kind in kinds.items()],
     )
-    return within.join(block_carry, on=[*keys, "_block"], how="inner").select(
+    return within.join(block_carry, on=[*keys, "_block"], how="left").select(
         *keys,
         "_chunk",
         *[
@@ -121,6 +123,8 @@ def running_aggregates(
     keys = list(keys)
     kinds = {name: kind for name, (kind, _) in aggs.items()}
     df = df.withColumn("_chunk", chunk.cast("bigint"))
+    for key in [*keys, "_chunk"]:
+        df = df.where(F.col(key).isNotNull())
     for name, (_, expr) in aggs.items():
         df = df.withColumn(f"_in_{name}", expr)
     end = 0 if inclusive else -1

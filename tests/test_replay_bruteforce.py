@@ -150,3 +150,14 @@ def test_running_aggregates_with_small_blocks_match_a_window(spark):
         expect = (sum(prev) if prev else None, max(prev) if prev else None, len(prev), min(prev) if prev else None)
         assert got[pos] == expect
         acc[k] = prev + [v]
+
+
+def test_running_aggregates_read_their_input_twice(spark, tmp_path):
+    """Once for the rows and once for the totals of their chunks. Rows without a key or chunk have no result."""
+    rows = [("a", 1, 0), ("a", 2, 5), (None, 3, 5), ("b", 4, None), ("b", 5, 9), ("a", 6, 9)]
+    spark.createDataFrame(rows, "k string, pos long, chunk long").write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    out = scan.running_aggregates(stored, ["k"], [F.col("pos")], F.col("chunk"), {"n": ("count", F.lit(1))}, fanout=3)
+    assert sorted((r["pos"], r["n"]) for r in out.collect()) == [(1, 1), (2, 2), (5, 1), (6, 3)]
+    final_plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 2
