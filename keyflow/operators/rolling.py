@@ -100,32 +100,28 @@ def rolling_fold(
     in blocks, the blocks' totals in blocks again, and so on.
     """
     reading = F.struct("ts", "temperature", "broker_ts", "kafka_partition", "kafka_offset")
-    ranked = materialize(
-        arrival_rank(readings, chunk_seconds).select(
-            "kafka_partition", "kafka_offset", "id", "n", fold.add(fold.empty, reading).alias("sum")
-        )
+    ranked = arrival_rank(readings, chunk_seconds).select(
+        "kafka_partition", "kafka_offset", "id", "n", fold.add(fold.empty, reading).alias("sum")
     )
-    longest = ranked.agg(F.max("n")).first()[0] or 0
-    return _prefixes(ranked, fold.merge, longest).select(
+    return _prefixes(ranked, fold.merge).select(
         "kafka_partition", "kafka_offset", "id", fold.result(F.col("sum")).alias(name)
     )
 
 
-def _prefixes(items: DataFrame, merge: Callable[[Column, Column], Column], longest: int) -> DataFrame:
+def _prefixes(items: DataFrame, merge: Callable[[Column, Column], Column]) -> DataFrame:
     """``items`` with each ``sum`` merged with those of the id's lower ``n``, which counts from 1 without gaps."""
     in_block = Window.partitionBy("id", "block").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     merged = F.aggregate(F.slice("sums", 2, FOLD_BLOCK), F.col("sums")[0], merge)
-    local = (
+    local = materialize(  # read for the totals and for the result
         items.withColumn("block", F.floor((F.col("n") - 1) / FOLD_BLOCK))
         .withColumn("sums", F.collect_list("sum").over(in_block))
         .withColumn("sum", merged)
         .drop("sums")
     )
-    if longest <= FOLD_BLOCK:
-        return local.drop("block")
-    local = materialize(local)
     totals = local.where(F.col("n") % FOLD_BLOCK == 0).select("id", (F.col("block") + 1).alias("n"), "sum")
-    before = _prefixes(totals, merge, longest // FOLD_BLOCK).select("id", F.col("n").alias("block"), F.col("sum").alias("before"))
+    if totals.isEmpty():
+        return local.drop("block")
+    before = _prefixes(totals, merge).select("id", F.col("n").alias("block"), F.col("sum").alias("before"))
     total = F.when(F.col("before").isNull(), F.col("sum")).otherwise(merge(F.col("before"), F.col("sum")))
     return local.join(before, ["id", "block"], "left").withColumn("sum", total).drop("block", "before")
 

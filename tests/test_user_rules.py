@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from keyflow.operators import balance, lateness
+from keyflow.operators import balance, lateness, rolling
+from keyflow.operators.time_windows import Aggregate
 from keyflow.plans import ingest, keyed
+from keyflow.session import materialize
 from tests.feeds import java_text, readings_feed
 
 
@@ -106,6 +109,19 @@ def test_runs_of_high_readings(spark, tmp_path):
     assert [r["high_run"] for r in rows] == [1, 2, 0, 1]
 
 
+@pytest.mark.parametrize("lengths", [{"a": 21, "b": 16, "c": 3}, {}])
+def test_folds_in_blocks_keep_the_order_and_store_readings_once(spark, tmp_path, monkeypatch, lengths):
+    readings = random.Random(4).sample([i for i, n in lengths.items() for _ in range(n)], sum(lengths.values()))
+    readings_feed(spark, [(i, k, 1.0) for k, i in enumerate(readings)]).write.parquet(str(tmp_path / "sensor_feed.parquet"))
+    stored = []
+    monkeypatch.setattr(rolling, "FOLD_BLOCK", 4)
+    monkeypatch.setattr(rolling, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    listed = Aggregate(F.lit(""), lambda a, r: F.concat(a, r["ts"].cast("string"), F.lit(" ")), lambda a, b: F.concat(a, b), lambda a: a)
+    found = {r["kafka_offset"]: r["so_far"] for r in keyed.rolling_user_fold(spark, str(tmp_path), listed, "so_far").collect()}
+    assert found == {k + 1: "".join(f"{j} " for j in range(k + 1) if readings[j] == i) for k, i in enumerate(readings)}
+    assert [df.count() for df in stored] == ([40, 5 + 4, 1 + 1] if lengths else [0])
+
+
 def test_windows_of_times_far_from_1970(spark):
     times = [9_007_199_254_740_993 + 14_999 * k for k in range(50)] + [-9_007_199_254_740_993]
     found = spark.createDataFrame([(t,) for t in times], "e long").select("e", lateness.window_start_ms(lateness.F.col("e"), 15_000).alias("start"))
